@@ -284,3 +284,79 @@ def expand_to_rows(warm: DataFrame, by_target: DataFrame) -> DataFrame:
     return warm.select(F.col("review_id").alias("target_review_id"), "user_id", "business_id").join(
         by_target, ["user_id", "business_id"]
     )
+
+
+# Reference SQL (DuckDB), as CTEs over ``prepared``: the Toronto text TF-IDF
+# neighbour chain on the test split, from warm-start rows to predictions.
+NEIGHBOUR_CHAIN_SQL = r"""
+train AS (SELECT * FROM prepared WHERE city = 'Toronto' AND split = 'train'),
+held AS (SELECT * FROM prepared WHERE city = 'Toronto' AND split = 'test'),
+warm AS (
+  SELECT review_id, city, split, user_id, business_id, stars_review, date FROM held
+  WHERE user_id IN (SELECT user_id FROM train) AND business_id IN (SELECT business_id FROM train)
+),
+means AS (SELECT city, user_id, avg(stars_review) AS mean_stars, count(*) AS train_rows FROM train GROUP BY ALL),
+ndocs AS (SELECT count(DISTINCT user_id) AS n FROM train),
+tok AS (SELECT user_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS term FROM train),
+tf AS (SELECT user_id, term, count(*) AS tf FROM tok GROUP BY ALL),
+dfs AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+kept AS (SELECT term, df FROM dfs, ndocs WHERE df >= 5 AND df <= 0.8 * ndocs.n),
+raw AS (
+  SELECT user_id, term, df, tf * (ln((1 + ndocs.n) / (1 + df)) + 1) AS raw
+  FROM tf JOIN kept USING (term), ndocs
+),
+tfidf AS (SELECT user_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY user_id)) AS weight, df FROM raw),
+cand AS (
+  SELECT w.review_id AS target_review_id, w.user_id AS target_user_id, business_id,
+         t.review_id AS candidate_review_id, t.user_id AS candidate_user_id, t.stars_review AS candidate_stars
+  FROM warm w JOIN train t USING (business_id)
+),
+pairs AS (SELECT DISTINCT target_user_id AS user_id, candidate_user_id AS other_user_id FROM cand),
+sim AS (
+  SELECT p.user_id, p.other_user_id, round(coalesce(sum(a.weight * b.weight), 0), 9) AS similarity
+  FROM pairs p LEFT JOIN tfidf a ON a.user_id = p.user_id
+  LEFT JOIN tfidf b ON b.user_id = p.other_user_id AND b.term = a.term
+  GROUP BY p.user_id, p.other_user_id
+),
+firsts AS (
+  SELECT user_id, business_id, first(stars_review ORDER BY date, review_id) AS first_stars, count(*) AS rows
+  FROM train GROUP BY ALL
+),
+ranked AS (
+  SELECT c.*, s.similarity,
+         (rank() OVER (PARTITION BY target_review_id ORDER BY s.similarity)
+          + (count(*) OVER (PARTITION BY target_review_id, s.similarity) - 1) / 2.0)
+         / count(*) OVER (PARTITION BY target_review_id) AS pct
+  FROM cand c JOIN sim s ON s.user_id = c.target_user_id AND s.other_user_id = c.candidate_user_id
+),
+devs AS (
+  SELECT r.*, f.first_stars - m.mean_stars AS dev
+  FROM ranked r JOIN firsts f ON f.user_id = r.candidate_user_id AND f.business_id = r.business_id
+  JOIN means m ON m.user_id = r.candidate_user_id
+),
+pshift AS (
+  SELECT target_review_id, avg(dev) FILTER (WHERE pct > 0.8) AS shift,
+         count(*) FILTER (WHERE pct > 0.8) AS n_neighbours
+  FROM devs GROUP BY target_review_id
+),
+wshift AS (
+  SELECT target_review_id,
+         CASE WHEN sum(abs(similarity)) <> 0 THEN sum(similarity * dev) / sum(abs(similarity)) END AS shift,
+         count(*) AS n_candidates
+  FROM devs GROUP BY target_review_id
+),
+pred AS (
+  SELECT w.review_id, w.user_id, w.business_id, w.stars_review AS stars, m.mean_stars AS baseline,
+         coalesce(s.shift, 0) AS shift, coalesce(s.n_neighbours, 0) AS n_neighbours,
+         CASE WHEN m.mean_stars + coalesce(s.shift, 0) > 5 THEN 5.0 ELSE m.mean_stars + coalesce(s.shift, 0) END
+           AS prediction
+  FROM warm w JOIN means m USING (user_id) LEFT JOIN pshift s ON s.target_review_id = w.review_id
+),
+idx AS (SELECT review_id, row_number() OVER (ORDER BY date, review_id) - 1 AS row_index FROM warm),
+nrows AS (SELECT count(*) AS n, CAST(ceil(0.8 * count(*)) AS BIGINT) AS m FROM warm),
+draws AS (
+  SELECT replicate, draw,
+         CAST(('0x' || substr(md5(concat_ws(':', 0, replicate, draw)), 1, 12)) AS BIGINT) % nrows.n AS row_index
+  FROM (SELECT r.r AS replicate, unnest(range(0, nrows.m)) AS draw FROM nrows, range(1, 11) r(r)) d, nrows
+)
+"""
