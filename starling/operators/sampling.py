@@ -1,11 +1,11 @@
 """Global row numbering and portable, seeded bootstrap replicates.
 
 Rows are numbered in a global order without moving them to one partition:
-the sort key is cut into ranges at approximate quantiles (one small action),
-each row is assigned the range it falls in, rows are numbered within their
-range, and each range is offset by the total of the ranges before it. The
-ranges are a deterministic function of the key, so numbering never depends
-on partitioning or task retries.
+they are range-partitioned and sorted on the order key, each row's position
+inside its partition is read from ``monotonically_increasing_id``, and each
+partition is offset by the row total of the partitions before it (a table
+with one row per partition). The range-partitioned rows are checkpointed
+first, so the numbering is fixed even if a task is retried.
 
 A bootstrap draw j of replicate r picks row ``h mod N`` where h is the first
 12 hex digits of md5('seed:r:j') as an integer, so any engine reproduces the
@@ -19,44 +19,41 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 1_000_000
+from starling.sources.tables import ensure_checkpoint_dir
+
+ROWS_PER_RANGE = 2_000_000
+_LOCAL_BITS = (1 << 33) - 1
 
 
 def row_index(
     rows: DataFrame,
     order_by: tuple[str, ...] = ("date", "review_id"),
-    key: str = "review_id",
     prefix: str | None = None,
     rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
-    """Number ``rows`` 0..N-1 by ``order_by``; add ``tag`` = prefix_index when a prefix is given.
-
-    The first ``order_by`` column must be orderable numerically or as a date;
-    the remaining columns break ties.
-    """
-    lead = order_by[0]
-    lead_value = F.col(lead).cast("timestamp").cast("double") if dict(rows.dtypes)[lead] == "date" else F.col(lead).cast("double")
+    """Number ``rows`` 0..N-1 by ``order_by`` (a unique order); add ``tag`` when a prefix is given."""
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
     n = rows.count()
     ranges = max(1, math.ceil(n / rows_per_range))
-    if ranges > 1:
-        cuts = rows.select(
-            F.percentile_approx(lead_value, [i / ranges for i in range(1, ranges)], 10_000).alias("cuts")
-        ).first()["cuts"]
-        cut_array = F.array(*[F.lit(float(c)) for c in sorted(set(cuts))])
-        bucket = F.size(F.filter(cut_array, lambda c: c < lead_value))
-    else:
-        bucket = F.lit(0)
-    numbered = rows.withColumn("_range", bucket)
-    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    ranged = (
+        rows.repartitionByRange(ranges, *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
+        .checkpoint()
+    )
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per range partition, so this window's single partition is tiny.
     offsets = sizes.select(
         "_range",
-        (F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    within = Window.partitionBy("_range").orderBy(*order_by)
-    indexed = numbered.join(F.broadcast(offsets), "_range").withColumn(
-        "row_index", (F.row_number().over(within) - 1 + F.col("_offset")).cast("long")
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
     )
-    out = indexed.drop("_range", "_offset")
+    out = ranged.join(F.broadcast(offsets), "_range").withColumn(
+        "row_index", (F.col("_offset") + F.col("_local")).cast("long")
+    ).drop("_range", "_local", "_offset")
     if prefix is not None:
         out = out.withColumn("tag", F.concat_ws("_", F.lit(prefix), F.col("row_index").cast("string")))
     return out
@@ -81,7 +78,8 @@ def bootstrap_draws(spark: SparkSession, n: int, replicates: int = 10, draws: in
     )
 
 
-def bootstrap_samples(indexed: DataFrame, replicates: int = 10, draws: int | None = None, seed: int = 0, key: str = "review_id") -> DataFrame:
+def bootstrap_samples(indexed: DataFrame, replicates: int = 10, draws: int | None = None, seed: int = 0,
+                      key: str = "review_id") -> DataFrame:
     """Replicates drawn with replacement from rows numbered by :func:`row_index`."""
     n = indexed.count()
     if n == 0:

@@ -301,7 +301,7 @@ def bootstrap_samples_report(spark: SparkSession, tables_dir: str, city: str = "
                              replicates: int = 10, seed: int = 0, draws: int | None = None) -> DataFrame:
     ensure_checkpoint_dir(spark)
     _, warm = _city_frames(spark, tables_dir, city, split)
-    indexed = sampling.row_index(warm.checkpoint())
+    indexed = sampling.row_index(warm)
     return sampling.bootstrap_samples(indexed, replicates, draws, seed)
 
 

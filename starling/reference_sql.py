@@ -42,8 +42,46 @@ FROM snapshot s JOIN biz b USING (business_id) JOIN reviewer u USING (user_id)
 """
 
 
+TEXT_PROFILES_SELECT = r"""
+SELECT user_id,
+       lower(replace(replace(regexp_replace(string_agg(text, ' ' ORDER BY date, review_id),
+                                            '[^\p{L}\p{N}_\s]', ' ', 'g'), chr(10), ' '), chr(13), ' ')) AS profile,
+       count(*) AS reviews
+FROM train GROUP BY user_id
+"""
+
+DEDUP_CTE = """
+dedup AS (
+  SELECT review_id, city, split, user_id, business_id, categories, stars_review, date FROM (
+    SELECT *, row_number() OVER (PARTITION BY split, categories ORDER BY date, review_id) AS rn
+    FROM prepared WHERE city = 'Toronto'
+  ) WHERE rn = 1
+)
+"""
+
+
 def queries() -> dict[str, str]:
     return {
+        "text_profiles": _chain(TEXT_PROFILES_SELECT),
+        "dedup_categories": _with_prepared(DEDUP_CTE, "SELECT * FROM dedup"),
+        "category_profiles": _with_prepared(
+            DEDUP_CTE,
+            "SELECT user_id, string_agg(categories, ' ' ORDER BY date, review_id) AS profile, count(*) AS rows "
+            "FROM dedup WHERE split = 'train' GROUP BY user_id",
+        ),
+        "shared_keys": _chain(
+            "SELECT 'user' AS kind, user_id AS id, a.n AS train_rows, b.n AS held_out_rows FROM "
+            "(SELECT user_id, count(*) AS n FROM train GROUP BY ALL) a JOIN "
+            "(SELECT user_id, count(*) AS n FROM held GROUP BY ALL) b USING (user_id) UNION ALL "
+            "SELECT 'business', business_id, a.n, b.n FROM "
+            "(SELECT business_id, count(*) AS n FROM train GROUP BY ALL) a JOIN "
+            "(SELECT business_id, count(*) AS n FROM held GROUP BY ALL) b USING (business_id)"
+        ),
+        "encode_ids": _chain(
+            "SELECT kind, id, (row_number() OVER (PARTITION BY kind ORDER BY id) - 1)::INTEGER AS code FROM ("
+            "SELECT DISTINCT 'user' AS kind, user_id AS id FROM train UNION ALL "
+            "SELECT DISTINCT 'business', business_id FROM train)"
+        ),
         "review_snapshot": REVIEW_SNAPSHOT_SQL,
         "city_counts": CITY_COUNTS_SQL,
         "non_null_counts": NON_NULL_COUNTS_SQL,
