@@ -75,13 +75,14 @@ def bootstrap_compare(per_replicate: DataFrame) -> DataFrame:
 
 
 def minmax_scale(scored: DataFrame, value: str = "raw", out: str = "score", group_by: Sequence[str] = ()) -> DataFrame:
-    """(x - min) / (max - min) over the table or per group; null when max equals min."""
-    w = Window.partitionBy(*group_by) if group_by else None
-    if w is not None:
-        lo, hi = F.min(value).over(w), F.max(value).over(w)
-        return scored.withColumn(out, F.when(hi > lo, (F.col(value) - lo) / (hi - lo)))
-    bounds = scored.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    return scored.crossJoin(F.broadcast(bounds)).withColumn(
+    """(x - min) / (max - min) over the table or per group; null when max equals min.
+
+    The bounds are a grouped aggregate (one row per group) joined back, so a
+    large group is never gathered into one task as a window partition would be.
+    """
+    bounds = scored.groupBy(*group_by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    joined = scored.join(bounds, list(group_by)) if group_by else scored.crossJoin(F.broadcast(bounds))
+    return joined.withColumn(
         out, F.when(F.col("_hi") > F.col("_lo"), (F.col(value) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
     ).drop("_lo", "_hi")
 
@@ -108,13 +109,14 @@ def ranking_metrics(scored: DataFrame, score: str = "score", label: str = "y", g
     neg_below = (total - seen) - (total_pos - tp)
     steps = by_score.select(
         *group_by,
-        (F.col("_pos") / total_pos * (tp / seen)).alias("_ap"),
+        (F.col("_pos") * (tp / seen)).alias("_ap"),
         (F.col("_pos") * (neg_below + 0.5 * neg_here)).alias("_auc"),
         total_pos.alias("_P"),
         (total - total_pos).alias("_N"),
     )
     ranks = steps.groupBy(*group_by).agg(
-        F.when(F.first("_P") > 0, F.sum("_ap")).alias("average_precision"),
+        # Mathematically at most 1; the clamp only removes floating-point excess.
+        F.when(F.first("_P") > 0, F.least(F.sum("_ap") / F.first("_P"), F.lit(1.0))).alias("average_precision"),
         F.when((F.first("_P") > 0) & (F.first("_N") > 0), F.sum("_auc") / (F.first("_P") * F.first("_N"))).alias("roc_auc"),
     )
     p = F.least(F.greatest(F.col(score), F.lit(LOG_LOSS_EPS)), F.lit(1 - LOG_LOSS_EPS))
