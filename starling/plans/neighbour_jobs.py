@@ -86,7 +86,7 @@ def run_neighbour_job(
     spark: SparkSession,
     tables_dir: str,
     job: str,
-    vectors_for: Callable[[DataFrame, str], SimilarityFn],
+    vectors_for: Callable[[DataFrame, str, DataFrame], SimilarityFn],
     city: str = "Toronto",
     split: str = "test",
     replicates: int = 10,
@@ -99,13 +99,14 @@ def run_neighbour_job(
 
     Writes the prepared partitions, the prediction table, the per-replicate
     errors and the parameters into one run folder, and returns the errors.
-    ``vectors_for(train, run_dir)`` builds the similarity function.
+    ``vectors_for(train, run_dir, city_prepared)`` builds the similarity
+    function; it may tune on the city's validation rows.
     """
     ensure_checkpoint_dir(spark)
     run_dir, prepared_path = materialise_prepared(spark, tables_dir, job)
-    prepared = read_prepared(spark, prepared_path, city, ["train", split])
+    prepared = read_prepared(spark, prepared_path, city)
     train, warm = city_rows(prepared, city, split, dedup)
-    similarity = vectors_for(train, run_dir)
+    similarity = vectors_for(train, run_dir, prepared)
     predictions = neighbour_predictions(train, warm, similarity, method).join(
         warm.select("review_id", "date"), "review_id"
     )
@@ -129,7 +130,7 @@ def cf_text_tfidf(spark: SparkSession, tables_dir: str, city: str = "Toronto", s
     """Text-profile TF-IDF neighbours, percentile rule, ceil(0.8 N) draws per replicate."""
     return run_neighbour_job(
         spark, tables_dir, "cf_text_tfidf",
-        lambda train, run_dir: sparse_similarity(_persisted(text_tfidf_vectors(train), f"{run_dir}/vectors")),
+        lambda train, run_dir, _: sparse_similarity(persisted(text_tfidf_vectors(train), f"{run_dir}/vectors")),
         city, split, replicates, seed,
     )
 
@@ -139,12 +140,13 @@ def cf_category_tfidf(spark: SparkSession, tables_dir: str, city: str = "Toronto
     """Category-profile TF-IDF neighbours after category dedup, 100 draws per replicate."""
     return run_neighbour_job(
         spark, tables_dir, "cf_category_tfidf",
-        lambda train, run_dir: sparse_similarity(_persisted(category_tfidf_vectors(train), f"{run_dir}/vectors")),
+        lambda train, run_dir, _: sparse_similarity(persisted(category_tfidf_vectors(train), f"{run_dir}/vectors")),
         city, split, replicates, seed, draws, dedup=True,
     )
 
 
-def _persisted(df: DataFrame, path: str) -> DataFrame:
+def persisted(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (a folder of this run) and read it back, cutting lineage."""
     write_parquet(df, path)
     return df.sparkSession.read.parquet(path)
 
@@ -274,7 +276,7 @@ def city_method_errors(spark: SparkSession, tables_dir: str, cities: Sequence[st
     for city in cities:
         prepared = read_prepared(spark, prepared_path, city)
         train = prepared.filter(F.col("split") == "train")
-        similarity = sparse_similarity(_persisted(text_tfidf_vectors(train), f"{run_dir}/vectors/{_safe(city)}"))
+        similarity = sparse_similarity(persisted(text_tfidf_vectors(train), f"{run_dir}/vectors/{_safe(city)}"))
         for split in splits:
             warm = neighbours.warm_start_rows(prepared, city, split)
             parts.append(
