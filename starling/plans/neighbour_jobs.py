@@ -309,3 +309,12 @@ def bootstrap_samples_report(spark: SparkSession, tables_dir: str, city: str = "
 
 def bootstrap_compare_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.bootstrap_compare(cf_text_tfidf(spark, tables_dir))
+
+
+def approx_similar_users_report(spark: SparkSession, tables_dir: str, city: str = "Toronto", k: int = 10) -> DataFrame:
+    """Each training reviewer's approximate ``k`` most similar reviewers by text TF-IDF."""
+    from starling.operators.approx_neighbours import approx_similar_users
+
+    ensure_checkpoint_dir(spark)
+    train, _ = _city_frames(spark, tables_dir, city, "test")
+    return approx_similar_users(text_tfidf_vectors(train).checkpoint(), k)

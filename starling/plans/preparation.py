@@ -97,3 +97,13 @@ def word_tokens_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot_from_tables(spark, tables_dir).select(
         "review_id", tokens.alias("tokens"), F.size(tokens).cast("long").alias("n_tokens")
     )
+
+
+def csv_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review snapshot exported as CSV with a header and read back unchanged."""
+    from starling.sources.csv_io import csv_round_trip
+
+    snap_path, _ = build_review_snapshot(spark, tables_dir)
+    snap = spark.read.schema(SNAPSHOT).parquet(snap_path)
+    run_dir = new_run_dir(spark, "csv_round_trip")
+    return csv_round_trip(snap, f"{run_dir}/csv")
