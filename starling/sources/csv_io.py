@@ -1,8 +1,8 @@
 """CSV exchange that round-trips text exactly.
 
-Fields are all quoted (quotes doubled inside), so commas, quotes, line
-breaks and blank-only text survive; a null is an unquoted empty field and an
-empty string a quoted one, so the two stay distinct. Leading and trailing
+Fields holding the delimiter, quotes or line breaks are quoted (quotes
+doubled inside), so they survive; a null is an unquoted empty field and an
+empty string a quoted one (""), so the two stay distinct. Leading and trailing
 blanks are kept, and timestamps carry microseconds.
 """
 
@@ -16,7 +16,6 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
@@ -25,8 +24,14 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# On read, an unquoted empty field becomes the parser's null marker and a
+# quoted empty field the empty string. The marker is a string no text holds,
+# so only unquoted empty fields turn into nulls.
+_NULL_MARKER = "\u0000null\u0000"
+
 READ_OPTIONS = {
-    **{k: v for k, v in CSV_OPTIONS.items() if k != "quoteAll"},
+    **CSV_OPTIONS,
+    "nullValue": _NULL_MARKER,
     "emptyValue": "",
     "multiLine": "true",
     "mode": "FAILFAST",

@@ -85,20 +85,22 @@ def reviewer_activity_processor(active_at: int = ACTIVE_AT) -> StatefulProcessor
     return ReviewerActivity(active_at)
 
 
-def review_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def review_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1,
+                  file_pattern: str = "review.parquet") -> DataFrame:
+    """Review rows as a stream of the files in ``tables_dir`` matching ``file_pattern``."""
     return (
         spark.readStream.schema(REVIEW)
-        .option("pathGlobFilter", "review.parquet")
+        .option("pathGlobFilter", file_pattern)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(tables_dir)
     )
 
 
-def run_activity_stream(spark: SparkSession, tables_dir: str, state_dir: str) -> None:
+def run_activity_stream(spark: SparkSession, tables_dir: str, state_dir: str, file_pattern: str = "review.parquet") -> None:
     """Start or resume the activity stream over ``state_dir`` and process all available rows."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     updates = (
-        review_stream(spark, tables_dir)
+        review_stream(spark, tables_dir, file_pattern=file_pattern)
         .select("user_id", "review_id", "loaded_at")
         .groupBy("user_id")
         .transformWithStateInPandas(reviewer_activity_processor(), ACTIVITY_SCHEMA, "Update", "None")
