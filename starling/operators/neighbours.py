@@ -286,18 +286,21 @@ def expand_to_rows(warm: DataFrame, by_target: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB), as CTEs over ``prepared``: the Toronto text TF-IDF
-# neighbour chain on the test split, from warm-start rows to predictions.
-NEIGHBOUR_CHAIN_SQL = r"""
-train AS (SELECT * FROM prepared WHERE city = 'Toronto' AND split = 'train'),
-held AS (SELECT * FROM prepared WHERE city = 'Toronto' AND split = 'test'),
+# Reference SQL (DuckDB), as CTEs over a CTE of city rows: the TF-IDF
+# neighbour chain, from warm-start rows to predictions and bootstrap draws.
+# {rows} names the city rows, {tokens} the text column, {draws} the draws per
+# replicate (an SQL expression over the warm-start row count n).
+NEIGHBOUR_CHAIN_TEMPLATE = r"""
+
+train AS (SELECT * FROM {rows} WHERE split = 'train'),
+held AS (SELECT * FROM {rows} WHERE split = '{split}'),
 warm AS (
   SELECT review_id, city, split, user_id, business_id, stars_review, date FROM held
   WHERE user_id IN (SELECT user_id FROM train) AND business_id IN (SELECT business_id FROM train)
 ),
 means AS (SELECT city, user_id, avg(stars_review) AS mean_stars, count(*) AS train_rows FROM train GROUP BY ALL),
 ndocs AS (SELECT count(DISTINCT user_id) AS n FROM train),
-tok AS (SELECT user_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS term FROM train),
+tok AS (SELECT user_id, unnest(regexp_extract_all(lower({tokens}), '[\p{{L}}\p{{N}}_]{{2,}}')) AS term FROM train),
 tf AS (SELECT user_id, term, count(*) AS tf FROM tok GROUP BY ALL),
 dfs AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
 kept AS (SELECT term, df FROM dfs, ndocs WHERE df >= 5 AND df <= 0.8 * ndocs.n),
@@ -353,10 +356,16 @@ pred AS (
   FROM warm w JOIN means m USING (user_id) LEFT JOIN pshift s ON s.target_review_id = w.review_id
 ),
 idx AS (SELECT review_id, row_number() OVER (ORDER BY date, review_id) - 1 AS row_index FROM warm),
-nrows AS (SELECT count(*) AS n, CAST(ceil(0.8 * count(*)) AS BIGINT) AS m FROM warm),
+nrows AS (SELECT count(*) AS n, CAST({draws} AS BIGINT) AS m FROM warm),
 draws AS (
   SELECT replicate, draw,
          CAST(('0x' || substr(md5(concat_ws(':', 0, replicate, draw)), 1, 12)) AS BIGINT) % nrows.n AS row_index
   FROM (SELECT r.r AS replicate, unnest(range(0, nrows.m)) AS draw FROM nrows, range(1, 11) r(r)) d, nrows
 )
 """
+
+TORONTO_ROWS_SQL = "toronto AS (SELECT * FROM prepared WHERE city = 'Toronto')"
+
+NEIGHBOUR_CHAIN_SQL = TORONTO_ROWS_SQL + ",\n" + NEIGHBOUR_CHAIN_TEMPLATE.format(
+    rows="toronto", split="test", tokens="text", draws="ceil(0.8 * count(*))"
+).strip()

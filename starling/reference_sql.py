@@ -8,7 +8,8 @@ code they describe; this module assembles the full statements.
 from __future__ import annotations
 
 from starling.operators.checks import CITY_COUNTS_SQL, DUPLICATE_BUSINESS_IDS_SQL, NON_NULL_COUNTS_SQL
-from starling.operators.neighbours import NEIGHBOUR_CHAIN_SQL
+from starling.operators.corpus import CATEGORY_LABELS
+from starling.operators.neighbours import NEIGHBOUR_CHAIN_SQL, NEIGHBOUR_CHAIN_TEMPLATE
 from starling.operators.prepare import PREPARED_SQL_BODY
 from starling.operators.snapshot import REVIEW_SNAPSHOT_SQL
 
@@ -60,8 +61,70 @@ dedup AS (
 """
 
 
+CATEGORY_CHAIN_SQL = DEDUP_CTE.strip() + ",\n" + NEIGHBOUR_CHAIN_TEMPLATE.format(
+    rows="dedup", split="test", tokens="categories", draws="100"
+).strip()
+
+CF_REPLICATES_SELECT = (
+    "SELECT replicate::INTEGER AS replicate, count(*) AS rows, "
+    "avg(abs((prediction - stars) / stars)) AS model_mape, avg(abs((baseline - stars) / stars)) AS baseline_mape "
+    "FROM draws JOIN idx USING (row_index) JOIN pred USING (review_id) GROUP BY replicate"
+)
+
+
+def _quoted(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+CATEGORY_LABELS_SQL = "SELECT business_id, " + ", ".join(
+    "CAST(coalesce(" + " OR ".join(f"contains(categories, {_quoted(n)})" for n in needles) + f", false) AS INTEGER) AS {name}"
+    for name, needles in CATEGORY_LABELS.items()
+) + " FROM (SELECT DISTINCT business_id, categories FROM business)"
+
+RETRIEVAL_CORPUS_SQL = f"""
+WITH snapshot AS ({REVIEW_SNAPSHOT_SQL}),
+biz AS (SELECT DISTINCT business_id, categories FROM business WHERE city = 'Toronto'),
+ext AS (
+  SELECT s.review_id, s.business_id, s.user_id, b.categories, s.stars AS stars_y, s.review_date AS date, s.text
+  FROM snapshot s JOIN biz b USING (business_id) JOIN reviewer u USING (user_id)
+), long AS (
+  SELECT * FROM ext
+  WHERE categories LIKE '%Restaurants%' AND text IS NOT NULL AND len(regexp_extract_all(text, '\\S+')) > 50
+), first_ids AS (SELECT DISTINCT business_id FROM long ORDER BY business_id LIMIT 1200)
+SELECT * FROM long WHERE business_id IN (SELECT business_id FROM first_ids)
+"""
+
+WORD_TOKENS_SQL = f"""
+WITH snapshot AS ({REVIEW_SNAPSHOT_SQL})
+SELECT review_id, coalesce(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}'), []) AS tokens,
+       len(coalesce(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}'), [])) AS n_tokens
+FROM snapshot
+"""
+
+NORMALISE_TEXT_SQL = f"""
+WITH snapshot AS ({REVIEW_SNAPSHOT_SQL})
+SELECT review_id,
+       lower(replace(replace(regexp_replace(text, '[^\\p{{L}}\\p{{N}}_\\s]', ' ', 'g'), chr(10), ' '), chr(13), ' ')) AS clean
+FROM snapshot
+"""
+
+
 def queries() -> dict[str, str]:
     return {
+        "csv_round_trip": REVIEW_SNAPSHOT_SQL,
+        "category_labels": CATEGORY_LABELS_SQL,
+        "retrieval_corpus": RETRIEVAL_CORPUS_SQL,
+        "word_tokens": WORD_TOKENS_SQL,
+        "normalise_text": NORMALISE_TEXT_SQL,
+        "category_tfidf": _with_prepared(CATEGORY_CHAIN_SQL, "SELECT * FROM tfidf"),
+        "cf_category_tfidf": _with_prepared(CATEGORY_CHAIN_SQL, CF_REPLICATES_SELECT),
+        "bootstrap_compare": _chain(
+            f"""SELECT method, count(*) AS replicates, avg(mape) AS mean_mape, stddev_samp(mape) AS sd_mape,
+       count(*) FILTER (WHERE mape < other) AS wins
+FROM (SELECT 'model' AS method, model_mape AS mape, baseline_mape AS other FROM ({CF_REPLICATES_SELECT})
+      UNION ALL SELECT 'baseline', baseline_mape, model_mape FROM ({CF_REPLICATES_SELECT}))
+GROUP BY method"""
+        ),
         "text_profiles": _chain(TEXT_PROFILES_SELECT),
         "dedup_categories": _with_prepared(DEDUP_CTE, "SELECT * FROM dedup"),
         "category_profiles": _with_prepared(
@@ -118,9 +181,5 @@ def queries() -> dict[str, str]:
         "bootstrap_samples": _chain(
             "SELECT replicate::INTEGER AS replicate, draw, review_id FROM draws JOIN idx USING (row_index)"
         ),
-        "cf_text_tfidf": _chain(
-            "SELECT replicate::INTEGER AS replicate, count(*) AS rows, "
-            "avg(abs((prediction - stars) / stars)) AS model_mape, avg(abs((baseline - stars) / stars)) AS baseline_mape "
-            "FROM draws JOIN idx USING (row_index) JOIN pred USING (review_id) GROUP BY replicate"
-        ),
+        "cf_text_tfidf": _chain(CF_REPLICATES_SELECT),
     }

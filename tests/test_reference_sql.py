@@ -6,7 +6,7 @@ import pytest
 
 from conftest import tables
 from starling import reference_sql
-from starling.plans import als_jobs, neighbour_jobs, preparation
+from starling.plans import als_jobs, neighbour_jobs, preparation, search_jobs
 
 QUERIES = {
     "review_snapshot": preparation.review_snapshot_job,
@@ -36,18 +36,38 @@ QUERIES = {
     "bootstrap_samples": neighbour_jobs.bootstrap_samples_report,
     "cf_text_tfidf": neighbour_jobs.cf_text_tfidf,
     "encode_ids": als_jobs.encode_ids_report,
+    "csv_round_trip": preparation.csv_round_trip_job,
+    "normalise_text": preparation.normalise_text_report,
+    "word_tokens": preparation.word_tokens_report,
+    "category_labels": search_jobs.category_labels_report,
+    "retrieval_corpus": search_jobs.retrieval_corpus_report,
+    "category_tfidf": neighbour_jobs.category_tfidf_report,
+    "cf_category_tfidf": neighbour_jobs.cf_category_tfidf,
+    "bootstrap_compare": neighbour_jobs.bootstrap_compare_report,
 }
 
+# The neighbour chain has reviewers enough for non-empty TF-IDF only at sf0.1.
+LARGER = ["text_tfidf", "percentile_neighbours", "cf_text_tfidf", "cf_category_tfidf"]
 
-@pytest.fixture(scope="module")
-def duck():
+
+def _connect(scale: str):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for name in ("business", "reviewer", "review", "review_feed", "lexicon"):
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables('sf0.01')}/{name}.parquet')")
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables(scale)}/{name}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck():
+    return _connect("sf0.01")
+
+
+@pytest.fixture(scope="module")
+def duck_larger():
+    return _connect("sf0.1")
+
+
 def _normal(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
@@ -58,8 +78,16 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_sql(spark, duck, name):
-    got = _normal(QUERIES[name](spark, tables("sf0.01")).toPandas())
-    want = _normal(duck.sql(reference_sql.queries()[name]).df())
+    _compare(QUERIES[name](spark, tables("sf0.01")).toPandas(), duck.sql(reference_sql.queries()[name]).df())
+
+
+@pytest.mark.parametrize("name", LARGER)
+def test_matches_reference_sql_larger(spark, duck_larger, name):
+    _compare(QUERIES[name](spark, tables("sf0.1")).toPandas(), duck_larger.sql(reference_sql.queries()[name]).df())
+
+
+def _compare(got: pd.DataFrame, want: pd.DataFrame) -> None:
+    got, want = _normal(got), _normal(want)
     assert list(want.columns) == list(got.columns)
     cols = list(got.columns)
     got = got.sort_values(cols).reset_index(drop=True)
