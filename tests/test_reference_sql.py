@@ -74,7 +74,7 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(df[c]):
             df[c] = pd.to_datetime(df[c], utc=True).dt.tz_localize(None)
         elif df[c].dtype == object:
-            df[c] = df[c].map(lambda v: tuple(v) if v is not None and not isinstance(v, str) else v)
+            df[c] = df[c].map(lambda v: tuple(v) if isinstance(v, (list, tuple)) or hasattr(v, "tolist") else v)
     return df
 
 
