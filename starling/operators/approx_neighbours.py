@@ -43,21 +43,31 @@ def _key(order: list[int]) -> F.Column:
 
 def approx_similar_users(vectors: DataFrame, k: int = 10, window: int = 8, orders: int = 4,
                          bits: int = SIGNATURE_BITS, seed: int = 0) -> DataFrame:
-    """(user_id, other_user_id, similarity, rank) of each user's ``k`` best candidates."""
+    """(user_id, other_user_id, similarity, rank) of each user's ``k`` best candidates.
+
+    All bit orders are numbered in one global pass (ordered by order id, then
+    key), and each user meets the next ``window`` users of the same order
+    through one equi-join on (order, position).
+    """
     sig = signatures(vectors, bits, seed).checkpoint()
     rng = random.Random(seed)
-    pairs = None
-    for _ in range(orders):
+    keyed = None
+    for order_id in range(orders):
         order = list(range(bits))
         rng.shuffle(order)
-        ranked = row_index(sig.select("user_id", _key(order).alias("_key")), order_by=("_key", "user_id"))
-        left = ranked.select("user_id", "row_index")
-        for offset in range(1, window + 1):
-            right = ranked.select(F.col("user_id").alias("other_user_id"), (F.col("row_index") - offset).alias("row_index"))
-            found = left.join(right, "row_index").select("user_id", "other_user_id")
-            found = found.unionByName(found.select(F.col("other_user_id").alias("user_id"), F.col("user_id").alias("other_user_id")))
-            pairs = found if pairs is None else pairs.unionByName(found)
-    candidates = pairs.distinct()
+        part = sig.select(F.lit(order_id).alias("_order"), "user_id", _key(order).alias("_key"))
+        keyed = part if keyed is None else keyed.unionByName(part)
+    ranked = row_index(keyed, order_by=("_order", "_key", "user_id"))
+    left = ranked.select("_order", "row_index", "user_id")
+    right = ranked.select(
+        "_order",
+        F.col("user_id").alias("other_user_id"),
+        F.col("row_index").alias("_position"),
+        F.explode(F.sequence(F.lit(1), F.lit(window))).alias("_offset"),
+    ).select("_order", "other_user_id", (F.col("_position") - F.col("_offset")).alias("row_index"))
+    found = left.join(right, ["_order", "row_index"]).select("user_id", "other_user_id")
+    both = found.unionByName(found.select(F.col("other_user_id").alias("user_id"), F.col("user_id").alias("other_user_id")))
+    candidates = both.distinct()
     scored = sparse_pair_similarity(candidates, vectors)
     best = Window.partitionBy("user_id").orderBy(F.col("similarity").desc(), F.col("other_user_id").asc())
     return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
