@@ -110,7 +110,11 @@ def category_labels_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lda_topics_report(spark: SparkSession, tables_dir: str, city: str = "Toronto") -> DataFrame:
-    return _fit_from_tables(spark, tables_dir, city).topic_terms
+    """Topic-term weights; the fitted model and the table are written to a run folder."""
+    fit = _fit_from_tables(spark, tables_dir, city)
+    run_dir = new_run_dir(spark, "lda_topics")
+    fit.model.save(f"{run_dir}/topic_model")
+    return spark.read.parquet(write_parquet(fit.topic_terms, f"{run_dir}/topic_terms"))
 
 
 def review_topics_report(spark: SparkSession, tables_dir: str, city: str = "Toronto") -> DataFrame:
@@ -125,7 +129,8 @@ def topic_top_words_report(spark: SparkSession, tables_dir: str, city: str = "To
 def word_embeddings_report(spark: SparkSession, tables_dir: str, city: str = "Toronto") -> DataFrame:
     ensure_checkpoint_dir(spark)
     clean = clean_from_corpus(corpus_from_tables(spark, tables_dir, city), read_table(spark, tables_dir, "lexicon"))
-    return topics.word_vectors(clean.checkpoint())
+    run_dir = new_run_dir(spark, "word_embeddings")
+    return spark.read.parquet(write_parquet(topics.word_vectors(clean.checkpoint()), f"{run_dir}/word_vectors"))
 
 
 def _vectors_and_topics(spark: SparkSession, tables_dir: str, city: str):
