@@ -1,9 +1,13 @@
 """Learned dense profile vectors from Spark ML Word2Vec.
 
-Word vectors are trained on all profiles (each profile one sentence; Spark
-splits sentences longer than its maximum length), and a profile's vector is
-the mean of its tokens' word vectors, which ``Word2VecModel.transform``
-computes on the executors.
+A reviewer's profile is all of their documents (reviews or category
+strings). Word vectors are trained with each document as one sentence, so no
+profile is ever materialised as a single row, and a profile's vector is the
+mean of the word vectors of all its tokens. That mean is computed from
+per-(user, term) token counts: each user's distinct terms (bounded by the
+vocabulary, not by how much the user wrote) are folded in term order, so the
+result does not depend on partitioning and identical profiles get identical
+vectors.
 """
 
 from __future__ import annotations
@@ -14,11 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def profile_embeddings(profiles: DataFrame, size: int = 100, window: int = 10, min_count: int = 1, seed: int = 1,
+def profile_embeddings(documents: DataFrame, size: int = 100, window: int = 10, min_count: int = 1, seed: int = 1,
                        iterations: int = 1, partitions: int = 1, column: str = "tokens") -> DataFrame:
-    """(user_id, vector) for each profile row of (user_id, tokens)."""
+    """(user_id, vector) from ``documents`` rows of (user_id, tokens), any number per user."""
     model = Word2Vec(
         vectorSize=size, windowSize=window, minCount=min_count, seed=seed, maxIter=iterations,
         numPartitions=partitions, inputCol=column, outputCol="_vec",
-    ).fit(profiles)
-    return model.transform(profiles).select("user_id", vector_to_array("_vec").alias("vector"))
+    ).fit(documents)
+    vectors = model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vec"))
+    counts = documents.select("user_id", F.explode(column).alias("term")).groupBy("user_id", "term").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_user = counts.join(vectors, "term").groupBy("user_id").agg(
+        F.array_sort(F.collect_list(F.struct("term", "n", "vec"))).alias("_terms"),
+        F.sum("n").alias("_total"),
+    )
+    zero = F.array_repeat(F.lit(0.0), size)
+    summed = F.aggregate(
+        "_terms", zero, lambda acc, t: F.zip_with(acc, t["vec"], lambda a, b: a + t["n"] * b)
+    )
+    return per_user.select("user_id", F.transform(summed, lambda v: v / F.col("_total")).alias("vector"))
