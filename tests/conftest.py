@@ -10,13 +10,6 @@ if REPO not in sys.path:
 # Python workers started by Spark inherit this, so they can import the package.
 os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    return os.path.join(DATA_ROOT, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

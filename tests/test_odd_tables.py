@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from testdata_paths import tables
 from starling.plans import als_jobs, neighbour_jobs, preparation, search_jobs
 
 KEYED = [

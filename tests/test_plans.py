@@ -1,7 +1,7 @@
 import contextlib
 import io
 
-from conftest import tables
+from testdata_paths import tables
 from starling.plans import neighbour_jobs, preparation
 
 

@@ -4,7 +4,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from conftest import tables
+from testdata_paths import tables
 from starling import reference_sql
 from starling.plans import als_jobs, neighbour_jobs, preparation, search_jobs
 

@@ -4,7 +4,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from testdata_paths import tables
 from starling.operators.prepare import prepare_reviews
 from starling.operators.snapshot import current_versions, review_snapshot
 from starling.sources.tables import read_table
