@@ -9,7 +9,8 @@ blanks are kept, and timestamps carry microseconds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -43,13 +44,28 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files written by :func:`write_csv` with a declared schema.
+# ISO-8859-15 differs from ISO-8859-1 in eight code points; files in it are read
+# as ISO-8859-1 and these characters are mapped to their ISO-8859-15 meaning.
+_LATIN1_CHARS = "\u00a4\u00a6\u00a8\u00b4\u00b8\u00bc\u00bd\u00be"
+_LATIN9_CHARS = "\u20ac\u0160\u0161\u017d\u017e\u0152\u0153\u0178"
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
+    """Read CSV files with a header and a declared schema, in UTF-8, ISO-8859-1 or ISO-8859-15.
 
     Multi-line records make a file unsplittable, so large exports should be
     written as many files (one per task), which is what :func:`write_csv` does.
     """
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    latin9 = encoding.upper().replace("_", "-") in ("ISO-8859-15", "LATIN-9", "LATIN9")
+    options = {**READ_OPTIONS, "encoding": "ISO-8859-1" if latin9 else encoding}
+    df = spark.read.schema(schema).options(**options).csv(path)
+    if latin9:
+        df = df.select(*[
+            F.translate(F.col(f.name), _LATIN1_CHARS, _LATIN9_CHARS).alias(f.name)
+            if isinstance(f.dataType, StringType) else F.col(f.name)
+            for f in schema.fields
+        ])
+    return df
 
 
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:

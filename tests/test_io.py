@@ -15,3 +15,43 @@ def test_csv_round_trip_keeps_text_exactly(spark, scratch):
         assert back[f"r{i}"]["text"] == t
         assert back[f"r{i}"]["review_ts"] == ts
     assert back["r3"]["text"] == "" and back["r4"]["text"] is None
+
+
+def test_csv_latin9_is_read_with_its_own_characters(spark, scratch):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from starling.sources.csv_io import read_csv
+
+    path = f"{scratch}/latin9"
+    import os
+
+    os.makedirs(path)
+    # Made-up two-line export in ISO-8859-15: the euro sign and oe ligature are single bytes there.
+    with open(f"{path}/part.csv", "wb") as fh:
+        fh.write("name,text\n".encode("iso-8859-15") + '"Café","5 €, œuf"\n'.encode("iso-8859-15"))
+    schema = StructType([StructField("name", StringType()), StructField("text", StringType())])
+    row = read_csv(spark, path, schema, encoding="ISO-8859-15").first()
+    assert (row["name"], row["text"]) == ("Café", "5 €, œuf")
+    latin1 = read_csv(spark, path, schema, encoding="ISO-8859-1").first()
+    assert latin1["name"] == "Café"
+
+
+def test_json_lines_to_table(spark, scratch):
+    import os
+
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from starling.sources.json_io import json_to_table
+
+    os.makedirs(f"{scratch}/json")
+    # Made-up export lines: a good one, one with an extra field, one missing a field, one broken.
+    with open(f"{scratch}/json/part.json", "w", encoding="utf-8") as fh:
+        fh.write('{"business_id": "b1", "review_count": 3}\n')
+        fh.write('{"business_id": "b2", "review_count": 4, "extra": true}\n')
+        fh.write('{"business_id": "b3"}\n')
+        fh.write('{"business_id": "b4", "review_c\n')
+    schema = StructType([StructField("business_id", StringType()), StructField("review_count", LongType())])
+    table = json_to_table(spark, f"{scratch}/json", schema, f"{scratch}/table", f"{scratch}/rejects")
+    got = {r["business_id"]: r["review_count"] for r in table.collect()}
+    assert got == {"b1": 3, "b2": 4, "b3": None}
+    assert spark.read.parquet(f"{scratch}/rejects").count() == 1
