@@ -130,12 +130,13 @@ def first_rating(train: DataFrame) -> DataFrame:
     )
 
 
-def target_candidates(warm: DataFrame, train: DataFrame) -> DataFrame:
+def target_candidates(warm: DataFrame, train: DataFrame, exclude_self: bool = False) -> DataFrame:
     """Distinct (target user, business) joined to each distinct candidate author.
 
     Returns (user_id, business_id, other_user_id, multiplicity, first_stars):
     a candidate author with k training rows of the business stands for k
-    candidate rows that all carry the first rating.
+    candidate rows that all carry the first rating. The target's own training
+    rows of the business are candidates unless ``exclude_self`` is set.
     """
     targets = warm.select("user_id", "business_id").distinct()
     authors = first_rating(train).select(
@@ -144,7 +145,8 @@ def target_candidates(warm: DataFrame, train: DataFrame) -> DataFrame:
         F.col("rows").alias("multiplicity"),
         "first_stars",
     )
-    return targets.join(authors, "business_id")
+    pairs = targets.join(authors, "business_id")
+    return pairs.filter(F.col("user_id") != F.col("other_user_id")) if exclude_self else pairs
 
 
 def neighbour_candidates(warm: DataFrame, train: DataFrame) -> DataFrame:

@@ -59,10 +59,11 @@ def neighbour_predictions(
     warm: DataFrame,
     similarity: SimilarityFn,
     method: str = "percentile",
+    exclude_self: bool = False,
 ) -> DataFrame:
     """Prediction table (review_id, user_id, business_id, stars, baseline, shift, n_neighbours, prediction)."""
     means = neighbours.user_means(train, city=None)
-    candidates = neighbours.target_candidates(warm, train)
+    candidates = neighbours.target_candidates(warm, train, exclude_self)
     scored = neighbours.with_similarity(candidates, similarity(neighbours.user_pairs(candidates)))
     if method == "percentile":
         shifts = neighbours.percentile_shift_by_target(scored, means)

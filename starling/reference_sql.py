@@ -109,8 +109,28 @@ FROM snapshot
 """
 
 
+def _city_split_errors(city: str, split: str) -> str:
+    rows = f"city_rows AS (SELECT * FROM prepared WHERE city = {_quoted(city)})"
+    chain = NEIGHBOUR_CHAIN_TEMPLATE.format(rows="city_rows", split=split, tokens="text", draws="ceil(0.8 * count(*))")
+    return _with_prepared(
+        rows + ",\n" + chain.strip(),
+        f"SELECT {_quoted(city)} AS city, {_quoted(split)} AS split, method, count(*) AS rows, "
+        "avg(abs((p - stars) / stars)) AS mape, avg(abs(p - stars)) AS mae, sqrt(avg(abs(p - stars))) AS root_mae, "
+        "sqrt(avg((p - stars) * (p - stars))) AS rmse FROM ("
+        "SELECT 'model' AS method, prediction AS p, stars FROM pred UNION ALL "
+        "SELECT 'baseline', baseline, stars FROM pred) GROUP BY method",
+    )
+
+
+CITY_METHOD_ERRORS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_city_split_errors(city, split)})"
+    for city in ("Phoenix", "Toronto") for split in ("validation", "test")
+)
+
+
 def queries() -> dict[str, str]:
     return {
+        "city_method_errors": CITY_METHOD_ERRORS_SQL,
         "csv_round_trip": REVIEW_SNAPSHOT_SQL,
         "category_labels": CATEGORY_LABELS_SQL,
         "retrieval_corpus": RETRIEVAL_CORPUS_SQL,

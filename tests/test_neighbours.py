@@ -132,3 +132,14 @@ def test_snapshot_rules(spark):
     assert snap["c"]["review_date"] == dt.date(2012, 3, 4)
     reasons = {r["review_id"]: r["reason"] for r in snapshot.review_quarantine(review).collect()}
     assert reasons == {"b": "bad stars", "d": "bad stars", "e": "bad date"}
+
+
+def test_exclude_self_drops_the_targets_own_rows(spark):
+    warm = spark.createDataFrame([("h", "T", "u", "b", 4)], "review_id string, city string, user_id string, business_id string, stars_review int")
+    train = spark.createDataFrame(
+        [("t1", "T", "u", "b", 5, dt.date(2010, 1, 1)), ("t2", "T", "v", "b", 3, dt.date(2010, 1, 2))],
+        "review_id string, city string, user_id string, business_id string, stars_review int, date date",
+    )
+    kept = {r["other_user_id"] for r in neighbours.target_candidates(warm, train).collect()}
+    dropped = {r["other_user_id"] for r in neighbours.target_candidates(warm, train, exclude_self=True).collect()}
+    assert kept == {"u", "v"} and dropped == {"v"}

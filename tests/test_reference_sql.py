@@ -44,10 +44,11 @@ QUERIES = {
     "category_tfidf": neighbour_jobs.category_tfidf_report,
     "cf_category_tfidf": neighbour_jobs.cf_category_tfidf,
     "bootstrap_compare": neighbour_jobs.bootstrap_compare_report,
+    "city_method_errors": neighbour_jobs.city_method_errors,
 }
 
 # The neighbour chain has reviewers enough for non-empty TF-IDF only at sf0.1.
-LARGER = ["text_tfidf", "percentile_neighbours", "cf_text_tfidf", "cf_category_tfidf"]
+LARGER = ["text_tfidf", "percentile_neighbours", "cf_text_tfidf", "cf_category_tfidf", "city_method_errors"]
 
 
 def _connect(scale: str):
