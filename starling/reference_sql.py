@@ -109,6 +109,39 @@ FROM snapshot
 """
 
 
+# The retrieval token pipeline over the corpus of RETRIEVAL_CORPUS_SQL.
+TOKEN_PIPELINE_SQL = RETRIEVAL_CORPUS_SQL.replace(
+    "SELECT * FROM long WHERE business_id IN (SELECT business_id FROM first_ids)",
+    "corpus_rows AS (SELECT * FROM long WHERE business_id IN (SELECT business_id FROM first_ids)),",
+).replace("first_ids AS (SELECT DISTINCT business_id FROM long ORDER BY business_id LIMIT 1200)",
+          "first_ids AS (SELECT DISTINCT business_id FROM long ORDER BY business_id LIMIT 1200),") + r"""
+tok AS (
+  SELECT review_id, coalesce(regexp_extract_all(lower(text),
+    'https?://\S+|@[\p{L}\p{N}_]+|#[\p{L}\p{N}_]+|[\p{L}\p{N}_]+(?:[''’][\p{L}\p{N}_]+)*|\.{2,}|\S'), []) AS tokens
+  FROM corpus_rows
+),
+pos AS (SELECT review_id, i, tokens[i] AS token FROM (SELECT review_id, tokens, generate_subscripts(tokens, 1) AS i FROM tok)),
+lem AS (
+  SELECT t.review_id, coalesce(m.lemmas, []) AS lemmas FROM tok t LEFT JOIN (
+    SELECT review_id, list(coalesce(l.lemma, p.token) ORDER BY i) AS lemmas
+    FROM pos p LEFT JOIN lexicon l ON l.word = p.token GROUP BY review_id
+  ) m USING (review_id)
+),
+clean AS (
+  SELECT review_id, list_filter(lemmas, lambda x: NOT regexp_full_match(x, '[^\p{L}\p{N}_\s]')) AS tokens FROM lem
+),
+vocab AS (
+  SELECT term, count(DISTINCT review_id) AS reviews, count(*) AS occurrences
+  FROM (SELECT review_id, unnest(tokens) AS term FROM clean) GROUP BY term
+),
+bow AS (
+  SELECT review_id, term, count(*) AS count
+  FROM (SELECT review_id, unnest(regexp_extract_all(lower(array_to_string(tokens, ' ')), '[\p{L}\p{N}_]{2,}')) AS term FROM clean)
+  WHERE term IN (SELECT term FROM vocab) GROUP BY ALL
+)
+"""
+
+
 def _city_split_errors(city: str, split: str) -> str:
     rows = f"city_rows AS (SELECT * FROM prepared WHERE city = {_quoted(city)})"
     chain = NEIGHBOUR_CHAIN_TEMPLATE.format(rows="city_rows", split=split, tokens="text", draws="ceil(0.8 * count(*))")
@@ -130,6 +163,11 @@ CITY_METHOD_ERRORS_SQL = "\nUNION ALL\n".join(
 
 def queries() -> dict[str, str]:
     return {
+        "review_tokens": TOKEN_PIPELINE_SQL + "SELECT * FROM tok",
+        "lemmatise": TOKEN_PIPELINE_SQL + "SELECT * FROM lem",
+        "clean_tokens": TOKEN_PIPELINE_SQL + "SELECT * FROM clean",
+        "vocabulary": TOKEN_PIPELINE_SQL + "SELECT * FROM vocab",
+        "bag_of_words": TOKEN_PIPELINE_SQL + "SELECT * FROM bow",
         "city_method_errors": CITY_METHOD_ERRORS_SQL,
         "csv_round_trip": REVIEW_SNAPSHOT_SQL,
         "category_labels": CATEGORY_LABELS_SQL,
