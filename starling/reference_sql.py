@@ -142,6 +142,32 @@ bow AS (
 """
 
 
+NB_SCORES_SQL = TOKEN_PIPELINE_SQL.rstrip().rstrip(",") + ",\n" + f"""labels AS ({CATEGORY_LABELS_SQL}),
+lab AS (
+  SELECT review_id, 'beverage' AS label, beverage AS y FROM corpus_rows JOIN labels USING (business_id)
+  UNION ALL
+  SELECT review_id, 'Pizza_Italian', Pizza_Italian FROM corpus_rows JOIN labels USING (business_id)
+),
+pres AS (SELECT DISTINCT review_id, term FROM bow),
+cls AS (SELECT label, count(*)::DOUBLE AS n, sum(y)::DOUBLE AS n1, (count(*) - sum(y))::DOUBLE AS n0 FROM lab GROUP BY label),
+tc AS (SELECT label, term, sum(y)::DOUBLE AS c1, (count(*) - sum(y))::DOUBLE AS c0 FROM pres JOIN lab USING (review_id) GROUP BY ALL),
+probs AS (
+  SELECT c.label, v.term, (coalesce(tc.c1, 0) + 1) / (c.n1 + 2) AS p1, (coalesce(tc.c0, 0) + 1) / (c.n0 + 2) AS p0
+  FROM vocab v CROSS JOIN cls c LEFT JOIN tc ON tc.label = c.label AND tc.term = v.term
+),
+base AS (SELECT label, sum(ln(1 - p1)) AS b1, sum(ln(1 - p0)) AS b0 FROM probs GROUP BY label),
+d AS (
+  SELECT p.review_id, l.label, sum(ln(pr.p1) - ln(1 - pr.p1)) AS d1, sum(ln(pr.p0) - ln(1 - pr.p0)) AS d0
+  FROM pres p JOIN lab l USING (review_id) JOIN probs pr ON pr.label = l.label AND pr.term = p.term GROUP BY ALL
+)
+SELECT l.review_id, l.label, CAST(l.y AS INTEGER) AS y,
+       CASE WHEN c.n1 = 0 THEN 0.0 WHEN c.n0 = 0 THEN 1.0
+            ELSE 1 / (1 + exp((ln(c.n0 / c.n) + b.b0 + coalesce(d.d0, 0)) - (ln(c.n1 / c.n) + b.b1 + coalesce(d.d1, 0))))
+       END AS probability
+FROM lab l JOIN cls c USING (label) JOIN base b USING (label) LEFT JOIN d USING (review_id, label)
+"""
+
+
 def _city_split_errors(city: str, split: str) -> str:
     rows = f"city_rows AS (SELECT * FROM prepared WHERE city = {_quoted(city)})"
     chain = NEIGHBOUR_CHAIN_TEMPLATE.format(rows="city_rows", split=split, tokens="text", draws="ceil(0.8 * count(*))")
@@ -168,6 +194,7 @@ def queries() -> dict[str, str]:
         "clean_tokens": TOKEN_PIPELINE_SQL + "SELECT * FROM clean",
         "vocabulary": TOKEN_PIPELINE_SQL + "SELECT * FROM vocab",
         "bag_of_words": TOKEN_PIPELINE_SQL + "SELECT * FROM bow",
+        "nb_scores": NB_SCORES_SQL,
         "city_method_errors": CITY_METHOD_ERRORS_SQL,
         "csv_round_trip": REVIEW_SNAPSHOT_SQL,
         "category_labels": CATEGORY_LABELS_SQL,
