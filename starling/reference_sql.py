@@ -168,6 +168,27 @@ FROM lab l JOIN cls c USING (label) JOIN base b USING (label) LEFT JOIN d USING
 """
 
 
+NB_REPORT_SQL = f"""
+WITH scores AS ({NB_SCORES_SQL}),
+by_score AS (
+  SELECT label, probability, sum(y) AS pos, count(*) AS n FROM scores GROUP BY label, probability
+),
+steps AS (
+  SELECT label, pos * (sum(pos) OVER w / sum(n) OVER w) AS ap_part, sum(pos) OVER (PARTITION BY label) AS p_total
+  FROM by_score
+  WINDOW w AS (PARTITION BY label ORDER BY probability DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+ap AS (SELECT label, CASE WHEN max(p_total) > 0 THEN least(sum(ap_part) / max(p_total), 1.0) END AS average_precision
+       FROM steps GROUP BY label)
+SELECT label, count(*) AS rows, sum(y) AS positives,
+       avg(CASE WHEN (CASE WHEN probability > 0.5 THEN 1 ELSE 0 END) = y THEN 1.0 ELSE 0.0 END) AS accuracy,
+       max(ap.average_precision) AS average_precision,
+       avg(-(y * ln(least(greatest(probability, 1e-15), 1 - 1e-15))
+             + (1 - y) * ln(1 - least(greatest(probability, 1e-15), 1 - 1e-15)))) AS log_loss
+FROM scores JOIN ap USING (label) GROUP BY label
+"""
+
+
 def _city_split_errors(city: str, split: str) -> str:
     rows = f"city_rows AS (SELECT * FROM prepared WHERE city = {_quoted(city)})"
     chain = NEIGHBOUR_CHAIN_TEMPLATE.format(rows="city_rows", split=split, tokens="text", draws="ceil(0.8 * count(*))")
@@ -195,6 +216,7 @@ def queries() -> dict[str, str]:
         "vocabulary": TOKEN_PIPELINE_SQL + "SELECT * FROM vocab",
         "bag_of_words": TOKEN_PIPELINE_SQL + "SELECT * FROM bow",
         "nb_scores": NB_SCORES_SQL,
+        "nb_report": NB_REPORT_SQL,
         "city_method_errors": CITY_METHOD_ERRORS_SQL,
         "csv_round_trip": REVIEW_SNAPSHOT_SQL,
         "category_labels": CATEGORY_LABELS_SQL,
