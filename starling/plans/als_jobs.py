@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starling.operators import als, neighbours, sampling
 from starling.plans.common import materialise_prepared, prepared_from_tables, read_prepared
-from starling.sources.tables import ensure_checkpoint_dir, new_run_dir, write_parquet
+from starling.sources.tables import ensure_checkpoint_dir, write_parquet
 
 
 def _city(spark: SparkSession, tables_dir: str, city: str):

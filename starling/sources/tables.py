@@ -9,7 +9,7 @@ output and nothing written by another run is ever removed.
 
 from __future__ import annotations
 
-import os
+import json
 import tempfile
 import time
 import uuid
@@ -69,22 +69,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def write_json_record(spark: SparkSession, path: str, record: dict) -> str:
     """Store a small dict (job parameters) as a one-line JSON table."""
-    import json
-
     spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "value string").coalesce(1).write.mode(
         "errorifexists"
     ).text(path)
     return path
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

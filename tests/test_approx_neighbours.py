@@ -1,7 +1,5 @@
 import random
 
-import numpy as np
-
 from starling.operators.approx_neighbours import approx_similar_users
 
 

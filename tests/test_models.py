@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from starling.functions.vectors import cosine
