@@ -58,3 +58,31 @@ def test_naive_bayes_single_class(spark):
     labelled = spark.createDataFrame([("r0", "L", 0), ("r1", "L", 0)], "review_id string, label string, y int")
     vocab = spark.createDataFrame([("a",)], "term string")
     assert {r["probability"] for r in classify.bernoulli_nb_scores(presence, labelled, vocab).collect()} == {0.0}
+
+
+def test_many_queries_equal_separate_runs(spark):
+    rng = np.random.default_rng(4)
+    topic_vectors = spark.createDataFrame(
+        [(k, rng.normal(size=6).tolist()) for k in range(5)], "topic int, vector array<double>")
+    words = spark.createDataFrame(
+        [(w, rng.normal(size=6).tolist()) for w in ("pizza", "show", "beer")], "term string, vector array<double>")
+    theta = rng.dirichlet(np.ones(5), size=20)
+    reviews = spark.createDataFrame([(f"r{i}", t.tolist()) for i, t in enumerate(theta)], "review_id string, topics array<double>")
+    queries = [topics.query_vector(words, w) for w in ("pizza", "show", "beer")]
+    stacked = queries[0].unionByName(queries[1]).unionByName(queries[2])
+    together = {(r["query"], r["review_id"]): (r["raw"], r["score"])
+                for r in topics.score_reviews(topics.query_topics(topic_vectors, stacked), reviews).collect()}
+    for q in queries:
+        alone = topics.score_reviews(topics.query_topics(topic_vectors, q), reviews).collect()
+        for r in alone:
+            raw, score = together[(r["query"], r["review_id"])]
+            assert math.isclose(raw, r["raw"], rel_tol=1e-12) and math.isclose(score, r["score"], rel_tol=1e-12)
+
+
+def test_unknown_query_word_is_an_error(spark):
+    words = spark.createDataFrame([("pizza", [1.0, 0.0])], "term string, vector array<double>")
+    try:
+        topics.query_vector(words, "entertainment")
+    except topics.UnknownQueryWord:
+        return
+    raise AssertionError("expected an error for a word without a vector")
