@@ -175,19 +175,23 @@ def user_pairs(candidates: DataFrame) -> DataFrame:
 def sparse_pair_similarity(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Cosine of unit-length sparse vectors for each (user_id, other_user_id) pair.
 
-    ``vectors`` is (user_id, term, weight) with unit norm per user. The pair is
-    joined to the first user's terms, then to the second user's weight for the
-    same term on (user, term); pairs sharing no term get 0. Rounded to 9 places.
+    ``vectors`` is (user_id, term, weight) with unit norm per user. Cosine is
+    symmetric, so each unordered pair is scored once: it is joined to the
+    first user's terms, then to the second user's weight for the same term on
+    (user, term), and summed. Pairs sharing no term get 0. Rounded to 9 places.
     """
-    left = vectors.select("user_id", "term", F.col("weight").alias("w1"))
-    right = vectors.select(F.col("user_id").alias("other_user_id"), "term", F.col("weight").alias("w2"))
+    lo, hi = F.least("user_id", "other_user_id"), F.greatest("user_id", "other_user_id")
+    keyed = pairs.select("user_id", "other_user_id", lo.alias("_a"), hi.alias("_b"))
+    unordered = keyed.select("_a", "_b").distinct()
+    left = vectors.select(F.col("user_id").alias("_a"), "term", F.col("weight").alias("w1"))
+    right = vectors.select(F.col("user_id").alias("_b"), "term", F.col("weight").alias("w2"))
     dots = (
-        pairs.join(left, "user_id")
-        .join(right, ["other_user_id", "term"])
-        .groupBy("user_id", "other_user_id")
+        unordered.join(left, "_a")
+        .join(right, ["_b", "term"])
+        .groupBy("_a", "_b")
         .agg(F.sum(F.col("w1") * F.col("w2")).alias("dot"))
     )
-    return pairs.join(dots, ["user_id", "other_user_id"], "left").select(
+    return keyed.join(dots, ["_a", "_b"], "left").select(
         "user_id",
         "other_user_id",
         F.round(F.coalesce(F.col("dot"), F.lit(0.0)), SIMILARITY_DECIMALS).alias("similarity"),
