@@ -18,13 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def ordered_sentences(documents: DataFrame, order_by: list[str], column: str) -> DataFrame:
+    """Sentences in a fixed order in one partition.
+
+    Word2Vec repartitions its input; from one ordered partition that yields
+    the same sentence order on every run, so a fixed seed repeats the model.
+    Word2Vec with one training partition reads all sentences in one task
+    anyway, so nothing is lost in parallelism.
+    """
+    return documents.select(*order_by, column).orderBy(*order_by).coalesce(1)
+
+
 def profile_embeddings(documents: DataFrame, size: int = 100, window: int = 10, min_count: int = 1, seed: int = 1,
-                       iterations: int = 1, partitions: int = 1, column: str = "tokens") -> DataFrame:
-    """(user_id, vector) from ``documents`` rows of (user_id, tokens), any number per user."""
+                       iterations: int = 1, partitions: int = 1, column: str = "tokens",
+                       order_by: list[str] | None = None) -> DataFrame:
+    """(user_id, vector) from ``documents`` rows of (user_id, tokens), any number per user.
+
+    ``order_by`` names columns giving the documents a unique order (default:
+    user_id and the tokens themselves), which makes training repeatable.
+    """
+    keys = order_by or ["user_id", column]
     model = Word2Vec(
         vectorSize=size, windowSize=window, minCount=min_count, seed=seed, maxIter=iterations,
         numPartitions=partitions, inputCol=column, outputCol="_vec",
-    ).fit(documents)
+    ).fit(ordered_sentences(documents, keys, column))
     vectors = model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vec"))
     counts = documents.select("user_id", F.explode(column).alias("term")).groupBy("user_id", "term").agg(
         F.count(F.lit(1)).alias("n")

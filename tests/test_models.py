@@ -114,3 +114,15 @@ def test_profile_embeddings_laws(spark):
 def test_dense_cosine_zero_vector(spark):
     df = spark.createDataFrame([([0.0, 0.0], [1.0, 2.0]), ([1.0, 0.0], [2.0, 0.0])], "a array<double>, b array<double>")
     assert [r[0] for r in df.select(cosine(F.col("a"), F.col("b"))).collect()] == [0.0, 1.0]
+
+
+def test_embeddings_repeat_for_a_fixed_seed(spark):
+    docs = planted_docs(60, 20)
+    sentences = spark.createDataFrame([(r, f"u{g}", ws) for r, g, ws in docs],
+                                      "review_id string, user_id string, tokens array<string>")
+    first = {r["term"]: r["vector"] for r in topics.word_vectors(sentences.repartition(5), size=10).collect()}
+    second = {r["term"]: r["vector"] for r in topics.word_vectors(sentences.repartition(3), size=10).collect()}
+    assert first == second
+    a = {r["user_id"]: r["vector"] for r in profile_embeddings(sentences.repartition(4), 10, 5, order_by=["review_id"]).collect()}
+    b = {r["user_id"]: r["vector"] for r in profile_embeddings(sentences.repartition(2), 10, 5, order_by=["review_id"]).collect()}
+    assert a == b
