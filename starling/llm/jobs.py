@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starling.llm.exact_dedup import mark_exact_copies
 from starling.llm.jaccard_join import similarity_components
+from starling.llm.language import identify_language, language_profiles
+from starling.llm.nearest import nearest_neighbours
+from starling.llm.quality import score_quality, train_quality_network
 from starling.sources.tables import table_path
 
 
@@ -15,3 +20,38 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents joined at 85 % similarity of their four-word shingles."""
     return similarity_components(_table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays."""
+    return mark_exact_copies(_table(spark, tables_dir, "documents"))
+
+
+def _remainder(divisor: int) -> Column:
+    """A fixed split of documents by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the documents is held out of training."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    network = train_quality_network(docs, _table(spark, tables_dir, "labels"), _remainder(4) != 2)
+    return score_quality(docs, network).select(
+        "doc_id",
+        (_remainder(4) == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out of the profiles."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    profiles = language_profiles(docs.where(_remainder(3) != 1))
+    return identify_language(docs, profiles).select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), count=20)
