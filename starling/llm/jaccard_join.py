@@ -17,8 +17,9 @@ links. No pair is missed and none is guessed:
    are opened, and their members' exact overlaps are counted.
 
 Groups hold a bounded number of members, growing with the square root of a
-family of near copies, and a query reports one link for each connected part of a
-group, so that no family is expanded into all its pairs.
+family of near copies, a query reports one link for each connected part of a group,
+and sets that are connected already are not compared again, so that no family is
+expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -168,37 +169,24 @@ def _open_groups(percent: int):
     return run
 
 
-def _set_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Links (a, b) between set ids that connect exactly the similar sets."""
-    spark = sets.sparkSession
+def _grouped(sets: DataFrame, percent: int) -> DataFrame:
+    """Partition the sets into groups of similar content and size."""
     band = F.floor(F.log("size") / float(np.log(100 / percent))).cast("int")
     families = sets.groupBy("family", band.alias("band")).agg(F.count("*").alias("members"))
     chunks = F.ceil(F.col("members") / F.greatest(F.lit(GROUP_MEMBERS), F.sqrt("members")))
-    grouped = (
+    return (
         sets.withColumn("band", band)
         .join(families, ["family", "band"])
         .withColumn("group_id", F.xxhash64("family", "band", F.pmod(F.xxhash64("set_id"), chunks)))
-        .select("set_id", "size", "band", "group_id", "tokens")
-    )
-    grouped = spark.read.parquet(write_parquet(grouped, f"{folder}/grouped"))
-    # Tokens are sorted as unsigned numbers in every set, so similar sets share one of the first.
-    lowest = F.explode(F.slice("tokens", F.lit(1), F.expr(f"int({_room('size', percent)}) + 1"))).alias("token")
-    probes = grouped.select("set_id", "band", "group_id", lowest)
-    matrix = probes.select("token", F.col("band").alias("their_band"), F.col("group_id").alias("their_group")).distinct()
-    asked = (
-        probes.join(matrix, "token")
-        .where("abs(band - their_band) <= 1 and group_id < their_group")
-        .select("set_id", "their_group")
-        .distinct()
+        .select("set_id", "size", "reach", "band", "group_id", "tokens")
     )
-    own = (
-        grouped.groupBy("group_id").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n > 1")
-        .select("set_id", F.col("group_id").alias("their_group"))
-    )
+
+
+def _links(grouped: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
+    """Open the asked groups: rows (set_id, group_id) become links between similar sets."""
+    load = asked.groupBy("group_id").agg(F.count("*").alias("queries"))
     salt = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("queries") / QUERIES_PER_SALT)).cast("int")
-    asked = spark.read.parquet(write_parquet(asked.union(own), f"{folder}/asked"))
-    load = asked.groupBy("their_group").agg(F.count("*").alias("queries"))
-    asked = asked.join(load, "their_group").select("set_id", F.col("their_group").alias("group_id"), salt.alias("salt"))
+    asked = asked.join(load, "group_id").select("set_id", "group_id", salt.alias("salt"))
     queries = asked.join(grouped.select("set_id", "tokens"), "set_id").select(
         "group_id", "salt", F.lit(True).alias("asks"), "set_id", "tokens"
     )
@@ -214,6 +202,52 @@ def _set_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     )
 
 
+def _connected_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Connected components (node, component) of the similar sets.
+
+    First every set asks its own group and, for each of its lowest shingles, one
+    group that has it. That connects most of each family with as many questions as
+    it has sets. Then only sets of different components are left to compare: the
+    members of the smaller one ask the groups of the larger one.
+    """
+    spark = sets.sparkSession
+    grouped = spark.read.parquet(write_parquet(_grouped(sets, percent), f"{folder}/grouped"))
+    # Tokens are sorted as unsigned numbers in every set, so similar sets share one of the first.
+    lowest = F.explode(F.slice("tokens", F.lit(1), F.expr(f"int({_room('size', percent)}) + 1"))).alias("token")
+    probes = grouped.select("set_id", "size", "reach", "band", "group_id", lowest)
+    # One group for each token: a shared one, or the set's own if no other group has it.
+    pivots = probes.groupBy("token", "band").agg(F.min("group_id").alias("pivot"), F.max("group_id").alias("last"))
+    near = (
+        probes.join(pivots.where("pivot < last"), ["token", "band"]).where("group_id <> pivot")
+        .select("set_id", F.col("pivot").alias("group_id")).distinct()
+    )
+    own = grouped.groupBy("group_id").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n > 1")
+    asked = spark.read.parquet(write_parquet(near.union(own.select("set_id", "group_id")), f"{folder}/first-asked"))
+    links = spark.read.parquet(write_parquet(_links(grouped, asked, percent), f"{folder}/first-links"))
+    labels = connected_components(links)
+
+    weights = labels.groupBy("component").agg(F.count("*").alias("weight"))
+    known = labels.join(weights, "component").select(F.col("node").alias("set_id"), "component", "weight")
+    probes = probes.join(known, "set_id", "left").select(
+        "token", "set_id", "size", "reach", "band", "group_id",
+        F.struct(F.coalesce("weight", F.lit(1)).alias("weight"), F.coalesce("component", "set_id").alias("id")).alias("part"),
+    )
+    probes = spark.read.parquet(write_parquet(probes, f"{folder}/probes"))
+    mixed = probes.groupBy("token").agg(F.min("part.id").alias("low"), F.max("part.id").alias("high")).where("low <> high")
+    probes = probes.join(mixed.select("token"), "token")
+    matrix = probes.groupBy("token", F.col("band").alias("their_band"), "group_id", F.col("part").alias("their_part")).agg(
+        F.min("size").alias("their_size"), F.max("reach").alias("their_reach")
+    )
+    asked = (
+        probes.drop("group_id").join(matrix, "token")
+        .where("part < their_part and abs(band - their_band) <= 1 and their_size <= reach and size <= their_reach")
+        .select("set_id", "group_id").distinct().join(asked, ["set_id", "group_id"], "left_anti")
+    )
+    asked = spark.read.parquet(write_parquet(asked, f"{folder}/asked"))
+    found = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(grouped, asked, percent))
+    return connected_components(found)
+
+
 def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per document its set size and the smallest doc_id reachable over similar documents.
 
@@ -244,10 +278,12 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     sets = (
         sets.join(_private_counts(sets), "set_id", "left")
         .where(f"coalesce(private, 0) <= {_room('size', percent)}")
-        .select("set_id", "size", "family", "tokens")
+        # No similar set can be larger than this, given the shingles that only this one has.
+        .withColumn("reach", F.expr(f"floor((size - coalesce(private, 0)) * (100 + {percent}) / {percent}) - size"))
+        .select("set_id", "size", "reach", "family", "tokens")
     )
     sets = spark.read.parquet(write_parquet(sets, f"{folder}/candidates"))
-    labels = connected_components(_set_links(sets, percent, folder)).withColumnRenamed("node", "set_id")
+    labels = _connected_sets(sets, percent, folder).withColumnRenamed("node", "set_id")
     joined = classes.join(labels, "set_id")
     lowest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = joined.join(lowest, "component").select("set_id", "n_shingles", "component_id")
