@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.exact_dedup import mark_exact_copies
 from starling.llm.jaccard_join import similarity_components
 from starling.llm.language import identify_language, language_profiles
+from starling.llm.mixing import mix_sources
 from starling.llm.nearest import nearest_neighbours
+from starling.llm.packing import pack_documents
 from starling.llm.quality import score_quality, train_quality_network
 from starling.sources.tables import table_path
 
@@ -55,3 +59,19 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth vector."""
     vectors = _table(spark, tables_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), count=20)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens."""
+    return pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def repeating_weights(names: Sequence[str | None]) -> dict[str | None, float]:
+    """Weights 5, 2 and 1 in turn."""
+    return {name: (5.0, 2.0, 1.0)[k % 3] for k, name in enumerate(names)}
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words taken from every document for a weighted mix of one and a half times the corpus."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", F.array("source").alias("sources"))
+    return mix_sources(docs, repeating_weights).select("doc_id", "size", "source_size", "target", "taken")
