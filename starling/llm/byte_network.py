@@ -1,4 +1,4 @@
-"""A byte-level convolutional network for text quality, in numpy.
+"""A byte-level convolutional network that gives texts a probability, in numpy.
 
 Learned filters of four bytes slide over the whole text. Their responses are
 max-pooled over overlapping chunks of 256 bytes, each chunk becomes a few hidden
@@ -16,7 +16,11 @@ BATCH_BYTES = 1 << 16  # texts scored at once; longer texts pass the filters in
 LEAST_STEPS = 500
 
 
-class QualityNetwork:
+def _bytes(text: str | bytes | None) -> bytes:
+    return text if isinstance(text, bytes) else (text or "").encode("utf-8", "replace")
+
+
+class ByteNetwork:
     """Parameters of the network; ``fit`` trains them, ``score`` applies them."""
 
     def __init__(self, filters: int = 32, hidden: int = 16, seed: int = 17):
@@ -86,9 +90,9 @@ class QualityNetwork:
             np.add.at(d_filters[k], (run["data"][place + k], column), d_block)
         return [d_filters, run["chunk"].T @ d_features, d_features.sum(0), d_output, np.array([error.sum()])]
 
-    def fit(self, texts: Sequence[str], labels: Sequence[int], epochs: int = 12, rate: float = 0.01, seed: int = 3) -> None:
+    def fit(self, texts: Sequence[str | bytes | None], labels: Sequence[int], epochs: int = 12, rate: float = 0.01, seed: int = 3) -> None:
         """Adam on the log loss, both classes weighing the same; one class alone sets only the bias."""
-        data, y = [t.encode("utf-8", "replace") for t in texts], np.asarray(labels, np.float32)
+        data, y = [_bytes(t) for t in texts], np.asarray(labels, np.float32)
         share = y.mean() if len(y) else 0.5
         if share in (0, 1) or not len(y):
             self.output[:] = 0
@@ -110,11 +114,11 @@ class QualityNetwork:
                     v += 0.001 * (g * g - v)
                     p -= pace * m / (np.sqrt(v) + 1e-8)
 
-    def score(self, texts: Sequence[str | None]) -> Iterator[float]:
+    def score(self, texts: Sequence[str | bytes | None]) -> Iterator[float]:
         """The probability of label 1 for each whole text, in order; null counts as empty."""
         pairs, batch, size = self._pairs(), [], 0
         for text in texts:
-            data = (text or "").encode("utf-8", "replace")
+            data = _bytes(text)
             for piece in self._close(batch, size + len(data) > BATCH_BYTES):
                 yield from self._probabilities(piece, pairs)
                 size = 0

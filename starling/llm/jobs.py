@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from starling.llm.exact_dedup import mark_exact_copies
 from starling.llm.jaccard_join import similarity_components
 from starling.llm.language import identify_language, language_profiles
+from starling.llm.licenses import find_licenses
+from starling.llm.main_text import extract_main_text
 from starling.llm.mixing import mix_sources
 from starling.llm.nearest import nearest_neighbours
 from starling.llm.packing import pack_documents
 from starling.llm.quality import score_quality, train_quality_network
+from starling.llm.secrets_scan import example_findings, find_secrets, train_secret_model
 from starling.sources.tables import table_path
 
 
@@ -75,3 +78,27 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken from every document for a weighted mix of one and a half times the corpus."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", F.array("source").alias("sources"))
     return mix_sources(docs, repeating_weights).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = find_secrets(_table(spark, tables_dir, "documents"), train_secret_model(example_findings()))
+    fixed = F.filter("spans", lambda span: span["kind"] != "model")
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return find_licenses(_table(spark, tables_dir, "documents"))

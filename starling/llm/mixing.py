@@ -140,3 +140,23 @@ def mix_sources(
         .select("doc_id", "size", "sources", "source_size", "target",
                 (full * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))).alias("taken"))
     )
+
+
+def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The documents as a mix takes them: each as often as it is used.
+
+    ``mix`` has ``doc_id``, ``size`` and ``taken`` for every document. The last use of
+    a document that is taken in part holds its first words only. Documents that are
+    not taken, and rows without an id, are left out. Keeps the columns of ``docs``,
+    with ``n_chars`` brought up to date if there is one.
+    """
+    uses = mix.where("taken > 0").select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    use = F.explode(F.expr("sequence(1, int(ceil(_taken / _size)))")).alias("_use")
+    used = docs.join(uses, "doc_id").select("*", use).withColumn("_left", F.expr("int(_taken - (_use - 1) * _size)"))
+    blank_first = F.col("text").rlike(r"^[ \t-\r]").cast("int")
+    rest = F.element_at(F.split("text", r"[ \t-\r]+", F.col("_left") + 1 + blank_first), -1)
+    start = F.col("text").substr(F.lit(1), F.char_length("text") - F.char_length(rest))
+    used = used.withColumn("text", F.when(F.col("_left") < F.col("_size"), F.rtrim(start)).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        used = used.withColumn("n_chars", F.char_length("text").cast("long"))
+    return used.select(docs.columns)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import zlib
 from array import array
 from collections import defaultdict, deque
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from starling.sources.tables import new_run_dir, write_parquet
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
+SPACE_RUN = re.compile(r"\s\s")
 TURN_TOKENS = 256  # what a source places in one turn
 BUFFER_TOKENS = 1 << 20  # queued in a task before windows are filled
 TAILS_TOGETHER = 256  # tasks whose unfinished windows are joined
@@ -45,9 +47,7 @@ class Encoder:
         self._full = tiktoken.Encoding("full", pat_str=SPLIT + r"\s+(?!\S)|\s+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        squeezed = len(text.split()) - 1 + (text[:1].isspace() + text[-1:].isspace())
-        single = squeezed == sum(map(text.count, " \n")) and text[-1:] != " "
-        return (self._plain if single else self._full).encode_ordinary(text)
+        return (self._full if SPACE_RUN.search(text) else self._plain).encode_ordinary(text)
 
 
 class Packer:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from starling.llm.quality_model import QualityNetwork
+from starling.llm.byte_network import ByteNetwork
 
 SAMPLE_ROWS = 900
 SAMPLE_CHARS = 6000
@@ -17,7 +17,7 @@ SAMPLE_CHARS = 6000
 
 def train_quality_network(
     docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample_rows: int = SAMPLE_ROWS
-) -> QualityNetwork:
+) -> ByteNetwork:
     """Train on at most ``sample_rows`` labelled documents of either class.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality``
@@ -34,12 +34,12 @@ def train_quality_network(
     sample = docs.select("doc_id", "text").join(F.broadcast(by_class[0].union(by_class[1])), "doc_id")
     taken = sample.where(F.char_length(F.coalesce("text", F.lit(""))) <= SAMPLE_CHARS).select("doc_id", "text", "quality").collect()
     taken.sort(key=lambda row: (row.doc_id, row.text or "", row.quality))
-    network = QualityNetwork()
+    network = ByteNetwork()
     network.fit([row.text or "" for row in taken], [row.quality for row in taken])
     return network
 
 
-def score_quality(docs: DataFrame, network: QualityNetwork, score_column: str = "score") -> DataFrame:
+def score_quality(docs: DataFrame, network: ByteNetwork, score_column: str = "score") -> DataFrame:
     """Add the probability that a document is good, read from its whole text only.
 
     Null and empty texts are scored as the empty text. All columns of ``docs``
