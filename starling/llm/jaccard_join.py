@@ -205,8 +205,8 @@ def _links(grouped: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
 def _connected_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Connected components (node, component) of the similar sets.
 
-    First every set asks its own group and, for each of its lowest shingles, one
-    group that has it. That connects most of each family with as many questions as
+    First every set asks its own group and, for each of its lowest shingles, two
+    groups that have it. That connects most of each family with as many questions as
     it has sets. Then only sets of different components are left to compare: the
     members of the smaller one ask the groups of the larger one.
     """
@@ -215,11 +215,13 @@ def _connected_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     # Tokens are sorted as unsigned numbers in every set, so similar sets share one of the first.
     lowest = F.explode(F.slice("tokens", F.lit(1), F.expr(f"int({_room('size', percent)}) + 1"))).alias("token")
     probes = grouped.select("set_id", "size", "reach", "band", "group_id", lowest)
-    # One group for each token: a shared one, or the set's own if no other group has it.
+    # Two groups for each token that several groups have; what this leaves out is asked below.
     pivots = probes.groupBy("token", "band").agg(F.min("group_id").alias("pivot"), F.max("group_id").alias("last"))
+    pivots = pivots.where("pivot < last").select("token", "band", F.explode(F.array("pivot", "last")).alias("pivot"))
     near = (
-        probes.join(pivots.where("pivot < last"), ["token", "band"]).where("group_id <> pivot")
-        .select("set_id", F.col("pivot").alias("group_id")).distinct()
+        probes.join(pivots, ["token", "band"]).where("group_id <> pivot")
+        .groupBy("set_id", F.col("pivot").alias("group_id")).agg(F.count("*").alias("shared"), F.first("size").alias("size"))
+        .where(f"10 * shared > {_room('size', percent)}").select("set_id", "group_id")
     )
     own = grouped.groupBy("group_id").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n > 1")
     asked = spark.read.parquet(write_parquet(near.union(own.select("set_id", "group_id")), f"{folder}/first-asked"))
@@ -235,13 +237,21 @@ def _connected_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     probes = spark.read.parquet(write_parquet(probes, f"{folder}/probes"))
     mixed = probes.groupBy("token").agg(F.min("part.id").alias("low"), F.max("part.id").alias("high")).where("low <> high")
     probes = probes.join(mixed.select("token"), "token")
-    matrix = probes.groupBy("token", F.col("band").alias("their_band"), "group_id", F.col("part").alias("their_part")).agg(
-        F.min("size").alias("their_size"), F.max("reach").alias("their_reach")
+    matrix = probes.groupBy("token", F.col("band").alias("their_band"), "group_id").agg(
+        F.max("part").alias("their_part"), F.max("reach").alias("their_reach"),
+        F.min("size").alias("least"), F.max("size").alias("most"),
+    )
+    # Similar sets of sizes n and s have at least c (n + s) shingles in common, so each lacks few
+    # of the other's, and of their lowest shingles they share more than the smaller of these two.
+    t, c = percent / 100, percent / (100 + percent)
+    bound = F.least(
+        (c - t) * F.first("size") + c * F.min("least"), (c - t) * F.max("most") + c * F.first("size")
     )
     asked = (
         probes.drop("group_id").join(matrix, "token")
-        .where("part < their_part and abs(band - their_band) <= 1 and their_size <= reach and size <= their_reach")
-        .select("set_id", "group_id").distinct().join(asked, ["set_id", "group_id"], "left_anti")
+        .where("part < their_part and abs(band - their_band) <= 1 and least <= reach and size <= their_reach")
+        .groupBy("set_id", "group_id").agg(F.count("*").alias("shared"), bound.alias("bound"))
+        .where("shared > bound - 0.001").select("set_id", "group_id").join(asked, ["set_id", "group_id"], "left_anti")
     )
     asked = spark.read.parquet(write_parquet(asked, f"{folder}/asked"))
     found = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(grouped, asked, percent))
@@ -275,14 +285,15 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
     open_sets = spark.read.parquet(write_parquet(open_sets, f"{folder}/open"))
     sets = spark.read.parquet(write_parquet(_full_sets(docs, open_sets, width).dropDuplicates(["set_id"]), f"{folder}/sets"))
-    sets = (
-        sets.join(_private_counts(sets), "set_id", "left")
-        .where(f"coalesce(private, 0) <= {_room('size', percent)}")
-        # No similar set can be larger than this, given the shingles that only this one has.
-        .withColumn("reach", F.expr(f"floor((size - coalesce(private, 0)) * (100 + {percent}) / {percent}) - size"))
-        .select("set_id", "size", "reach", "family", "tokens")
-    )
-    sets = spark.read.parquet(write_parquet(sets, f"{folder}/candidates"))
+    for step in (1, 2):  # without the sets dropped first, others hold more shingles alone
+        kept = (
+            sets.join(_private_counts(sets), "set_id", "left")
+            .where(f"coalesce(private, 0) <= {_room('size', percent)}")
+            # No similar set can be larger than this, given the shingles that only this one has.
+            .withColumn("reach", F.expr(f"floor((size - coalesce(private, 0)) * (100 + {percent}) / {percent}) - size"))
+            .select("set_id", "size", "reach", "family", "tokens")
+        )
+        sets = spark.read.parquet(write_parquet(kept, f"{folder}/candidates-{step}"))
     labels = _connected_sets(sets, percent, folder).withColumnRenamed("node", "set_id")
     joined = classes.join(labels, "set_id")
     lowest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
