@@ -95,7 +95,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 [pa.array([set_identity(x) for x in sets], pa.int64()), pa.array(list(map(len, sets)), pa.int64()),
                  pa.array(families, pa.int64()), _list_column(sets)],
                 ["set_id", "size", "family", "tokens"],
-            )
+            )
 
     return (
         docs.join(wanted.select("doc_id"), "doc_id", "left_semi")
@@ -193,7 +193,7 @@ def _links(grouped: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
     opened = (
         asked.select("group_id", "salt").distinct().join(grouped.select("group_id", "set_id", "tokens"), "group_id")
         .select("group_id", "salt", F.lit(False).alias("asks"), "set_id", "tokens")
-    )
+    )
     return (
         opened.union(queries)
         .repartition("group_id", "salt")
@@ -222,7 +222,7 @@ def _connected_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
         probes.join(pivots, ["token", "band"]).where("group_id <> pivot")
         .groupBy("set_id", F.col("pivot").alias("group_id")).agg(F.count("*").alias("shared"), F.first("size").alias("size"))
         .where(f"10 * shared > {_room('size', percent)}").select("set_id", "group_id")
-    )
+    )
     own = grouped.groupBy("group_id").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n > 1")
     asked = spark.read.parquet(write_parquet(near.union(own.select("set_id", "group_id")), f"{folder}/first-asked"))
     links = spark.read.parquet(write_parquet(_links(grouped, asked, percent), f"{folder}/first-links"))
@@ -233,14 +233,14 @@ def _connected_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     probes = probes.join(known, "set_id", "left").select(
         "token", "set_id", "size", "reach", "band", "group_id",
         F.struct(F.coalesce("weight", F.lit(1)).alias("weight"), F.coalesce("component", "set_id").alias("id")).alias("part"),
-    )
+    )
     probes = spark.read.parquet(write_parquet(probes, f"{folder}/probes"))
     mixed = probes.groupBy("token").agg(F.min("part.id").alias("low"), F.max("part.id").alias("high")).where("low <> high")
     probes = probes.join(mixed.select("token"), "token")
     matrix = probes.groupBy("token", F.col("band").alias("their_band"), "group_id").agg(
         F.max("part").alias("their_part"), F.max("reach").alias("their_reach"),
         F.min("size").alias("least"), F.max("size").alias("most"),
-    )
+    )
     # Similar sets of sizes n and s have at least c (n + s) shingles in common, so each lacks few
     # of the other's, and of their lowest shingles they share more than the smaller of these two.
     t, c = percent / 100, percent / (100 + percent)
@@ -252,7 +252,7 @@ def _connected_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
         .where("part < their_part and abs(band - their_band) <= 1 and least <= reach and size <= their_reach")
         .groupBy("set_id", "group_id").agg(F.count("*").alias("shared"), bound.alias("bound"))
         .where("shared > bound - 0.001").select("set_id", "group_id").join(asked, ["set_id", "group_id"], "left_anti")
-    )
+    )
     asked = spark.read.parquet(write_parquet(asked, f"{folder}/asked"))
     found = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(grouped, asked, percent))
     return connected_components(found)

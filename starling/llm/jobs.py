@@ -89,14 +89,14 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
     found = find_secrets(_table(spark, tables_dir, "documents"), train_secret_model(example_findings()))
     fixed = F.filter("spans", lambda span: span["kind"] != "model")
-    listed = lambda spans: F.array_join(
+    listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
     )
-    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
-    )
+    )
 
 
 def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

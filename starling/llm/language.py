@@ -77,7 +77,7 @@ def language_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np
         docs.where("lang is not null and text is not null").select("text", "lang")
         .mapInArrow(run, "lang string, gram long, n long").where("n > 0")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    )
+    )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     rows = counted.withColumn("rank", rank).where(F.col("rank") <= size).orderBy("lang", "rank").collect()
     profiles = defaultdict(list)

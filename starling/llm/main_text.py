@@ -32,7 +32,7 @@ CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
 # What surrounds a block speaks for content (above zero) or boilerplate (below).
 TAG_WEIGHTS = {"article": 6.0, "main": 4.0, "nav": -30.0, "footer": -30.0, "aside": -30.0, "form": -30.0, "header": -8.0,
-               "button": -30.0, "select": -30.0, "head": -30.0, "dialog": -30.0, "menu": -30.0}
+               "button": -30.0, "select": -30.0, "head": -30.0, "dialog": -30.0, "menu": -30.0}
 NAME_WEIGHTS = {"article": 2.0, "content": 1.5, "post": 1.0, "entry": 1.0, "story": 1.5, "body": 0.5} | dict.fromkeys(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disclaimer disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification "

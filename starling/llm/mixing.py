@@ -113,7 +113,7 @@ def mix_sources(
     sized = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), names.alias("sources"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-    )
+    )
     sized = sized.withColumn("draw", order).withColumn("slot", F.pmod("draw", F.lit(SLOTS)))
     sized = spark.read.parquet(write_parquet(sized, f"{new_run_dir(spark, 'mixing')}/sized"))
     slots = sized.groupBy("sources", "slot").agg(F.sum("size").alias("words"))
@@ -139,7 +139,7 @@ def mix_sources(
         sized.withColumn("running", running).join(starts, ["sources", "slot"])
         .select("doc_id", "size", "sources", "source_size", "target",
                 (full * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))).alias("taken"))
-    )
+    )
 
 
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:

@@ -192,7 +192,7 @@ def nearest_neighbours(
     found = (
         rows.repartition("place").sortWithinPartitions("place", "asks")
         .mapInArrow(_search_buckets(widest, count), "query_id long, vec_id long, score double")
-    )
+    )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -148,7 +148,7 @@ def pack_documents(
                  pa.array([task << 32 | s for s in sequence], pa.int64()), pa.array(offset, pa.int64()),
                  pa.array(source, pa.string()), pa.array([i.tobytes() if unfinished else None for i in ids], pa.binary())],
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", "ids"],
-            )
+            )
 
         for batch in batches:
             for doc_id, text, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):

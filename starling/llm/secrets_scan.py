@@ -44,7 +44,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 def _view(before: str, candidate: str, after: str) -> bytes:
     """Candidate and context as bytes; the candidate's have the top bit set."""
-    plain = lambda text: text.encode("ascii", "replace")
+    plain = lambda text: text.encode("ascii", "replace")
     return plain(before[-BEFORE:]) + bytes(b | 0x80 for b in plain(candidate)) + plain(after[:AFTER])
 
 
@@ -52,9 +52,9 @@ def example_findings(count: int = 3000, seed: int = 41) -> list[Finding]:
     """Made-up labelled findings: random keys as services issue them, and long harmless strings."""
     draw = random.Random(seed)
     small, large, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
-    any_of = lambda letters, n: "".join(draw.choices(letters, k=n))
-    word = lambda: any_of(small, draw.randint(2, 9))
-    prose = lambda n: " ".join(word() for _ in range(n))
+    any_of = lambda letters, n: "".join(draw.choices(letters, k=n))
+    word = lambda: any_of(small, draw.randint(2, 9))
+    prose = lambda n: " ".join(word() for _ in range(n))
     secrets = [
         lambda: draw.choice(["ghp_", "gho_", "glpat-", "xoxb-", "sk_live_", "rk_live_", "npm_", "hf_"]) + any_of(small + large + digits, draw.randint(20, 40)),
         lambda: any_of(small + large + digits + "+/", draw.randint(28, 64)) + draw.choice(["", "=", "=="]),
