@@ -37,6 +37,7 @@ from starling.sources.tables import new_run_dir, write_parquet
 
 GROUP_MEMBERS = 64
 QUERIES_PER_SALT = 4096
+BITMAP_BITS = 1 << 23
 
 
 def _room(size: str, percent: int) -> str:
@@ -85,24 +86,31 @@ def _private_counts(sets: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets of the wanted documents, one row per set."""
+    """The whole shingle sets of the wanted documents and of a few more.
+
+    A bitmap of fixed size says which ids may be wanted, so texts are not shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS))
+    words = wanted.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word"))
+    bitmap = np.zeros(BITMAP_BITS, bool)
+    for row in words.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).collect():
+        bitmap[row.word * 64 : row.word * 64 + 64] = np.unpackbits(np.array([row.bits], "<i8").view(np.uint8), bitorder="little")
+    bitmap = np.packbits(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0).to_pylist(), width))
+            slots = batch.column(0).to_numpy()
+            batch = batch.filter(pa.array((bitmap[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)))
+            sets = list(shingle_sets(batch.column(2).to_pylist(), width))
             families = [int(mix(x, 21).min() >> np.uint64(1)) if len(x) else 0 for x in sets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([set_identity(x) for x in sets], pa.int64()), pa.array(list(map(len, sets)), pa.int64()),
-                 pa.array(families, pa.int64()), _list_column(sets)],
-                ["set_id", "size", "family", "tokens"],
+                [batch.column(1), pa.array([set_identity(x) for x in sets], pa.int64()),
+                 pa.array(list(map(len, sets)), pa.int64()), pa.array(families, pa.int64()), _list_column(sets)],
+                ["doc_id", "set_id", "size", "family", "tokens"],
             )
 
-    return (
-        docs.join(wanted.select("doc_id"), "doc_id", "left_semi")
-        .select("text")
-        .mapInArrow(run, "set_id long, size long, family long, tokens array<long>")
-        .where("size > 0")
-    )
+    docs = docs.where("doc_id is not null").select(slot.alias("slot"), "doc_id", "text")
+    return docs.mapInArrow(run, "doc_id long, set_id long, size long, family long, tokens array<long>").where("size > 0")
 
 
 class _Group:
@@ -169,24 +177,33 @@ def _open_groups(percent: int):
     return run
 
 
-def _grouped(sets: DataFrame, percent: int) -> DataFrame:
-    """Partition the sets into groups of similar content and size."""
+def _grouped(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """Partition the sets that may have a partner into groups of similar content and size.
+
+    Everything is decided on rows without tokens, which are then moved once.
+    """
     band = F.floor(F.log("size") / float(np.log(100 / percent))).cast("int")
-    families = sets.groupBy("family", band.alias("band")).agg(F.count("*").alias("members"))
-    chunks = F.ceil(F.col("members") / F.greatest(F.lit(GROUP_MEMBERS), F.sqrt("members")))
-    return (
-        sets.withColumn("band", band)
-        .join(families, ["family", "band"])
-        .withColumn("group_id", F.xxhash64("family", "band", F.pmod(F.xxhash64("set_id"), chunks)))
-        .select("set_id", "size", "reach", "band", "group_id", "tokens")
+    private = F.coalesce("private", F.lit(0))
+    kept = (
+        sets.select("doc_id", "set_id", "size", "family", band.alias("band"))
+        .join(wanted.select("doc_id", "set_id"), ["doc_id", "set_id"], "left_semi").distinct()
+        .join(_private_counts(sets), "set_id", "left").where(private <= F.expr(_room("size", percent)))
+        # No similar set can be larger than this, given the shingles that only this one has.
+        .withColumn("reach", F.floor((F.col("size") - private) * (100 + percent) / percent) - F.col("size"))
     )
+    families = kept.groupBy("family", "band").agg(F.count("*").alias("members"))
+    chunks = F.ceil(F.col("members") / F.greatest(F.lit(GROUP_MEMBERS), F.sqrt("members")))
+    group = F.xxhash64("family", "band", F.pmod(F.xxhash64("set_id"), chunks)).alias("group_id")
+    placed = kept.join(families, ["family", "band"]).select("doc_id", "set_id", "reach", "band", group)
+    return sets.select("doc_id", "set_id", "size", "tokens").join(placed, ["doc_id", "set_id"]).drop("doc_id")
 
 
-def _links(grouped: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
+def _links(grouped: DataFrame, asked: DataFrame, percent: int, path: str) -> DataFrame:
     """Open the asked groups: rows (set_id, group_id) become links between similar sets."""
     load = asked.groupBy("group_id").agg(F.count("*").alias("queries"))
     salt = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("queries") / QUERIES_PER_SALT)).cast("int")
     asked = asked.join(load, "group_id").select("set_id", "group_id", salt.alias("salt"))
+    asked = grouped.sparkSession.read.parquet(write_parquet(asked, path))  # small ones need no shuffle of the sets
     queries = asked.join(grouped.select("set_id", "tokens"), "set_id").select(
         "group_id", "salt", F.lit(True).alias("asks"), "set_id", "tokens"
     )
@@ -202,7 +219,7 @@ def _links(grouped: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _connected_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
+def _connected_sets(grouped: DataFrame, percent: int, folder: str) -> DataFrame:
     """Connected components (node, component) of the similar sets.
 
     First every set asks its own group and, for each of its lowest shingles, two
@@ -210,8 +227,7 @@ def _connected_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     it has sets. Then only sets of different components are left to compare: the
     members of the smaller one ask the groups of the larger one.
     """
-    spark = sets.sparkSession
-    grouped = spark.read.parquet(write_parquet(_grouped(sets, percent), f"{folder}/grouped"))
+    spark = grouped.sparkSession
     # Tokens are sorted as unsigned numbers in every set, so similar sets share one of the first.
     lowest = F.explode(F.slice("tokens", F.lit(1), F.expr(f"int({_room('size', percent)}) + 1"))).alias("token")
     probes = grouped.select("set_id", "size", "reach", "band", "group_id", lowest)
@@ -225,7 +241,7 @@ def _connected_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     )
     own = grouped.groupBy("group_id").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n > 1")
     asked = spark.read.parquet(write_parquet(near.union(own.select("set_id", "group_id")), f"{folder}/first-asked"))
-    links = spark.read.parquet(write_parquet(_links(grouped, asked, percent), f"{folder}/first-links"))
+    links = spark.read.parquet(write_parquet(_links(grouped, asked, percent, f"{folder}/first-salted"), f"{folder}/first-links"))
     labels = connected_components(links)
 
     weights = labels.groupBy("component").agg(F.count("*").alias("weight"))
@@ -254,7 +270,9 @@ def _connected_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
         .where("shared > bound - 0.001").select("set_id", "group_id").join(asked, ["set_id", "group_id"], "left_anti")
     )
     asked = spark.read.parquet(write_parquet(asked, f"{folder}/asked"))
-    found = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(grouped, asked, percent))
+    found = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+        _links(grouped, asked, percent, f"{folder}/salted")
+    )
     return connected_components(found)
 
 
@@ -284,17 +302,9 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .select("doc_id", "set_id", "n_shingles")
     )
     open_sets = spark.read.parquet(write_parquet(open_sets, f"{folder}/open"))
-    sets = spark.read.parquet(write_parquet(_full_sets(docs, open_sets, width).dropDuplicates(["set_id"]), f"{folder}/sets"))
-    for step in (1, 2):  # without the sets dropped first, others hold more shingles alone
-        kept = (
-            sets.join(_private_counts(sets), "set_id", "left")
-            .where(f"coalesce(private, 0) <= {_room('size', percent)}")
-            # No similar set can be larger than this, given the shingles that only this one has.
-            .withColumn("reach", F.expr(f"floor((size - coalesce(private, 0)) * (100 + {percent}) / {percent}) - size"))
-            .select("set_id", "size", "reach", "family", "tokens")
-        )
-        sets = spark.read.parquet(write_parquet(kept, f"{folder}/candidates-{step}"))
-    labels = _connected_sets(sets, percent, folder).withColumnRenamed("node", "set_id")
+    sets = spark.read.parquet(write_parquet(_full_sets(docs, open_sets, width), f"{folder}/sets"))
+    grouped = spark.read.parquet(write_parquet(_grouped(sets, open_sets, percent), f"{folder}/grouped"))
+    labels = _connected_sets(grouped, percent, folder).withColumnRenamed("node", "set_id")
     joined = classes.join(labels, "set_id")
     lowest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = joined.join(lowest, "component").select("set_id", "n_shingles", "component_id")
