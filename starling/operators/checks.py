@@ -61,18 +61,19 @@ def duplicate_business_ids(business: DataFrame, city: str = "Toronto") -> DataFr
 def approx_distinct_reviewers(business: DataFrame, review: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct reviewers and businesses per city, and exact review rows.
 
+    A city whose businesses have no reviews has zeros.
+
     HyperLogLog++ sketches merge map-side, so a city holding most of the rows
     costs one small sketch per task, not a distinct set.
     """
     cities = business.filter(F.col("city").isNotNull()).select("business_id", "city").distinct()
     return (
-        review.select("business_id", "user_id")
-        .join(cities, "business_id")
+        cities.join(review.select("business_id", "user_id"), "business_id", "left")
         .groupBy("city")
         .agg(
             F.approx_count_distinct("user_id", relative_error).alias("reviewers"),
-            F.approx_count_distinct("business_id", relative_error).alias("businesses"),
-            F.count(F.lit(1)).alias("review_rows"),
+            F.approx_count_distinct(F.when(F.col("user_id").isNotNull(), F.col("business_id")), relative_error).alias("businesses"),
+            F.count("user_id").alias("review_rows"),
         )
     )
 

@@ -21,7 +21,6 @@ from starling.functions.text import (
     word_tokens,
 )
 
-LEXICON_BROADCAST_LIMIT = 2_000_000
 
 # Category substrings behind each 0/1 label (case-sensitive).
 CATEGORY_LABELS = {
@@ -53,17 +52,8 @@ def tokenise_reviews(corpus: DataFrame) -> DataFrame:
     return corpus.select("review_id", review_tokens(F.col("text")).alias("tokens"))
 
 
-def lemmatise(tokens: DataFrame, lexicon: DataFrame, column: str = "tokens", out: str = "lemmas",
-              broadcast_limit: int = LEXICON_BROADCAST_LIMIT) -> DataFrame:
+def lemmatise(tokens: DataFrame, lexicon: DataFrame, column: str = "tokens", out: str = "lemmas") -> DataFrame:
     """Replace each token found in the lexicon by its lemma; order and length are kept."""
-    lexicon_rows = lexicon.count()
-    if lexicon_rows <= broadcast_limit:
-        # One map value holding the whole lexicon, shipped once to every task.
-        lex_map = lexicon.agg(F.map_from_entries(F.collect_list(F.struct("word", "lemma"))).alias("_lex"))
-        return tokens.crossJoin(F.broadcast(lex_map)).select(
-            "review_id",
-            F.transform(F.col(column), lambda t: F.coalesce(F.element_at(F.col("_lex"), t), t)).alias(out),
-        )
     positioned = tokens.select("review_id", F.posexplode(column).alias("pos", "token"))
     mapped = positioned.join(lexicon.withColumnRenamed("word", "token"), "token", "left").select(
         "review_id", "pos", F.coalesce("lemma", "token").alias("token")
@@ -104,11 +94,9 @@ def bag_of_words(clean: DataFrame, vocab: DataFrame) -> DataFrame:
     words = clean.select(
         "review_id", F.explode(word_tokens(F.array_join(F.col("tokens"), " "))).alias("term")
     )
-    return (
-        words.join(vocab.select("term"), "term", "left_semi")
-        .groupBy("review_id", "term")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    # Counted before the join, so that a frequent term moves once for each review.
+    counts = words.groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("count"))
+    return counts.join(vocab.select("term"), "term", "left_semi").select("review_id", "term", "count")
 
 
 def category_labels(business: DataFrame) -> DataFrame:

@@ -12,25 +12,32 @@ vectors.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
+from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def ordered_sentences(documents: DataFrame, order_by: list[str], column: str) -> DataFrame:
-    """Sentences in a fixed order in one partition.
+TOKENS_PER_TASK = 2_000_000
 
-    Word2Vec repartitions its input; from one ordered partition that yields
-    the same sentence order on every run, so a fixed seed repeats the model.
-    Word2Vec with one training partition reads all sentences in one task
-    anyway, so nothing is lost in parallelism.
+
+def train_word2vec(documents: DataFrame, order_by: list[str], column: str, partitions: int | None = None, **settings) -> Word2VecModel:
+    """Fit Word2Vec on every whole sentence, with a task for each ``TOKENS_PER_TASK`` tokens.
+
+    Sentences are dealt to the tasks by hash and ordered within each, and none is
+    cut. With one task the same seed repeats the model exactly; with several, tasks
+    train side by side and their vectors are combined.
     """
-    return documents.select(*order_by, column).orderBy(*order_by).coalesce(1)
+    extent = documents.agg(F.sum(F.size(column)), F.max(F.size(column))).first()
+    partitions = partitions or max(1, -(-(extent[0] or 0) // TOKENS_PER_TASK))
+    sentences = documents.select(*order_by, column).repartition(partitions, *order_by).sortWithinPartitions(*order_by)
+    return Word2Vec(
+        inputCol=column, outputCol="_vec", numPartitions=partitions, maxSentenceLength=max(1000, extent[1] or 0), **settings
+    ).fit(sentences)
 
 
 def profile_embeddings(documents: DataFrame, size: int = 100, window: int = 10, min_count: int = 1, seed: int = 1,
-                       iterations: int = 1, partitions: int = 1, column: str = "tokens",
+                       iterations: int = 1, partitions: int | None = None, column: str = "tokens",
                        order_by: list[str] | None = None) -> DataFrame:
     """(user_id, vector) from ``documents`` rows of (user_id, tokens), any number per user.
 
@@ -38,10 +45,10 @@ def profile_embeddings(documents: DataFrame, size: int = 100, window: int = 10,
     user_id and the tokens themselves), which makes training repeatable.
     """
     keys = order_by or ["user_id", column]
-    model = Word2Vec(
+    model = train_word2vec(
+        documents, keys, column, partitions,
         vectorSize=size, windowSize=window, minCount=min_count, seed=seed, maxIter=iterations,
-        numPartitions=partitions, inputCol=column, outputCol="_vec",
-    ).fit(ordered_sentences(documents, keys, column))
+    )
     vectors = model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vec"))
     counts = documents.select("user_id", F.explode(column).alias("term")).groupBy("user_id", "term").agg(
         F.count(F.lit(1)).alias("n")

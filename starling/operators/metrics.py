@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.sources.tables import ensure_checkpoint_dir
+
 LOG_LOSS_EPS = 1e-15
 
 
@@ -90,21 +92,35 @@ def minmax_scale(scored: DataFrame, value: str = "raw", out: str = "score", grou
 def ranking_metrics(scored: DataFrame, score: str = "score", label: str = "y", group_by: Sequence[str] = ()) -> DataFrame:
     """Average precision, ROC AUC and log loss per group.
 
-    Scores are first collapsed to (group, distinct score, positives, rows),
-    which is small and partially aggregated; the running sums over descending
-    scores are then windows partitioned by group only.
+    Scores are collapsed to (group, distinct score, positives, rows) and dealt to
+    tasks by ranges of descending score. Running sums are windows within a range,
+    moved on by the totals of the ranges before it, so no task sees a whole group.
     """
     valid = scored.filter(F.col(score).isNotNull())
-    by_score = valid.groupBy(*group_by, score).agg(
-        F.sum(F.col(label).cast("long")).alias("_pos"),
-        F.count(F.lit(1)).alias("_n"),
+    ensure_checkpoint_dir(scored.sparkSession)
+    by_score = (
+        valid.groupBy(*group_by, score)
+        .agg(F.sum(F.col(label).cast("long")).alias("_pos"), F.count(F.lit(1)).alias("_n"))
+        .repartitionByRange(*group_by, F.col(score).desc())
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
     )
+    # One row for each group and range.
+    sums = by_score.groupBy(*group_by, "_range").agg(F.sum("_pos").alias("_range_pos"), F.sum("_n").alias("_range_n"))
     g = Window.partitionBy(*group_by) if group_by else Window.partitionBy(F.lit(0))
-    desc = g.orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tp = F.sum("_pos").over(desc)
-    seen = F.sum("_n").over(desc)
-    total_pos = F.sum("_pos").over(g)
-    total = F.sum("_n").over(g)
+    until = g.orderBy("_range")
+    sums = sums.select(
+        *group_by, "_range",
+        (F.sum("_range_pos").over(until) - F.col("_range_pos")).alias("_pos_before"),
+        (F.sum("_range_n").over(until) - F.col("_range_n")).alias("_n_before"),
+        F.sum("_range_pos").over(g).alias("_all_pos"), F.sum("_range_n").over(g).alias("_all_n"),
+    )
+    by_score = by_score.join(sums, [*group_by, "_range"])
+    within = Window.partitionBy(*group_by, "_range").orderBy(F.col(score).desc())
+    within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tp = F.col("_pos_before") + F.sum("_pos").over(within)
+    seen = F.col("_n_before") + F.sum("_n").over(within)
+    total_pos, total = F.col("_all_pos"), F.col("_all_n")
     neg_here = F.col("_n") - F.col("_pos")
     neg_below = (total - seen) - (total_pos - tp)
     steps = by_score.select(

@@ -38,8 +38,8 @@ def warm_start_rows(prepared: DataFrame, city: str = "Toronto", split: str = "te
     train = train_rows(prepared, city)
     return (
         held_out_rows(prepared, city, split)
-        .join(train.select("user_id"), "user_id", "left_semi")
-        .join(train.select("business_id"), "business_id", "left_semi")
+        .join(train.select("user_id").distinct(), "user_id", "left_semi")
+        .join(train.select("business_id").distinct(), "business_id", "left_semi")
         .select("review_id", "city", "split", "user_id", "business_id", "stars_review", "date")
     )
 

@@ -15,14 +15,14 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel, Word2Vec
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.functions.vectors import cosine
-from starling.operators.embeddings import ordered_sentences
+from starling.operators.embeddings import train_word2vec
 from starling.operators.metrics import minmax_scale
 
 N_TOPICS = 25
@@ -100,12 +100,12 @@ def topic_top_words(topic_terms: DataFrame, n: int = 20) -> DataFrame:
 
 
 def word_vectors(sentences: DataFrame, size: int = 100, window: int = 5, min_count: int = 1, seed: int = 1,
-                 iterations: int = 1, partitions: int = 1, column: str = "tokens") -> DataFrame:
+                 iterations: int = 1, partitions: int | None = None, column: str = "tokens") -> DataFrame:
     """(term, vector) learned by Spark ML Word2Vec from token-list sentences, one per review_id."""
-    model = Word2Vec(
+    model = train_word2vec(
+        sentences, ["review_id"], column, partitions,
         vectorSize=size, windowSize=window, minCount=min_count, seed=seed, maxIter=iterations,
-        numPartitions=partitions, inputCol=column, outputCol="_vec",
-    ).fit(ordered_sentences(sentences, ["review_id"], column))
+    )
     return model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
 
 

@@ -11,7 +11,7 @@ from starling.sources.tables import ensure_checkpoint_dir, write_parquet
 
 
 def _city(spark: SparkSession, tables_dir: str, city: str):
-    prepared = prepared_from_tables(spark, tables_dir).filter(F.col("city") == city)
+    prepared = prepared_from_tables(spark, tables_dir, [city]).filter(F.col("city") == city)
     return prepared, neighbours.train_rows(prepared, city)
 
 
@@ -83,7 +83,7 @@ def als_evaluation(spark: SparkSession, tables_dir: str, city: str = "Toronto",
                    test_settings: tuple[int, int, float] = (15, 10, 0.5), seed: int = 0) -> DataFrame:
     """Whole job: validate and test ALS with two settings; models and errors are written."""
     ensure_checkpoint_dir(spark)
-    run_dir, prepared_path = materialise_prepared(spark, tables_dir, "als_evaluation")
+    run_dir, prepared_path = materialise_prepared(spark, tables_dir, "als_evaluation", [city])
     prepared = read_prepared(spark, prepared_path, city)
     train = prepared.filter(F.col("split") == "train")
     codes_path = write_parquet(als.encode_ids(train), f"{run_dir}/codes")

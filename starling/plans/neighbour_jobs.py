@@ -104,7 +104,7 @@ def run_neighbour_job(
     function; it may tune on the city's validation rows.
     """
     ensure_checkpoint_dir(spark)
-    run_dir, prepared_path = materialise_prepared(spark, tables_dir, job)
+    run_dir, prepared_path = materialise_prepared(spark, tables_dir, job, [city])
     prepared = read_prepared(spark, prepared_path, city)
     train, warm = city_rows(prepared, city, split, dedup)
     similarity = vectors_for(train, run_dir, prepared)
@@ -156,24 +156,24 @@ def persisted(df: DataFrame, path: str) -> DataFrame:
 
 
 def _city_frames(spark: SparkSession, tables_dir: str, city: str, split: str, dedup: bool = False):
-    prepared = prepared_from_tables(spark, tables_dir)
+    prepared = prepared_from_tables(spark, tables_dir, [city])
     return city_rows(prepared, city, split, dedup)
 
 
 def warm_start_report(spark: SparkSession, tables_dir: str, city: str = "Toronto", split: str = "test") -> DataFrame:
-    return neighbours.warm_start_rows(prepared_from_tables(spark, tables_dir), city, split)
+    return neighbours.warm_start_rows(prepared_from_tables(spark, tables_dir, [city]), city, split)
 
 
 def shared_keys_report(spark: SparkSession, tables_dir: str, city: str = "Toronto", split: str = "test") -> DataFrame:
-    return neighbours.shared_keys(prepared_from_tables(spark, tables_dir), city, split)
+    return neighbours.shared_keys(prepared_from_tables(spark, tables_dir, [city]), city, split)
 
 
 def user_means_report(spark: SparkSession, tables_dir: str, city: str = "Toronto") -> DataFrame:
-    return neighbours.user_means(prepared_from_tables(spark, tables_dir), city)
+    return neighbours.user_means(prepared_from_tables(spark, tables_dir, [city]), city)
 
 
 def baseline_report(spark: SparkSession, tables_dir: str, city: str = "Toronto", split: str = "test") -> DataFrame:
-    prepared = prepared_from_tables(spark, tables_dir)
+    prepared = prepared_from_tables(spark, tables_dir, [city])
     return neighbours.baseline_ratings(
         neighbours.warm_start_rows(prepared, city, split), neighbours.user_means(prepared, city)
     )
@@ -185,7 +185,7 @@ def text_profiles_report(spark: SparkSession, tables_dir: str, city: str = "Toro
 
 
 def dedup_categories_report(spark: SparkSession, tables_dir: str, city: str = "Toronto") -> DataFrame:
-    prepared = prepared_from_tables(spark, tables_dir).filter(F.col("city") == city)
+    prepared = prepared_from_tables(spark, tables_dir, [city]).filter(F.col("city") == city)
     return neighbours.dedup_categories(prepared)
 
 

@@ -93,3 +93,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern for streaming a raw table, be it one file or a folder of files."""
+    path = table_path(root, name)
+    fs, hadoop_path = _fs_path(spark, path)
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory():
+        return path, "*.parquet"
+    return root, f"{name}.parquet"

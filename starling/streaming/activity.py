@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from starling.sources.schemas import REVIEW
-from starling.sources.tables import ensure_checkpoint_dir, new_run_dir
+from starling.sources.tables import ensure_checkpoint_dir, new_run_dir, stream_source
 from starling.streaming.commit_log import commit_batch, read_committed
 
 ACTIVE_AT = 20
@@ -88,11 +88,14 @@ def reviewer_activity_processor(active_at: int = ACTIVE_AT) -> StatefulProcessor
 def review_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1,
                   file_pattern: str = "review.parquet") -> DataFrame:
     """Review rows as a stream of the files in ``tables_dir`` matching ``file_pattern``."""
+    folder = tables_dir
+    if file_pattern == "review.parquet":
+        folder, file_pattern = stream_source(spark, tables_dir, "review")
     return (
         spark.readStream.schema(REVIEW)
         .option("pathGlobFilter", file_pattern)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(tables_dir)
+        .parquet(folder)
     )
 
 

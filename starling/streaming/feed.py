@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starling.operators.snapshot import STANDARD_DATE_FORMAT, current_versions, review_snapshot
 from starling.sources.schemas import REVIEW_FEED
-from starling.sources.tables import ensure_checkpoint_dir, new_run_dir, read_table
+from starling.sources.tables import ensure_checkpoint_dir, new_run_dir, read_table, stream_source
 from starling.streaming.commit_log import commit_batch, read_committed
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -118,11 +118,12 @@ def merge_changes(review: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    folder, pattern = stream_source(spark, tables_dir, "review_feed")
     return (
         spark.readStream.schema(REVIEW_FEED)
-        .option("pathGlobFilter", "review_feed.parquet")
+        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(tables_dir)
+        .parquet(folder)
     )
 
 

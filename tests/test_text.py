@@ -50,12 +50,11 @@ def test_contains_any_is_case_sensitive_and_null_safe(spark):
     assert got == [True, False, False]
 
 
-def test_lemmatise_both_paths(spark):
+def test_lemmatise(spark):
     lexicon = spark.createDataFrame([("pizzas", "pizza"), ("glass", "glass")], "word string, lemma string")
     tokens = spark.createDataFrame([("r1", ["pizzas", "glass", "unknown", "pizzas"]), ("r2", [])], "review_id string, tokens array<string>")
-    for limit in (10, 0):
-        got = {r["review_id"]: r["lemmas"] for r in corpus.lemmatise(tokens, lexicon, broadcast_limit=limit).collect()}
-        assert got == {"r1": ["pizza", "glass", "unknown", "pizza"], "r2": []}
+    got = {r["review_id"]: r["lemmas"] for r in corpus.lemmatise(tokens, lexicon).collect()}
+    assert got == {"r1": ["pizza", "glass", "unknown", "pizza"], "r2": []}
 
 
 def test_category_labels(spark):
