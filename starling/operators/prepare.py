@@ -48,7 +48,7 @@ def city_restaurant_reviews(
     cities: Sequence[str] = DEFAULT_CITIES,
 ) -> DataFrame:
     """Snapshot reviews with text, of restaurants in ``cities``, by known reviewers."""
-    reviews = snapshot.filter(F.col("text").isNotNull()).select(
+    reviews = snapshot.filter("has_text" if "has_text" in snapshot.columns else F.col("text").isNotNull()).select(
         "review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "review_date"
     )
     known_users = reviewer.select("user_id")

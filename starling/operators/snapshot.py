@@ -37,18 +37,15 @@ def current_versions(review: DataFrame) -> DataFrame:
     """One row per review_id: the latest delivered version and the version count.
 
     A single aggregation keyed by review_id, so copies and edits collapse in
-    one shuffle with map-side partial aggregation.
+    one shuffle with map-side partial aggregation. Each column is an aggregate of
+    its own, so columns that a query does not use, such as the text, are neither
+    read nor shuffled.
     """
-    payload = F.struct(
-        "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date", "loaded_at"
-    )
-    return (
-        review.groupBy("review_id")
-        .agg(
-            F.max_by(payload, F.col("loaded_at")).alias("cur"),
-            F.size(F.collect_set("loaded_at")).cast("long").alias("versions"),
-        )
-        .select("review_id", "cur.*", "versions")
+    columns = ("user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date")
+    return review.withColumn("has_text", F.col("text").isNotNull()).groupBy("review_id").agg(
+        *[F.max_by(c, "loaded_at").alias(c) for c in (*columns, "has_text")],
+        F.max("loaded_at").alias("loaded_at"),
+        F.size(F.collect_set("loaded_at")).cast("long").alias("versions"),
     )
 
 
@@ -61,29 +58,30 @@ def _with_validity(current: DataFrame) -> DataFrame:
     )
 
 
-def review_snapshot(review: DataFrame) -> DataFrame:
-    """Valid current versions, with parsed ``review_ts`` and ``review_date``."""
-    checked = _with_validity(current_versions(review))
-    return checked.filter(F.col("reason").isNull()).select(
-        "review_id",
-        "user_id",
-        "business_id",
-        F.col("stars").cast("int").alias("stars"),
-        "useful",
-        "funny",
-        "cool",
-        "text",
-        "review_ts",
-        "review_date",
-        "loaded_at",
-        "versions",
+SNAPSHOT_COLUMNS = (
+    "review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "review_ts", "review_date",
+    "loaded_at", "versions",
+)
+
+
+def checked_versions(review: DataFrame) -> DataFrame:
+    """Current versions in the snapshot's columns, with ``has_text`` and the ``reason`` of unusable ones."""
+    return _with_validity(current_versions(review)).withColumn("stars", F.col("stars").cast("int")).select(
+        *SNAPSHOT_COLUMNS, "has_text", "reason"
     )
 
 
+def review_snapshot(review: DataFrame) -> DataFrame:
+    """Valid current versions, with parsed ``review_ts`` and ``review_date``.
+
+    ``has_text`` lets a reader skip reviews without text and yet not read the text.
+    """
+    return checked_versions(review).filter(F.col("reason").isNull()).drop("reason")
+
+
 def review_quarantine(review: DataFrame) -> DataFrame:
     """Review ids whose current version is unusable, with the reason."""
-    checked = _with_validity(current_versions(review))
-    return checked.filter(F.col("reason").isNotNull()).select("review_id", "loaded_at", "reason")
+    return checked_versions(review).filter(F.col("reason").isNotNull()).select("review_id", "loaded_at", "reason")
 
 
 # Reference SQL (DuckDB) for the snapshot over a view named ``review``.

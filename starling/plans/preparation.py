@@ -10,23 +10,21 @@ from pyspark.sql import functions as F
 from starling.functions.text import normalise, word_tokens
 from starling.operators import checks, prepare, snapshot
 from starling.plans.common import prepared_from_tables, read_prepared, snapshot_from_tables, write_prepared
-from starling.sources.schemas import CITY_EXTRACT, SNAPSHOT
+from starling.sources.schemas import CITY_EXTRACT
 from starling.sources.tables import new_run_dir, read_table, write_parquet
 
 
-def build_review_snapshot(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """Write the snapshot and its quarantine into a new run folder; return both paths."""
-    run_dir = new_run_dir(spark, "review_snapshot")
-    review = read_table(spark, tables_dir, "review")
-    snap_path = write_parquet(snapshot.review_snapshot(review), f"{run_dir}/snapshot")
-    quarantine_path = write_parquet(snapshot.review_quarantine(review), f"{run_dir}/quarantine")
-    return snap_path, quarantine_path
+def written_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot, from a new table that holds usable and quarantined reviews in two partitions."""
+    checked = snapshot.checked_versions(read_table(spark, tables_dir, "review")).drop("has_text")
+    checked = checked.withColumn("usable", F.col("reason").isNull())
+    path = write_parquet(checked, f"{new_run_dir(spark, 'review_snapshot')}/reviews", ["usable"])
+    return spark.read.schema(checked.schema).parquet(path).where("usable").select(*snapshot.SNAPSHOT_COLUMNS)
 
 
 def review_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current valid review versions, written keyed by review_id and read back."""
-    snap_path, _ = build_review_snapshot(spark, tables_dir)
-    return spark.read.schema(SNAPSHOT).parquet(snap_path)
+    return written_snapshot(spark, tables_dir)
 
 
 def prepare_reviews_job(
@@ -103,7 +101,6 @@ def csv_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The review snapshot exported as CSV with a header and read back unchanged."""
     from starling.sources.csv_io import csv_round_trip
 
-    snap_path, _ = build_review_snapshot(spark, tables_dir)
-    snap = spark.read.schema(SNAPSHOT).parquet(snap_path)
+    snap = written_snapshot(spark, tables_dir)
     run_dir = new_run_dir(spark, "csv_round_trip")
     return csv_round_trip(snap, f"{run_dir}/csv")

@@ -95,6 +95,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
+def complete_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """Sorted names of the folders in ``parent`` that start with ``prefix`` and were written to the end."""
+    fs, marks = _fs_path(spark, f"{parent}/{prefix}*/_SUCCESS")
+    return sorted(status.getPath().getParent().getName() for status in fs.globStatus(marks) or [])
+
+
 def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     """Folder and file pattern for streaming a raw table, be it one file or a folder of files."""
     path = table_path(root, name)

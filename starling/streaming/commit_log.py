@@ -1,10 +1,10 @@
 """Exactly-once table appends from streaming micro-batches.
 
-A micro-batch is written into its own attempt folder and then committed by a
-marker written after it. A batch whose marker exists is skipped, so a
-restarted stream that replays a batch (same id, same rows, as Spark's offset
-log guarantees) never appends twice, and readers only ever see committed
-attempts. Nothing is deleted: a crashed attempt is simply never referenced.
+Every attempt at a micro-batch writes a folder of its own. The attempt counts once
+Spark has marked the folder as complete, so nothing that a stop leaves half-written
+is ever read or stands in the way of the next attempt. A batch with a complete
+attempt is skipped: a restarted stream replays a batch with the same id and rows,
+as Spark's offset log guarantees, and never appends twice.
 """
 
 from __future__ import annotations
@@ -14,41 +14,32 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starling.sources.tables import list_names, path_exists
+from starling.sources.tables import complete_folders
 
 
-def _marker(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/_commits/batch-{batch_id:012d}"
+def _batch_prefix(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}-"
 
 
 def is_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
-    return path_exists(spark, _marker(table_dir, batch_id) + "/_SUCCESS")
+    return bool(complete_folders(spark, f"{table_dir}/data", _batch_prefix(batch_id)))
 
 
 def commit_batch(df: DataFrame, table_dir: str, batch_id: int) -> bool:
     """Append ``df`` as batch ``batch_id`` unless already committed; True if written."""
-    spark = df.sparkSession
-    if is_committed(spark, table_dir, batch_id):
+    if is_committed(df.sparkSession, table_dir, batch_id):
         return False
-    attempt = f"{table_dir}/data/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    attempt = f"{table_dir}/data/{_batch_prefix(batch_id)}{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(attempt)
-    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("errorifexists").json(
-        _marker(table_dir, batch_id)
-    )
     return True
 
 
 def committed_batches(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
     """(batch id, attempt folder) of every committed batch, in batch order."""
-    out = []
-    for name in sorted(list_names(spark, f"{table_dir}/_commits")):
-        if not name.startswith("batch-"):
-            continue
-        marker = f"{table_dir}/_commits/{name}"
-        if path_exists(spark, marker + "/_SUCCESS"):
-            attempt = spark.read.schema("attempt string").json(marker).first()["attempt"]
-            out.append((int(name[len("batch-"):]), attempt))
-    return out
+    first = {}
+    for name in complete_folders(spark, f"{table_dir}/data", "batch-"):
+        first.setdefault(int(name.split("-")[1]), f"{table_dir}/data/{name}")
+    return sorted(first.items())
 
 
 def read_committed(spark: SparkSession, table_dir: str, schema: StructType, after_batch: int = -1) -> DataFrame:

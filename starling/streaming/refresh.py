@@ -13,6 +13,9 @@ so a rerun without new feed batches writes nothing.
 from __future__ import annotations
 
 import json
+import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from starling.operators.prepare import DEFAULT_CITIES, prepare_reviews
 from starling.operators.snapshot import review_snapshot
 from starling.sources.schemas import PREPARED, PREPARED_COLUMNS
-from starling.sources.tables import list_names, path_exists, read_table
+from starling.sources.tables import complete_folders, read_table, write_json_record, write_parquet
 from starling.streaming.commit_log import committed_batches, read_committed
 from starling.streaming.feed import CHANGE_SCHEMA, merge_changes
 
@@ -35,48 +38,30 @@ def _fingerprint(rows: DataFrame) -> DataFrame:
 
 
 def _latest_manifest(spark: SparkSession, table_dir: str) -> dict | None:
-    versions = []
-    for name in list_names(spark, table_dir):
-        if name.startswith("manifest-v") and path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            versions.append(int(name[len("manifest-v"):]))
-    if not versions:
-        return None
-    latest = max(versions)
-    return json.loads(spark.read.text(f"{table_dir}/manifest-v{latest:06d}").first()[0])
+    complete = complete_folders(spark, table_dir, "manifest-v")
+    return json.loads(spark.read.text(f"{table_dir}/{complete[-1]}").first()[0]) if complete else None
 
 
 def _write_manifest(spark: SparkSession, table_dir: str, manifest: dict) -> None:
-    spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(f"{table_dir}/manifest-v{manifest['version']:06d}")
+    write_json_record(spark, f"{table_dir}/manifest-v{manifest['version']:06d}-{uuid.uuid4().hex[:8]}", manifest)
 
 
-def _write_partitions(rows: DataFrame, folder: str) -> dict[str, str]:
-    """Write rows partitioned by (city, split) into ``folder``; map 'city|split' to its path."""
+def _write_partitions(rows: DataFrame, table_dir: str, version: int) -> list[list[str]]:
+    """Write rows partitioned by (city, split); return [city, split, folder] of each partition."""
     spark = rows.sparkSession
-    rows.select(*PREPARED_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_KEYS).parquet(folder)
-    written = spark.read.schema(PREPARED).parquet(folder).select(*PARTITION_KEYS, F.input_file_name().alias("f"))
-    paths = {}
-    for r in written.groupBy(*PARTITION_KEYS).agg(F.first("f").alias("f")).collect():
-        paths[f"{r['city']}|{r['split']}"] = r["f"].rsplit("/", 1)[0]
-    return paths
+    folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+    write_parquet(rows.select(*PREPARED_COLUMNS), f"{table_dir}/{folder}", list(PARTITION_KEYS))
+    written = spark.read.schema(PREPARED).parquet(f"{table_dir}/{folder}").select(*PARTITION_KEYS).distinct()
+    return sorted([r["city"], r["split"], folder] for r in written.collect())
 
 
 def read_manifest_table(spark: SparkSession, table_dir: str, manifest: dict) -> DataFrame:
-    frames = []
-    for key, path in sorted(manifest["partitions"].items()):
-        city, split = key.split("|", 1)
-        data_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PREPARED.fields if f.name not in PARTITION_KEYS)
-        frames.append(
-            spark.read.schema(data_schema).parquet(path).select(
-                F.lit(city).alias("city"), F.lit(split).alias("split"), "*"
-            )
-        )
-    if not frames:
-        return spark.createDataFrame([], PREPARED)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    """The current rows: from each folder, only the partitions that the manifest takes from it."""
+    out = spark.createDataFrame([], PREPARED)
+    for folder in sorted({f for _, _, f in manifest["partitions"]}):
+        current = [(F.col("city") == c) & (F.col("split") == s) for c, s, f in manifest["partitions"] if f == folder]
+        rows = spark.read.schema(PREPARED).parquet(f"{table_dir}/{folder}").where(reduce(or_, current))
+        out = out.unionByName(rows)
     return out.select(*PREPARED_COLUMNS)
 
 
@@ -90,7 +75,7 @@ def refresh_prepared(spark: SparkSession, tables_dir: str, feed_state_dir: str,
     manifest = _latest_manifest(spark, table_dir)
     if manifest is None:
         base = prepare_reviews(review_snapshot(review), business, reviewer, cities, min_reviews)
-        manifest = {"version": 0, "applied_batch": -1, "partitions": _write_partitions(base, f"{table_dir}/v000000")}
+        manifest = {"version": 0, "applied_batch": -1, "partitions": _write_partitions(base, table_dir, 0)}
         _write_manifest(spark, table_dir, manifest)
     batches = committed_batches(spark, f"{feed_state_dir}/changes")
     last_batch = max((b for b, _ in batches), default=-1)
@@ -103,7 +88,8 @@ def refresh_prepared(spark: SparkSession, tables_dir: str, feed_state_dir: str,
     touched_ids = new_changes.select("review_id").distinct()
     touched_users = (
         review.join(touched_ids, "review_id", "left_semi").select("user_id")
-        .unionByName(new_changes.select("user_id"))
+        # Also the authors that earlier messages gave to these reviews: they may lose them now.
+        .unionByName(all_changes.join(touched_ids, "review_id", "left_semi").select("user_id"))
         .distinct()
     )
     current = read_manifest_table(spark, table_dir, manifest)
@@ -119,20 +105,15 @@ def refresh_prepared(spark: SparkSession, tables_dir: str, feed_state_dir: str,
     )
     changed = [(r["city"], r["split"]) for r in diff.select(*PARTITION_KEYS).collect()]
     version = manifest["version"] + 1
-    partitions = dict(manifest["partitions"])
+    partitions = manifest["partitions"]
     if changed:
         changed_df = spark.createDataFrame(changed, "city string, split string")
         rewritten = current.join(touched_users, "user_id", "left_anti").unionByName(new_rows).join(
             changed_df, list(PARTITION_KEYS), "left_semi"
         )
-        written = _write_partitions(rewritten, f"{table_dir}/v{version:06d}")
-        for city, split in changed:
-            key = f"{city}|{split}"
-            if key in written:
-                partitions[key] = written[key]
-            else:
-                partitions.pop(key, None)
+        partitions = [p for p in partitions if (p[0], p[1]) not in changed]
+        partitions += _write_partitions(rewritten, table_dir, version)
     manifest = {"version": version, "applied_batch": last_batch, "partitions": partitions,
-                "rewritten": sorted(f"{c}|{s}" for c, s in changed)}
+                "rewritten": sorted(changed)}
     _write_manifest(spark, table_dir, manifest)
     return read_manifest_table(spark, table_dir, manifest)

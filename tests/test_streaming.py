@@ -1,15 +1,18 @@
 import json
 import os
 import shutil
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from testdata_paths import tables
 from starling.operators.prepare import prepare_reviews
 from starling.operators.snapshot import current_versions, review_snapshot
+from starling.sources.schemas import RAW_TABLES
 from starling.sources.tables import read_table
 from starling.streaming import feed
 from starling.streaming.activity import activity_from_rows, current_activity, run_activity_stream
+from starling.streaming.commit_log import commit_batch, is_committed, read_committed
 from starling.streaming.refresh import refresh_prepared
 
 FEED_DDL = "feed_offset bigint, feed_partition int, arrived_at timestamp, payload string"
@@ -140,3 +143,39 @@ def test_refresh_equals_prepare_from_scratch(spark, scratch):
     before = sorted(os.listdir(table_dir))
     refresh_prepared(spark, root, state, table_dir)  # no new feed batches: nothing written
     assert sorted(os.listdir(table_dir)) == before
+
+
+def _same_rows(a, b):
+    return a.exceptAll(b.select(*a.columns)).count() == 0 and b.select(*a.columns).exceptAll(a).count() == 0
+
+
+def test_half_written_batch_does_not_block_the_next_attempt(spark, scratch):
+    table, rows = f"{scratch}/log", spark.createDataFrame([(1,)], "x int")
+    os.makedirs(f"{table}/data/batch-000000000000-0stopped")  # what a stop in the middle of a write leaves
+    assert not is_committed(spark, table, 0)
+    assert commit_batch(rows, table, 0) and not commit_batch(rows, table, 0)
+    assert [r["x"] for r in read_committed(spark, table, rows.schema).collect()] == [1]
+
+
+def test_refresh_follows_a_review_to_another_author(spark, scratch):
+    """Two feed batches; the second gives a review of the first to another author. All rows are made up."""
+    root, state, table_dir = f"{scratch}/raw", f"{scratch}/feed", f"{scratch}/prepared"
+    when = datetime(2014, 5, 1)
+    reviews = [(f"r{u}{i}", u, "b", 4, 0, 0, 0, "good", "2014-05-01 00:00:00", when) for u in "ac" for i in range(2)]
+    spark.createDataFrame(reviews, RAW_TABLES["review"]).write.parquet(f"{root}/review.parquet")
+    for name, values in (
+        ("business", {"business_id": "b", "city": "Las Vegas", "categories": "Restaurants"}),
+        ("reviewer", {"user_id": "a"}), ("reviewer", {"user_id": "c"}),
+    ):
+        row = tuple(values.get(field) for field in RAW_TABLES[name].names)
+        spark.createDataFrame([row], RAW_TABLES[name]).write.mode("append").parquet(f"{root}/{name}.parquet")
+    os.makedirs(f"{table_dir}/v000000-stopped")
+    os.makedirs(f"{table_dir}/manifest-v000000-stopped")
+    for batch, author in enumerate("ac"):
+        change = (f"h{batch}", batch, 0, "new", author, "b", 5, 0, 0, 0, "fine", when, when.date())
+        commit_batch(spark.createDataFrame([change], feed.CHANGE_SCHEMA), f"{state}/changes", batch)
+        refreshed = refresh_prepared(spark, root, state, table_dir, ["Las Vegas"], 2)
+        expected = prepare_reviews(feed.current_reviews(spark, root, state), read_table(spark, root, "business"),
+                                   read_table(spark, root, "reviewer"), ["Las Vegas"], 2)
+        assert refreshed.count() == 5
+        assert _same_rows(refreshed, expected)
