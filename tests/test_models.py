@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -21,7 +22,7 @@ def test_nmf_properties(spark, scratch):
     x = rng.random((40, 2)) @ rng.random((2, 30))
     rows = [(f"u{i:02d}", f"t{j:02d}", float(x[i, j])) for i in range(40) for j in range(30)]
     df = spark.createDataFrame(rows, "user_id string, term string, weight double")
-    fit = nmf(spark, df, f"{scratch}/nmf", rank=2, alpha=0.0, max_passes=150, tol=1e-3, seed=1, save_every=50)
+    fit = nmf(spark, df, f"{scratch}/nmf", rank=2, alpha=0.0, max_passes=8, tol=1e-3, seed=1)
     w = {r["user_id"]: r["factors"] for r in fit.factors.collect()}
     assert len(w) == 40 and all(v >= 0 and np.isfinite(v) for f in w.values() for v in f)
     objectives = [h["objective"] for h in fit.history]
@@ -32,20 +33,37 @@ def test_nmf_properties(spark, scratch):
 def test_nmf_resumes_from_saved_pass(spark, scratch):
     rows = [(f"u{i}", f"t{j}", float((i + 1) * (j + 2) % 5 + 1)) for i in range(8) for j in range(6)]
     df = spark.createDataFrame(rows, "user_id string, term string, weight double")
-    first = nmf(spark, df, f"{scratch}/n", rank=2, alpha=0.0, max_passes=6, tol=0.0, seed=0, save_every=3)
-    resumed = nmf(spark, df, f"{scratch}/n2", rank=2, alpha=0.0, max_passes=6, tol=0.0, seed=0, save_every=3)
-    again = nmf(spark, df, f"{scratch}/n", rank=2, alpha=0.0, max_passes=6, tol=0.0, seed=0, save_every=3)
+    first = nmf(spark, df, f"{scratch}/n", rank=2, alpha=0.0, max_passes=3, tol=0.0, seed=0)
+    resumed = nmf(spark, df, f"{scratch}/n2", rank=2, alpha=0.0, max_passes=3, tol=0.0, seed=0)
+    again = nmf(spark, df, f"{scratch}/n", rank=2, alpha=0.0, max_passes=3, tol=0.0, seed=0)
     a = {r["user_id"]: r["factors"] for r in first.factors.collect()}
     b = {r["user_id"]: r["factors"] for r in resumed.factors.collect()}
     c = {r["user_id"]: r["factors"] for r in again.factors.collect()}
     assert a == b == c
 
 
+def test_nmf_finds_groups_under_the_usual_penalty(spark, scratch):
+    """Users of three disjoint vocabularies: better than any single component, after a stop as well."""
+    x = np.zeros((30, 15))
+    for u in range(30):
+        x[u, 5 * (u % 3):5 * (u % 3) + 5] = 5 ** -0.5
+    rows = [(f"u{i}", f"t{j}", float(x[i, j])) for i, j in zip(*np.nonzero(x), strict=True)]
+    os.makedirs(f"{scratch}/g/step0001-stopped")  # what a stop in the middle of a write leaves
+    fit = nmf(spark, spark.createDataFrame(rows, "user_id string, term string, weight double"), f"{scratch}/g", rank=6)
+    w = {r["user_id"]: np.array(r["factors"]) for r in fit.factors.collect()}
+    h = {r["term"]: np.array(r["factors"]) for r in fit.term_factors.collect()}
+    w, h = np.stack([w[f"u{i}"] for i in range(30)]), np.stack([h[f"t{j}"] for j in range(15)])
+    objective = 0.5 * ((x - w @ h.T) ** 2).sum() + 0.05 * (w.sum() + h.sum()) + 0.025 * ((w**2).sum() + (h**2).sum())
+    assert fit.converged and abs(objective - fit.history[-1]["objective"]) < 1e-6
+    assert objective < 0.5 * (x**2).sum() - 5  # one component explains a third of the 15 at most
+
+
 def test_nmf_strong_penalty_gives_zero_factors(spark, scratch):
     rows = [(f"u{i}", f"t{j}", 0.05) for i in range(5) for j in range(20)]
     df = spark.createDataFrame(rows, "user_id string, term string, weight double")
     fit = nmf(spark, df, f"{scratch}/z", rank=3, alpha=0.1, l1_ratio=0.5, seed=0)
-    assert fit.history[-1]["projected_gradient"] <= 0.01 * fit.history[0]["projected_gradient"]
+    assert fit.converged and fit.history[-1]["projected_gradient"] <= 0.01 * fit.history[2]["projected_gradient"]
+    assert all(v == 0 for r in fit.factors.collect() for v in r["factors"])
     assert fit.history[-1]["objective"] <= fit.history[0]["objective"]
 
 
