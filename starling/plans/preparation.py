@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from starling.functions.text import normalise, word_tokens
 from starling.operators import checks, prepare, snapshot
 from starling.plans.common import prepared_from_tables, read_prepared, snapshot_from_tables, write_prepared
-from starling.sources.schemas import CITY_EXTRACT
+from starling.sources.json_io import json_to_table
+from starling.sources.schemas import CITY_EXTRACT, RAW_TABLES
 from starling.sources.tables import new_run_dir, read_table, write_parquet
 
+EXPORTED_TABLES = ("business", "reviewer", "review")
+
 
 def written_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot, from a new table that holds usable and quarantined reviews in two partitions."""
@@ -27,6 +30,30 @@ def review_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written_snapshot(spark, tables_dir)
 
 
+def ingest_json_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Turn the JSON exports in ``exports_dir`` into typed tables; return each review version once.
+
+    Reads ``business.json``, ``reviewer.json`` and ``review.json``, one object per line,
+    and writes the three tables and the lines that could not be read into a new run
+    folder. The result has the review columns, the city and categories of the business
+    and the author's average rating, null where there is no such business or author.
+    """
+    run_dir = new_run_dir(spark, "json_ingest")
+    business, reviewer, review = (
+        json_to_table(spark, f"{exports_dir}/{name}.json", RAW_TABLES[name], f"{run_dir}/{name}.parquet",
+                      f"{run_dir}/rejected-{name}")
+        for name in EXPORTED_TABLES
+    )
+    places = business.select("business_id", "city", "categories").dropDuplicates(["business_id"])
+    authors = reviewer.select("user_id", "average_stars").dropDuplicates(["user_id"])
+    versions = review.dropDuplicates(["review_id", "loaded_at"])
+    joined = versions.join(places, "business_id", "left").join(authors, "user_id", "left").select(
+        "review_id", "loaded_at", *[c for c in review.columns if c not in ("review_id", "loaded_at")],
+        "city", "categories", "average_stars",
+    )
+    return spark.read.parquet(write_parquet(joined, f"{run_dir}/review_versions"))
+
+
 def prepare_reviews_job(
     spark: SparkSession,
     tables_dir: str,

@@ -16,11 +16,15 @@ CORRUPT = "_corrupt_record"
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows of the JSON-lines files under ``path``, plus ``_corrupt_record`` for bad lines."""
+    """Rows of the JSON-lines files under ``path``, plus ``_corrupt_record`` for bad lines.
+
+    Times without an offset are UTC.
+    """
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
     return (
         spark.read.schema(with_corrupt)
         .option("mode", "PERMISSIVE")
+        .option("timeZone", "UTC")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .json(path)
     )
