@@ -37,6 +37,7 @@ from starling.sources.tables import new_run_dir, write_parquet
 
 GROUP_MEMBERS = 64
 QUERIES_PER_SALT = 4096
+FAMILY_OFFERS = 4
 BITMAP_BITS = 1 << 23
 
 
@@ -85,6 +86,12 @@ def _private_counts(sets: DataFrame) -> DataFrame:
     )
 
 
+def _family_offers(hashes: np.ndarray) -> np.ndarray:
+    """A few of a set's shingles, drawn alike from every set, so that similar sets have most in common."""
+    order = mix(hashes, 21) >> np.uint64(1)
+    return order if len(order) <= FAMILY_OFFERS else np.partition(order, FAMILY_OFFERS - 1)[:FAMILY_OFFERS]
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The whole shingle sets of the wanted documents and of a few more.
 
@@ -102,15 +109,15 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             slots = batch.column(0).to_numpy()
             batch = batch.filter(pa.array((bitmap[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)))
             sets = list(shingle_sets(batch.column(2).to_pylist(), width))
-            families = [int(mix(x, 21).min() >> np.uint64(1)) if len(x) else 0 for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), pa.array([set_identity(x) for x in sets], pa.int64()),
-                 pa.array(list(map(len, sets)), pa.int64()), pa.array(families, pa.int64()), _list_column(sets)],
-                ["doc_id", "set_id", "size", "family", "tokens"],
+                 pa.array(list(map(len, sets)), pa.int64()), _list_column(list(map(_family_offers, sets))), _list_column(sets)],
+                ["doc_id", "set_id", "size", "offers", "tokens"],
             )
 
     docs = docs.where("doc_id is not null").select(slot.alias("slot"), "doc_id", "text")
-    return docs.mapInArrow(run, "doc_id long, set_id long, size long, family long, tokens array<long>").where("size > 0")
+    columns = "doc_id long, set_id long, size long, offers array<long>, tokens array<long>"
+    return docs.mapInArrow(run, columns).where("size > 0")
 
 
 class _Group:
@@ -180,17 +187,26 @@ def _open_groups(percent: int):
 def _grouped(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
     """Partition the sets that may have a partner into groups of similar content and size.
 
-    Everything is decided on rows without tokens, which are then moved once.
+    Of the families that its shingles offer, a set joins the one that most sets could
+    join: a family of near copies then fills few groups, also with the copies in which
+    one or another shingle was changed. Everything is decided on rows without tokens,
+    which are then moved once.
     """
     band = F.floor(F.log("size") / float(np.log(100 / percent))).cast("int")
     private = F.coalesce("private", F.lit(0))
     kept = (
-        sets.select("doc_id", "set_id", "size", "family", band.alias("band"))
-        .join(wanted.select("doc_id", "set_id"), ["doc_id", "set_id"], "left_semi").distinct()
+        sets.select("doc_id", "set_id", "size", "offers", band.alias("band"))
+        .join(wanted.select("doc_id", "set_id"), ["doc_id", "set_id"], "left_semi").dropDuplicates(["set_id"])
         .join(_private_counts(sets), "set_id", "left").where(private <= F.expr(_room("size", percent)))
         # No similar set can be larger than this, given the shingles that only this one has.
         .withColumn("reach", F.floor((F.col("size") - private) * (100 + percent) / percent) - F.col("size"))
     )
+    offers = kept.select("doc_id", "set_id", "reach", "band", F.explode("offers").alias("family"))
+    takers = offers.groupBy("family", "band").agg(F.count("*").alias("takers"))
+    kept = (
+        offers.join(takers, ["family", "band"]).groupBy("doc_id", "set_id", "reach", "band")
+        .agg(F.max_by("family", F.struct("takers", "family")).alias("family"))
+    )
     families = kept.groupBy("family", "band").agg(F.count("*").alias("members"))
     chunks = F.ceil(F.col("members") / F.greatest(F.lit(GROUP_MEMBERS), F.sqrt("members")))
     group = F.xxhash64("family", "band", F.pmod(F.xxhash64("set_id"), chunks)).alias("group_id")
