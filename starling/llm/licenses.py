@@ -1,6 +1,7 @@
 """Recognising licences in texts by their sentences.
 
 Each sentence of a text is normalised and looked up among known licence sentences.
+Sentences that hold names, or that come in many forms, are known by a phrase in them.
 A licence rule is a list of sentence identifiers; it holds when a text has them in
 that order, whatever stands between. Everything is a column expression, so a text
 never leaves its row.
@@ -39,6 +40,47 @@ SENTENCES = {
     "ccbysa4-notice": "Licensed under CC BY-SA 4.0.",
     "ccbync4-notice": "Licensed under CC BY-NC 4.0.",
 }
+# Where several versions share their wording: the licence's name in full, and its version as normalised words.
+GNU = {
+    "GPL-2.0": ("gnu general public license", "2"),
+    "GPL-3.0": ("gnu general public license", "3"),
+    "LGPL-2.0": ("gnu library general public license", "2"),
+    "LGPL-2.1": ("gnu lesser general public license", "2 1"),
+    "LGPL-3.0": ("gnu lesser general public license", "3"),
+    "AGPL-3.0": ("gnu affero general public license", "3"),
+}
+NAMED = {
+    "MPL-1.1": ("mozilla public license", "1 1"),
+    "MPL-2.0": ("mozilla public license", "2 0"),
+    "EPL-1.0": ("eclipse public license", "1 0"),
+    "EPL-2.0": ("eclipse public license", "2 0"),
+}
+# Phrases of normalised sentences, as regular expressions, by identifier.
+PHRASES = {
+    "apache2-title": r"apache license version 2 0 january 2004",
+    "apache2-grant": r"under the apache license version 2 0 the license$",
+    "bsd-endorse": r"used to endorse or promote products derived from this software",
+    "bsd-advertise": r"all advertising materials mentioning features or use of this software",
+    "isc-grant": r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial applications",
+    "boost-grant": r"free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by",
+    "unlicense-notice": r"refer to https? (www )?unlicense org",
+    "cc0-notice": r"\bcc0 1 0\b|\bcc0 public domain dedication|possible under law .*(dedicated|waived) all copyright and related",
+    "cc0-waiver": r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives",
+    "ccby4-name": r"creative commons attribution 4 0 international",
+    "ccbysa4-name": r"creative commons attribution sharealike 4 0 international",
+    "ccbync4-name": r"creative commons attribution noncommercial 4 0 international",
+} | {
+    f"{license.lower()}-terms": rf"(licensed|released|distributed|available|modify it) under (the )?(terms of )?(the )?{name} (version |v ?){version}( 0)?\b(?! \d)"
+    rf"|under the terms of version {version} of the {name} as published"
+    rf"|{name} as published by the free software foundation (either )?version {version} of the license"
+    rf"|{name} version {version} (\d+ )?(june|february|november) \d{{4}}"
+    for license, (name, version) in GNU.items()
+} | {
+    f"{license.lower()}-terms": rf"(^|under |subject to )(the )?(terms of )?(the )?{name} (version |v ?)?{version}\b"
+    for license, (name, version) in NAMED.items()
+}
+# Items are joined to a regular expression over the identifiers, which stand between blanks.
 RULES = [
     ("Apache-2.0", ["apache2-notice"]),
     ("Apache-2.0", ["apache2-grant", "apache2-use"]),
@@ -46,16 +88,31 @@ RULES = [
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant", "mit-condition"]),
-    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("Apache-2.0", ["apache2-title"]),
+    # The longer BSD texts hold all of the shorter ones; what follows the shared conditions tells them apart.
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary  bsd-advertise"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary  bsd-endorse"]),
+    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary(?!  bsd-(?:advertise|endorse) )"]),
     ("ISC", ["isc-grant"]),
     ("GPL-2.0", ["gpl2-notice"]),
     ("GPL-3.0", ["gpl3-notice"]),
     ("CC-BY-4.0", ["ccby4-notice"]),
     ("CC-BY-SA-4.0", ["ccbysa4-notice"]),
     ("CC-BY-NC-4.0", ["ccbync4-notice"]),
+    ("CC-BY-4.0", ["ccby4-name"]),
+    ("CC-BY-SA-4.0", ["ccbysa4-name"]),
+    ("CC-BY-NC-4.0", ["ccbync4-name"]),
+    ("CC0-1.0", ["cc0-notice"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("Unlicense", ["unlicense-notice"]),
+    *((license, [f"{license.lower()}-terms"]) for license in GNU | NAMED),
 ]
-ANCHORS = r"(?i)licen|permi|redistribut"  # every known sentence has one of these
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n"
+# Every known sentence has one of these.
+ANCHORS = r"(?i)licen|permi|redistribut|advertising\W+materials|endorse\W+or|possible\W+under\W+law|\bCC0\b|creative\W+commons"
+# Lines without letters part sentences too, as in comments. "Foundation; either version" and "v. 2.0" stay whole.
+SENTENCE_END = r"(?<=[.;:!?])(?<!Foundation;)(?<!\bv\.)\s+|\n[^\p{L}\p{N}\n]*\n"
 
 
 def normalise(sentence: Column) -> Column:
@@ -73,12 +130,16 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """
     known = F.create_map(*(x for name, text in SENTENCES.items() for x in (normalise(F.lit(text)), F.lit(name))))
 
-    def identify(sentence: Column) -> Column:
+    def words(sentence: Column) -> Column:
         last_line = F.substring_index(sentence, "\n", -1)
-        return F.coalesce(F.try_element_at(known, normalise(sentence)), F.try_element_at(known, normalise(last_line)))
+        return F.struct(normalise(sentence).alias("all"), normalise(last_line).alias("last_line"))
+
+    def identify(sentence: Column) -> Column:
+        looked_up = [F.try_element_at(known, sentence[part]) for part in ("all", "last_line")]
+        return F.coalesce(*looked_up, *(F.when(sentence["all"].rlike(phrase), F.lit(name)) for name, phrase in PHRASES.items()))
 
     parts = F.filter(F.split("text", SENTENCE_END), lambda part: part.rlike(ANCHORS))
-    names = F.filter(F.transform(parts, identify), lambda name: name.isNotNull())
+    names = F.filter(F.transform(F.transform(parts, words), identify), lambda name: name.isNotNull())
     none = F.array().cast("array<string>")
     found = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),

@@ -203,3 +203,30 @@ def test_licenses(docs, nothing):
     got = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.licenses for r in got] == [["MIT"], ["BSD-2-Clause"], [], []] and len(got[2].sentences) == 2
     assert find_licenses(docs).where("size(licenses) = 0").count() == len(ROWS) and find_licenses(nothing).count() == 0
+
+
+def test_licenses_by_their_usual_headers_and_texts(spark):
+    header = """/* Copyright (C) 2020 Someone
+ *
+ * This program is free software{0} you can redistribute it and/or modify
+ * it under the terms of the GNU {1}General Public License as published by
+ * the Free Software Foundation{2} either version {3} of the License, or
+ * (at your option) any later version. */"""
+    bsd = "Copyright (c) 2020, Someone\n" + "\n\n".join(f"{k}. {SENTENCES[name]}" for k, name in enumerate(("bsd-grant", "bsd-source", "bsd-binary")))
+    endorse = """\n\n3. Neither the name of Someone Inc. nor the names of its contributors may be used to endorse or
+   promote products derived from this software without specific prior written permission."""
+    cases = [
+        (header.format(":", "", ",", 3), ["GPL-3.0"]), (header.format(";", "", ";", 2), ["GPL-2.0"]),
+        (header.format(";", "Lesser ", ";", "2.1"), ["LGPL-2.1"]), (header.format(":", "Affero ", ",", 3), ["AGPL-3.0"]),
+        ("modify it under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation.", ["GPL-2.0"]),
+        ("  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007", ["GPL-3.0"]),
+        ("  GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007", ["LGPL-3.0"]),
+        ("   Apache License\n   Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n 1. Definitions.", ["Apache-2.0"]),
+        ("// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy", ["MPL-2.0"]),
+        ("Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM", ["EPL-2.0"]),
+        ("To the extent possible under law, Someone has waived all copyright and related or neighboring rights to it.", ["CC0-1.0"]),
+        ("CC0 1.0 Universal\n\nStatement of Purpose", ["CC0-1.0"]),
+        (bsd + endorse, ["BSD-3-Clause"]), (bsd, ["BSD-2-Clause"]), (bsd + "\n\n" + bsd + endorse, ["BSD-2-Clause", "BSD-3-Clause"]),
+    ]
+    table = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")
+    assert [r.licenses for r in find_licenses(table).orderBy("doc_id").collect()] == [want for _, want in cases]
