@@ -5,6 +5,9 @@ a block, their class names and the block's links and length, and gives each bloc
 cost for being called content and one for being called boilerplate. Blocks next to
 each other, on the page or under the same parent, pay when their labels differ. The
 cheapest labelling is a minimum cut, found with a maximum flow.
+
+Names such as "sidebar" and forms are weak evidence, because layouts put whole pages
+into elements called so. They count the less, the more of the page's text is in them.
 """
 
 from __future__ import annotations
@@ -25,53 +28,86 @@ TOKEN = re.compile(
     re.S | re.I,
 )
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+SUBJECTS = re.compile(r"(?<!\S)(?:tag|category|has|no|with)-\S+")  # what a post is about or a layout has, not what the element is
 WORDS = re.compile(r"[a-z]+|(?<=[a-z])[A-Z][a-z]+", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
 # What surrounds a block speaks for content (above zero) or boilerplate (below).
-TAG_WEIGHTS = {"article": 6.0, "main": 4.0, "nav": -30.0, "footer": -30.0, "aside": -30.0, "form": -30.0, "header": -8.0,
+TAG_WEIGHTS = {"article": 6.0, "main": 4.0, "nav": -30.0, "footer": -30.0, "aside": -30.0, "header": -8.0,
                "button": -30.0, "select": -30.0, "head": -30.0, "dialog": -30.0, "menu": -30.0}
-NAME_WEIGHTS = {"article": 2.0, "content": 1.5, "post": 1.0, "entry": 1.0, "story": 1.5, "body": 0.5} | dict.fromkeys(
+NAME_WEIGHTS = {"article": 2.0, "content": 1.5, "post": 1.0, "entry": 1.0, "story": 1.5, "body": 0.5}
+ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disclaimer disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification "
     "pagination popup promo promoted promotion recommended related replies reply respond search share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split(),
-    -30.0,
+    "social sponsor sponsored subscribe toolbar widget".split()
 )
+ASIDE_WEIGHT = -20.0  # of an element with such a name, or a form, that holds next to nothing of the page's text
 HEADING_WEIGHT, LENGTH_WEIGHT, LINK_WEIGHT, BIAS = 0.5, 1.0, -4.0, -0.6
 NEXT_TO, SAME_PARENT = 0.8, 0.6
 
 
+@dataclass
+class Element:
+    """A block element; ``aside`` if its name, or being a form, speaks for boilerplate."""
+
+    parent: int
+    tag: str
+    weight: float
+    aside: bool
+    held: float = 0.0  # characters of unlinked text in it
+
+
 @dataclass
 class Block:
     """A run of text without a block element's border in it."""
 
     parent: int
-    weight: float
     tag: str
+    weight: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
-def _weigh(tag: str, attributes: str, inside: float) -> float:
-    weight = TAG_WEIGHTS.get(tag, 0.0)
-    if tag == "header" and inside > 3:
-        weight = 0.0  # an article's own heading
+def _element(parent: int, tag: str, attributes: str) -> Element:
+    weight, aside = TAG_WEIGHTS.get(tag, 0.0), tag == "form"
     if "=" in attributes and tag not in ("body", "html"):
         for found in NAMES.findall(attributes):
-            for name in WORDS.findall("".join(found)):
-                weight += NAME_WEIGHTS.get(name.lower(), 0.0)
-    return weight
+            for name in map(str.lower, WORDS.findall(SUBJECTS.sub("", "".join(found)))):
+                weight += NAME_WEIGHTS.get(name, 0.0)
+                aside = aside or name in ASIDE_NAMES
+    return Element(parent, tag, weight, aside)
+
+
+def _weigh(elements: list[Element], blocks: list[Block]) -> None:
+    """Give every block the weight of all elements around it. Elements come after their parents."""
+    sure = [False] * len(elements)  # in an element that is boilerplate by its tag
+    for k, element in enumerate(elements[1:], 1):
+        sure[k] = sure[element.parent] or TAG_WEIGHTS.get(element.tag, 0.0) <= -30
+    for block in blocks:
+        if not sure[block.parent]:
+            elements[block.parent].held += len(block.text) * (1 - min(1.0, block.linked / len(block.text)))
+    for element in reversed(elements[1:]):
+        elements[element.parent].held += element.held
+    page = max(elements[0].held, 1.0)
+    for element in elements[1:]:
+        around = elements[element.parent].weight
+        if element.tag == "header" and around > 3:
+            element.weight -= TAG_WEIGHTS["header"]  # an article's own heading
+        element.weight += around + (ASIDE_WEIGHT * (1 - element.held / page) if element.aside else 0.0)
+    for block in blocks:
+        block.weight = elements[block.parent].weight
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, without scripts, styles and comments."""
     blocks: list[Block] = []
-    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]  # open block elements: name, weight, number
-    links = number = place = 0
+    elements = [Element(0, "", 0.0, False)]
+    stack = [("", 0)]  # open block elements: name, place in ``elements``
+    links = place = 0
     block: Block | None = None
     for token in TOKEN.finditer(page):
         if token.start() > place:
@@ -96,18 +132,20 @@ def page_blocks(page: str) -> list[Block]:
         elif tag not in EMPTY and not token[4].endswith("/"):
             if tag in CLOSED_BY_NEXT and stack[-1][0] == tag:
                 stack.pop()
-            number += 1
-            stack.append((tag, stack[-1][1] + _weigh(tag, token[4], stack[-1][1]), number))
+            elements.append(_element(stack[-1][1], tag, token[4]))
+            stack.append((tag, len(elements) - 1))
     if place < len(page):
         _add(blocks, block, stack[-1], page[place:], links)
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
-    return [block for block in blocks if block.text]
+    blocks = [block for block in blocks if block.text]
+    _weigh(elements, blocks)
+    return blocks
 
 
-def _add(blocks: list[Block], block: Block | None, around: tuple[str, float, int], text: str, links: int) -> Block:
+def _add(blocks: list[Block], block: Block | None, around: tuple[str, int], text: str, links: int) -> Block:
     if block is None:
-        block = Block(around[2], around[1], around[0])
+        block = Block(around[1], around[0])
         blocks.append(block)
     block.parts.append(text)
     block.linked += len(text) if links else 0

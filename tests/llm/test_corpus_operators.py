@@ -165,6 +165,20 @@ def test_main_text(spark):
     assert [(r.page_id, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()][:3] == [(1, 38), (2, 0), (3, 0)]
 
 
+def test_main_text_in_elements_named_like_boilerplate():
+    long = "The river rose in the night, and by morning the lower streets were under water, so that people went to work by boat."
+    article = f"<h1>Flood</h1><p>{long}</p><p>It fell.</p><p>{long}</p>"
+    advert = "<div class='ad'><p>Buy the new boat of the year now, at a price that nobody else in the whole country can offer you.</p></div>"
+    around = "<nav><a href='/'>Home</a></nav>{}<footer>All rights are with the publisher of this page.</footer>"
+    want = f"Flood {long} It fell. {long}"
+    sidebar = "<div class='sidebar'><ul><li><a href='/1'>Older news</a></li></ul><p>Write to us.</p></div>"
+    assert main_text(around.format(f"<div class='content-sidebar-wrap'><main><article>{article}{advert}</article></main>{sidebar}</div>")) == want
+    comments = f"<div class='comments'>{'<article class=comment-body><p>' + long + '</p></article>'}</div>" * 5
+    assert main_text(around.format(f"<article class='post tag-cookies'>{article}{advert}</article>{comments}")) == want
+    page = around.format(f"<div>{article * 3}</div>{advert}{sidebar}")
+    assert main_text(f"<form id='page'>{page}</form>") == main_text(page) and main_text(page).count(long) == 6
+
+
 def test_minimum_cut_equals_trying_all_labels():
     draw = random.Random(6)
     for _ in range(60):
