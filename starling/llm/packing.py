@@ -1,9 +1,10 @@
 """Packing tokenised documents into training sequences with a controlled source mixture.
 
-Each task keeps a queue of documents for every source. Sequences are windows of a
+Documents are first spread over the tasks at random, so that each task has all sources
+at hand however the documents are stored. A task keeps a queue for every source. Sequences are windows of a
 fixed number of tokens. A source earns its share of every token packed and pays for
 the tokens it places; the source that is owed most places next. What a source is
-owed carries over from window to window, and the unfinished last window of each task
+owed carries over from window to window and from task to task, and the unfinished last window of each task
 carries over, with its tokens, into windows shared by many tasks.
 """
 
@@ -53,10 +54,10 @@ class Encoder:
 class Packer:
     """Fills windows from source queues; yields pieces of documents in window order."""
 
-    def __init__(self, shares: dict[str | None, float], window: int):
+    def __init__(self, shares: dict[str | None, float], window: int, placed: dict[str | None, int]):
         self.shares, self.window = shares, window
         self.queues: dict[str | None, deque] = defaultdict(deque)
-        self.placed: dict[str | None, float] = defaultdict(float)
+        self.placed: dict[str | None, float] = defaultdict(float, placed)
         self.turns: list[tuple[float, str, str | None]] = []
         self.queued = self.sequence = self.filled = 0
 
@@ -95,6 +96,36 @@ def _crc(ids: array) -> int:
     return zlib.crc32(ids.tobytes())
 
 
+def _encode(docs: DataFrame, rank_file: str, end_id: int) -> DataFrame:
+    """Token ids of every document, as numbers of two bytes if they all fit and of four otherwise."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(rank_file)
+        for batch in batches:
+            ids = [[*encoder.encode(text or ""), end_id] for text in batch.column(2).to_pylist()]
+            packed = [array("H" if max(own) < 1 << 16 else "I", own).tobytes() for own in ids]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(map(len, ids), pa.int64()), pa.array(packed, pa.binary())],
+                ["doc_id", "source", "tokens", "packed"],
+            )
+
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
+    return docs.mapInArrow(run, "doc_id long, source string, tokens long, packed binary")
+
+
+def _placed_before(spread: DataFrame) -> list[dict[str | None, int]]:
+    """Tokens of each source in all partitions before the first, the second and so on; last, in all."""
+    sizes = spread.select(F.spark_partition_id().alias("task"), "source", "tokens")
+    sizes = sizes.groupBy("task", "source").agg(F.sum("tokens").alias("n")).collect()
+    own: dict[int, dict[str | None, int]] = defaultdict(dict)
+    for row in sizes:
+        own[row.task][row.source] = row.n
+    before: list[dict[str | None, int]] = [{}]
+    for task in range(max(own, default=-1) + 1):
+        before.append(before[-1] | {source: before[-1].get(source, 0) + n for source, n in own[task].items()})
+    return before
+
+
 def pack_documents(
     docs: DataFrame,
     rank_file: str | None = None,
@@ -107,7 +138,7 @@ def pack_documents(
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored. A
     document is the token ids of its text followed by ``end_id``; a null text is
     empty, so that only ``end_id`` remains. ``shares`` gives target proportions of
-    the sources; left out, they are the sources' parts of all text. Sources without
+    the sources; left out, they are the sources' parts of all tokens. Sources without
     a share come last. All tokens are packed: where a source runs out, the others
     fill its part.
 
@@ -118,13 +149,18 @@ def pack_documents(
     """
     spark = docs.sparkSession
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    folder = new_run_dir(spark, "packing")
+    # Partitions are dealt row by row, so no source and no id can fill one; the order within them is random too.
+    spread = _encode(docs, rank_file, end_id).hint("rebalance").sortWithinPartitions(F.xxhash64("doc_id", "tokens"))
+    spread = spark.read.parquet(write_parquet(spread, f"{folder}/spread"))
+    before = _placed_before(spread)
     if shares is None:
-        sizes = docs.groupBy("source").agg(F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + 1).alias("n")).collect()
-        total = sum(row.n for row in sizes)
-        shares = {row.source: row.n / total for row in sizes}
+        total = sum(before[-1].values())
+        shares = {source: n / total for source, n in before[-1].items()}
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, task = Encoder(rank_file), Packer(shares, window), TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
+        packer = Packer(shares, window, before[min(task, len(before) - 1)])
         last: list[tuple] = []  # pieces of the window that is being filled
 
         def rows(leave: int) -> Iterator[pa.RecordBatch]:
@@ -151,9 +187,8 @@ def pack_documents(
             )
 
         for batch in batches:
-            for doc_id, text, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = array("I", encoder.encode(text or ""))
-                ids.append(end_id)
+            for doc_id, source, tokens, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                ids = array("I", array("H" if len(packed) == 2 * tokens else "I", packed))
                 packer.add(source, doc_id, ids)
                 if packer.queued > BUFFER_TOKENS:
                     yield from rows(BUFFER_TOKENS // 2)
@@ -162,19 +197,23 @@ def pack_documents(
             yield table(last, True)
 
     def join_tails(pieces: pd.DataFrame) -> pd.DataFrame:
-        packer, out = Packer(shares, window), []
-        pieces = pieces.sort_values(["sequence_id", "offset"])
-        for row in pieces.itertuples():
-            packer.add(row.source if isinstance(row.source, str) else None, row.doc_id, array("I", row.ids), row.start, row.doc_tokens)
+        pieces, out = pieces.sort_values(["sequence_id", "offset"]), []
+        sources = [source if isinstance(source, str) else None for source in pieces.source]
+        end = (int(pieces.sequence_id.min() >> 32) // TAILS_TOGETHER + 1) * TAILS_TOGETHER
+        placed = dict(before[min(end, len(before) - 1)])  # by these tasks and those before, without what is left here
+        for source, length in zip(sources, pieces.length, strict=True):
+            placed[source] -= length
+        packer = Packer(shares, window, placed)
+        for source, row in zip(sources, pieces.itertuples(), strict=True):
+            packer.add(source, row.doc_id, array("I", row.ids), row.start, row.doc_tokens)
         name = -1 - int(pieces.sequence_id.min())  # below zero: apart from the tasks' own sequences
         for doc_id, start, length, tokens, sequence, offset, ids, _ in packer.pack(0):
             out.append((doc_id, start, length, _crc(ids), tokens, name - sequence, offset))
         result = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
         return result.astype({"doc_id": "Int64"})
 
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("source").cast("string").alias("source"))
-    packed = packed.mapInArrow(fill, PIECES + ", source string, ids binary")
-    packed = spark.read.parquet(write_parquet(packed, f"{new_run_dir(spark, 'packing')}/pieces"))
+    packed = spread.mapInArrow(fill, PIECES + ", source string, ids binary")
+    packed = spark.read.parquet(write_parquet(packed, f"{folder}/pieces"))
     together = F.shiftright("sequence_id", 32) / F.lit(TAILS_TOGETHER)
     tails = packed.where("ids is not null").groupBy(F.floor(together).alias("tasks")).applyInPandas(join_tails, PIECES)
     return packed.where("ids is null").drop("source", "ids").union(tails)

@@ -75,6 +75,16 @@ def test_packing_gives_back_every_token(docs, nothing):
     assert pack_documents(nothing).count() == 0
 
 
+def test_packing_mixes_sources_that_are_stored_apart(spark):
+    rows = [(k, f"{k} " + "some words " * 150, "a" if k < 400 else "b") for k in range(800)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "doc_id long, text string, source string")
+    windows = defaultdict(lambda: [0, 0])
+    for p in pack_documents(docs).collect():
+        windows[p.sequence_id][p.doc_id >= 400] += p.length
+    full = [a for a, b in windows.values() if a + b == 1024]
+    assert len(full) > 200 and np.mean([abs(a - 512) for a in full]) < 200
+
+
 def test_mix_meets_its_targets(docs, nothing):
     spark = docs.sparkSession
     weigh = lambda names: {name: float(3 - k % 3) for k, name in enumerate(names)}
