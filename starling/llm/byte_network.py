@@ -13,6 +13,7 @@ import numpy as np
 
 WIDTH, BLOCK = 4, 128  # bytes seen by a filter; a chunk is two neighbouring blocks
 BATCH_BYTES = 1 << 16  # texts scored at once; longer texts pass the filters in slices of this size
+STEP_TEXTS, STEP_BYTES = 32, 1 << 16  # a training step ends with the text that reaches either
 LEAST_STEPS = 500
 
 
@@ -53,12 +54,12 @@ class ByteNetwork:
 
     def _forward(self, texts: Sequence[bytes], pairs: tuple[np.ndarray, np.ndarray], training: bool = False) -> dict:
         data, first = self._layout(texts)
+        cuts = range(0, len(data) - WIDTH, BATCH_BYTES)
+        slices = (self._responses(data[a : a + BATCH_BYTES + WIDTH], pairs) for a in cuts)
         if training:
-            wide = self._responses(data, pairs)
-            block = wide.max(1)
+            block, peak = map(np.concatenate, zip(*((wide.max(1), wide.argmax(1)) for wide in slices), strict=True))
         else:
-            cuts = range(0, len(data) - WIDTH, BATCH_BYTES)
-            block = np.concatenate([self._responses(data[a : a + BATCH_BYTES + WIDTH], pairs).max(1) for a in cuts])
+            block = np.concatenate([wide.max(1) for wide in slices])
         after = np.minimum(np.arange(1, len(block) + 1), len(block) - 1)
         after[np.append(first[1:], len(block)) - 1] = np.append(first[1:], len(block)) - 1  # a text's last chunk ends with it
         chunk = np.maximum(block, block[after])
@@ -83,7 +84,7 @@ class ByteNetwork:
         own = run["block"] >= run["block"][run["after"]]
         d_block = d_chunk * own
         np.add.at(d_block, run["after"], d_chunk * ~own)
-        place = run["wide"].argmax(1) + np.arange(len(d_block))[:, None] * BLOCK
+        place = run["peak"] + np.arange(len(d_block))[:, None] * BLOCK
         d_filters = np.zeros_like(self.filters)
         column = np.broadcast_to(np.arange(self.filters.shape[2]), place.shape)
         for k in range(WIDTH):
@@ -100,12 +101,12 @@ class ByteNetwork:
             return
         weight = np.where(y > 0, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
         draw, step = np.random.default_rng(seed), 0
-        epochs = max(epochs, -(-LEAST_STEPS * 32 // len(data)))  # small samples are seen more often
+        steps = max(len(data) / STEP_TEXTS, sum(map(len, data)) / STEP_BYTES)
+        epochs = max(epochs, int(np.ceil(LEAST_STEPS / steps)))  # small samples are seen more often
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in self._parameters()]
         for epoch in range(epochs):
-            order = draw.permutation(len(data))
-            for at in range(0, len(order), 32):
-                pick, step = order[at : at + 32], step + 1
+            for pick in self._steps(draw.permutation(len(data)), data):
+                step += 1
                 run = self._forward([data[k] for k in pick], self._pairs(), training=True)
                 error = (1 / (1 + np.exp(-run["logit"])) - y[pick]) * weight[pick] / len(pick)
                 pace = rate * (1 - epoch / epochs) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
@@ -114,6 +115,15 @@ class ByteNetwork:
                     v += 0.001 * (g * g - v)
                     p -= pace * m / (np.sqrt(v) + 1e-8)
 
+    @staticmethod
+    def _steps(order: np.ndarray, data: list[bytes]) -> Iterator[np.ndarray]:
+        start = size = 0
+        for at, k in enumerate(order, 1):
+            size += len(data[k])
+            if at - start == STEP_TEXTS or size >= STEP_BYTES or at == len(order):
+                yield order[start:at]
+                start, size = at, 0
+
     def score(self, texts: Sequence[str | bytes | None]) -> Iterator[float]:
         """The probability of label 1 for each whole text, in order; null counts as empty."""
         pairs, batch, size = self._pairs(), [], 0

@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from starling.llm.byte_network import ByteNetwork
 
 SAMPLE_ROWS = 900
-SAMPLE_CHARS = 6000
+SAMPLE_BYTES = 4 << 20  # of either class
 
 
 def train_quality_network(
@@ -23,16 +23,25 @@ def train_quality_network(
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality``
     (1 good, 0 poor; other values are ignored). The sample is the rows with the
     smallest hash of their id among those that ``usable``, a condition on
-    ``doc_id``, allows. Of the sample, texts over SAMPLE_CHARS characters are
-    scored like all others but not trained on. Without labels every text gets 0.5.
+    ``doc_id``, allows, up to the one with which a class reaches SAMPLE_BYTES. Texts
+    are trained on whole, however long. Without labels every text gets 0.5.
     """
     rows = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     rows = rows.where(usable) if usable is not None else rows
     rows = rows.select("doc_id", F.col("quality").cast("int").alias("quality"))
-    by_class = [rows.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for q in (0, 1)]
+    rows = rows.withColumn("draw", F.xxhash64("doc_id"))
+    by_class = [rows.where(F.col("quality") == q).orderBy("draw", "doc_id").limit(sample_rows) for q in (0, 1)]
     # At most twice ``sample_rows`` ids are broadcast, so the documents are not moved.
-    sample = docs.select("doc_id", "text").join(F.broadcast(by_class[0].union(by_class[1])), "doc_id")
-    taken = sample.where(F.char_length(F.coalesce("text", F.lit(""))) <= SAMPLE_CHARS).select("doc_id", "text", "quality").collect()
+    sample = F.broadcast(by_class[0].union(by_class[1]))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
+    sizes = docs.select("doc_id", size).join(sample, "doc_id").select("draw", "doc_id", "quality", "size").collect()
+    room, chosen = {0: SAMPLE_BYTES, 1: SAMPLE_BYTES}, set()
+    for row in sorted(sizes):
+        if room[row.quality] > 0:
+            chosen.add((row.doc_id, row.quality))
+            room[row.quality] -= row.size
+    ids = docs.sparkSession.createDataFrame(sorted(chosen), StructType([rows.schema["doc_id"], rows.schema["quality"]]))
+    taken = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("doc_id", "text", "quality").collect()
     taken.sort(key=lambda row: (row.doc_id, row.text or "", row.quality))
     network = ByteNetwork()
     network.fit([row.text or "" for row in taken], [row.quality for row in taken])

@@ -127,6 +127,14 @@ def test_quality_network_learns_and_scores_all_rows(docs, nothing):
     assert list(ByteNetwork().score([long, "x", None])) == pytest.approx(alone, abs=1e-6)
 
 
+def test_quality_is_learnt_from_long_texts_too(spark):
+    texts = [(k, ("a calm and even sentence. " if k % 2 else "BUY!!! $$$ now >>> ") * (350 + k)) for k in range(24)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(16)], "doc_id long, quality int")
+    scores = score_quality(docs, train_quality_network(docs, labels)).collect()
+    assert all((row.score > 0.5) == (row.doc_id % 2 == 1) and row.score != 0.5 for row in scores)
+
+
 def test_language_of_held_out_texts(docs, nothing):
     spark = docs.sparkSession
     # Made-up texts from a few words of each language.
