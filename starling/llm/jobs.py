@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.llm.collocations import mine_collocations
 from starling.llm.exact_dedup import mark_exact_copies
 from starling.llm.jaccard_join import similarity_components
 from starling.llm.language import identify_language, language_profiles
@@ -16,7 +17,9 @@ from starling.llm.mixing import mix_sources
 from starling.llm.nearest import nearest_neighbours
 from starling.llm.packing import pack_documents
 from starling.llm.quality import score_quality, train_quality_network
+from starling.llm.ranked_search import rank_documents
 from starling.llm.secrets_scan import example_findings, find_secrets, train_secret_model
+from starling.llm.sharding import assign_shards
 from starling.sources.tables import table_path
 
 
@@ -102,3 +105,24 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that every document names or quotes."""
     return find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return mine_collocations(_table(spark, tables_dir, "documents"))
+
+
+def shard_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document in a shuffle over 24 shards with equally many rows."""
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return assign_shards(docs, ["doc_id", "size", "text_crc32"], shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
