@@ -35,7 +35,7 @@ LONGEST = 4
 UNKNOWN = "und"
 PIECE_END = re.compile(rb"[.,;:!?\x0a-\x0d]")
 BITS_PER_GRAM, MOST_BITS = 16, 1 << 26
-HELD_GRAMS, HELD_PHRASES = 1 << 22, 300_000  # counted in a task before they are passed on
+HELD_GRAMS, HELD_PHRASES = 1 << 22, 1 << 20  # counted in a task before they are passed on
 
 # What a byte is: 0 part of a word, 1 a blank, 2 the end of a piece.
 _KIND = np.zeros(256, np.uint8)
@@ -103,8 +103,18 @@ class Words:
         model[differs] = np.flatnonzero(differs)
         return model
 
-    def phrase(self, first: int, width: int) -> bytes:
-        return b" ".join(self.data[self.starts[first] : self.ends[first + width - 1]].split())
+    def phrases(self, first: np.ndarray, width: int) -> pa.Array:
+        """The runs of ``width`` words from the given first ones, with one blank between words."""
+        word = (first[:, None] + np.arange(width)).ravel()
+        length = self.ends[word] - self.starts[word]
+        size = length.copy()
+        size.reshape(-1, width)[:, :-1] += 1
+        ends = np.cumsum(size)
+        step = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - size, size)
+        letters = self.bytes[np.repeat(self.starts[word], size) + step]
+        letters[step == np.repeat(length, size)] = 0x20
+        offsets = np.concatenate([[0], ends[width - 1 :: width]]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
 
 
 class Bitmap:
@@ -198,35 +208,36 @@ def _count_fingerprints(texts: DataFrame, choose: Callable[[Words], Iterator[np.
 def _count_phrases(texts: DataFrame, frequent: Bitmap, longest: int, bits: int) -> DataFrame:
     """Exact counts, by their text, of all phrases whose fingerprint may be frequent."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[tuple[str, bytes, int]] = Counter()
+    keys = ["lang", "phrase", "words"]
 
-        def table() -> pa.RecordBatch:
-            langs, phrases, widths = zip(*found, strict=True)
-            columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(widths, pa.int32()), pa.array(found.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "a"])
+    def added(tables: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(tables).group_by(keys).aggregate([("a", "sum")]).rename_columns([*keys, "a"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[pa.Table] = []
         for block, langs in _blocks(batches, bits):
-            numbers = block.numbers()
+            numbers, names = block.numbers(), pa.array(langs, pa.string())
             for width in range(1, longest + 1):
                 first, grams = block.runs(width)
                 kept = frequent.holds(grams)
                 first = first[kept]
                 _, pointer, same = np.unique(grams[kept], return_index=True, return_inverse=True)
-                model = first[pointer][same]
+                pointer = first[pointer]
+                model = pointer[same]
                 unlike = block.seeds[first] != block.seeds[model]
                 for k in range(width):
                     unlike |= numbers[first + k] != numbers[model + k]
                 times = np.bincount(same[~unlike], minlength=len(pointer))
-                for place, n in zip(first[pointer].tolist(), times.tolist(), strict=True):
-                    found[langs[block.text[place]], block.phrase(place, width), width] += n
-                for place in first[unlike].tolist():
-                    found[langs[block.text[place]], block.phrase(place, width), width] += 1
-            if len(found) > HELD_PHRASES:
-                yield table()
-                found.clear()
+                places = np.concatenate([pointer, first[unlike]])
+                times = np.concatenate([times, np.ones(len(places) - len(times), np.int64)])
+                columns = [names.take(pa.array(block.text[places])), block.phrases(places, width), pa.array(np.full(len(places), width, np.int32)), pa.array(times)]
+                found.append(pa.table(columns, [*keys, "a"]))
+            if sum(map(len, found)) > HELD_PHRASES:
+                found = [added(found)]
+                if len(found[0]) > HELD_PHRASES // 2:
+                    yield from found.pop().to_batches(1 << 16)
         if found:
-            yield table()
+            yield from added(found).to_batches(1 << 16)
 
     counted = texts.mapInArrow(run, "lang string, phrase binary, words int, a long").groupBy("lang", "phrase", "words")
     return counted.agg(F.sum("a").alias("a")).withColumn("phrase", F.col("phrase").cast("string"))

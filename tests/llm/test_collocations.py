@@ -63,7 +63,7 @@ def test_nothing_to_find(spark):
 def test_equal_runs_have_equal_fingerprints():
     words = Words([b"a bb c. a bb", b"x a  BB c"], ["en", "en"])
     first, grams = words.runs(2)
-    assert [words.phrase(k, 2) for k in first.tolist()] == [b"a bb", b"bb c", b"a bb", b"x a", b"a bb", b"bb c"]
+    assert words.phrases(first, 2).to_pylist() == [b"a bb", b"bb c", b"a bb", b"x a", b"a bb", b"bb c"]
     assert grams[0] == grams[2] == grams[4] and grams[1] == grams[5] and len(np.unique(grams)) == 3
 
 
