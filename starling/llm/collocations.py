@@ -35,7 +35,7 @@ LONGEST = 4
 UNKNOWN = "und"
 PIECE_END = re.compile(rb"[.,;:!?\x0a-\x0d]")
 BITS_PER_GRAM, MOST_BITS = 16, 1 << 26
-HELD_GRAMS, HELD_PHRASES = 1 << 22, 1 << 20  # counted in a task before they are passed on
+HELD_GRAMS, HELD_PHRASES = 1 << 20, 1 << 18  # counted in a task before they are passed on
 
 # What a byte is: 0 part of a word, 1 a blank, 2 the end of a piece.
 _KIND = np.zeros(256, np.uint8)

@@ -102,10 +102,14 @@ def _encode(docs: DataFrame, rank_file: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(rank_file)
         for batch in batches:
-            ids = [[*encoder.encode(text or ""), end_id] for text in batch.column(2).to_pylist()]
-            packed = [array("H" if max(own) < 1 << 16 else "I", own).tobytes() for own in ids]
+            tokens, packed = [], []
+            for text in batch.column(2):  # a list of ids takes many times the memory of their bytes, so one at a time
+                ids = encoder.encode(text.as_py() or "")
+                ids.append(end_id)
+                tokens.append(len(ids))
+                packed.append(array("H" if max(ids) < 1 << 16 else "I", ids).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(map(len, ids), pa.int64()), pa.array(packed, pa.binary())],
+                [batch.column(0), batch.column(1), pa.array(tokens, pa.int64()), pa.array(packed, pa.binary())],
                 ["doc_id", "source", "tokens", "packed"],
             )
 
