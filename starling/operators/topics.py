@@ -1,8 +1,7 @@
 """Topic model, word vectors and topic-based retrieval scores.
 
-The topic model is Spark ML's online LDA and the word vectors Spark ML's
-Word2Vec; both keep their model (topics x terms, terms x size) on the driver
-by design, so the vocabulary bounds the driver's memory. Everything that grows
+The word vectors are those of Spark ML's Word2Vec, which keeps them on the
+driver by design, so the vocabulary bounds the driver's memory. Everything that grows
 with the number of reviews (term counts, review topics, scores) stays in
 DataFrames. A retrieval query is a handful of topic weights broadcast against
 one scan of the review-topic table, so many queries share that scan.
@@ -10,18 +9,17 @@ one scan of the review-topic table, so many queries share that scan.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions.vectors import cosine
+from starling.operators import lda
 from starling.operators.embeddings import train_word2vec
 from starling.operators.metrics import minmax_scale
 
@@ -33,61 +31,13 @@ class UnknownQueryWord(ValueError):
     """The query word has no vector or no topic weight."""
 
 
-def count_vectors(bow: DataFrame, terms: list[str]) -> tuple[DataFrame, CountVectorizerModel]:
-    """Sparse count vectors per review over ``terms`` (the fitted vocabulary)."""
-    repeated = bow.select("review_id", F.explode(F.array_repeat("term", F.col("count").cast("int"))).alias("term"))
-    docs = repeated.groupBy("review_id").agg(F.collect_list("term").alias("_terms"))
-    model = CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="features")
-    return model.transform(docs).select("review_id", "features"), model
-
-
-def fit_lda(features: DataFrame, k: int = N_TOPICS, passes: int = 20, seed: int = 0,
-            learning_offset: float = 50.0, learning_decay: float = 0.7) -> LocalLDAModel:
-    """Online variational LDA; each iteration is one pass over the corpus."""
-    lda = LDA(
-        k=k,
-        maxIter=passes,
-        seed=seed,
-        optimizer="online",
-        learningOffset=learning_offset,
-        learningDecay=learning_decay,
-        subsamplingRate=1.0,
-        docConcentration=[1.0 / k],
-        topicConcentration=1.0 / k,
-        optimizeDocConcentration=False,
-        featuresCol="features",
-    )
-    return lda.fit(features)
-
-
-def topic_term_table(spark: SparkSession, model: LocalLDAModel, terms: list[str]) -> DataFrame:
-    """(topic, term, weight) of the unnormalised topic-term weights.
-
-    The fitted weights already live on the driver inside the model; this
-    turns them into a table once.
-    """
-    matrix = model.topicsMatrix().toArray()  # vocabSize x k
-    vocab = np.asarray(terms, dtype=object)
-    k = matrix.shape[1]
-    frame = pd.DataFrame(
-        {
-            "topic": np.repeat(np.arange(k, dtype=np.int32), len(vocab)),
-            "term": np.tile(vocab, k),
-            "weight": matrix.T.reshape(-1).astype(np.float64),
-        }
-    )
-    return spark.createDataFrame(frame, "topic int, term string, weight double")
-
-
-def review_topics(model: LocalLDAModel, features: DataFrame, reviews: DataFrame, k: int = N_TOPICS) -> DataFrame:
+def review_topics(weights: np.ndarray, lists: DataFrame, reviews: DataFrame) -> DataFrame:
     """Topic distribution per review; reviews without counted terms get the uniform one."""
-    inferred = model.transform(features).select(
-        "review_id", vector_to_array("topicDistribution").alias("topics")
-    )
-    total = F.aggregate("topics", F.lit(0.0), lambda a, v: a + v)
+    k = weights.shape[1]
+    inferred = lda.infer_topics(lists, weights)
     uniform = F.array_repeat(F.lit(1.0 / k), k)
     return reviews.select("review_id").join(inferred, "review_id", "left").select(
-        "review_id", F.when(F.coalesce(total, F.lit(0.0)) > 0, F.col("topics")).otherwise(uniform).alias("topics")
+        "review_id", F.coalesce("topics", uniform).alias("topics")
     )
 
 
@@ -173,13 +123,17 @@ def topic_word_weights(topic_terms: DataFrame, word: str) -> DataFrame:
     return found
 
 
-def multi_query_words(vocab: DataFrame, vectors: DataFrame, label_words: Sequence[str], extra: Sequence[str]) -> list[str]:
-    """Lower-cased label entries that are vocabulary terms with a vector, plus ``extra``."""
-    spark = vocab.sparkSession
-    wanted = spark.createDataFrame([(w.lower(),) for w in label_words], "term string").distinct()
-    present = wanted.join(vocab.select("term"), "term", "left_semi").join(vectors.select("term"), "term", "left_semi")
-    words = sorted(r["term"] for r in present.collect())
-    for word in extra:
-        if word not in words:
-            words.append(word)
-    return words
+def query_vectors(vectors: DataFrame, words: Sequence[str]) -> DataFrame:
+    """(query, vector) of all words that have a vector; a warning names the others."""
+    wanted = vectors.sparkSession.createDataFrame([(w,) for w in dict.fromkeys(words)], "query string")
+    found = vectors.select(F.col("term").alias("query"), "vector").join(F.broadcast(wanted), "query")
+    missing = sorted(r["query"] for r in wanted.join(found, "query", "left_anti").collect())
+    if missing:
+        warnings.warn(f"query words without a vector are left out: {', '.join(missing)}", stacklevel=2)
+    return found
+
+
+def known_words(vocab: DataFrame, words: Sequence[str]) -> list[str]:
+    """The words, lower-cased, that are vocabulary terms."""
+    wanted = list({w.lower() for w in words})
+    return sorted(r["term"] for r in vocab.where(F.col("term").isin(wanted)).select("term").collect())

@@ -11,17 +11,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.operators import classify, corpus, metrics, prepare, topics
+from starling.operators import classify, corpus, lda, metrics, prepare, topics
 from starling.plans.common import snapshot_from_tables
 from starling.sources.schemas import CITY_EXTRACT
+from starling.sources.stored import fingerprint, stored_model
 from starling.sources.tables import ensure_checkpoint_dir, new_run_dir, read_table, write_parquet
 
 DEFAULT_QUERY = "entertainment"
 NB_LABELS = ("beverage", "Pizza_Italian")
+REVIEWS_PER_TASK = 20_000
 
 
 def extract_from_tables(spark: SparkSession, tables_dir: str, city: str = "Toronto") -> DataFrame:
@@ -43,33 +44,57 @@ def clean_from_corpus(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 @dataclass
 class TopicFit:
+    """Tables of a fitted topic model and of the corpus it was fitted on."""
+
+    source: dict
     reviews: DataFrame
     clean: DataFrame
     vocab: DataFrame
     bow: DataFrame
-    terms: list[str]
-    features: DataFrame
-    model: LocalLDAModel
+    terms: DataFrame
     topic_terms: DataFrame
+    review_topics: DataFrame
 
 
 def fit_topics(spark: SparkSession, reviews: DataFrame, lexicon: DataFrame, stop_words: Sequence[str] = (),
                k: int = topics.N_TOPICS, passes: int = 20, seed: int = 0) -> TopicFit:
-    """Token pipeline and topic model over ``reviews`` (checkpointed between stages)."""
-    ensure_checkpoint_dir(spark)
-    clean = clean_from_corpus(reviews, lexicon).checkpoint()
-    vocab = corpus.vocabulary(clean, lexicon, stop_words).checkpoint()
-    bow = corpus.bag_of_words(clean, vocab).checkpoint()
-    # The fitted vocabulary: terms that received a count, in code-point order.
-    terms = [r["term"] for r in bow.select("term").distinct().orderBy("term").collect()]
-    features, _ = topics.count_vectors(bow, terms)
-    features = features.checkpoint()
-    model = topics.fit_lda(features, k, passes, seed)
-    topic_terms = topics.topic_term_table(spark, model, terms)
-    return TopicFit(reviews, clean, vocab, bow, terms, features, model, topic_terms)
+    """Token pipeline and topic model over ``reviews``.
+
+    The tables are stored. The same reviews and settings find them again, and nothing is fitted.
+    """
+    source = {"reviews": fingerprint(reviews), "lexicon": fingerprint(lexicon)}
+
+    def build(folder: str) -> None:
+        def keep(rows: DataFrame, name: str) -> DataFrame:
+            return spark.read.parquet(write_parquet(rows, f"{folder}/{name}"))
+
+        corpus_rows = keep(reviews, "reviews")
+        clean = keep(clean_from_corpus(corpus_rows, lexicon), "clean")
+        vocab = keep(corpus.vocabulary(clean, lexicon, stop_words), "vocab")
+        bow = keep(corpus.bag_of_words(clean, vocab), "bow")
+        terms = keep(lda.number_terms(bow), "terms")
+        # Spread over all cores however small the table is, since every pass computes much per row.
+        tasks = max(spark.sparkContext.defaultParallelism, corpus_rows.count() // REVIEWS_PER_TASK)
+        lists = keep(lda.term_lists(bow, terms).repartition(tasks, "review_id"), "lists")
+        weights = lda.fit_lda(lists, terms.count(), k, passes, seed)
+        keep(lda.weight_table(weights, terms), "topic_terms")
+        keep(topics.review_topics(weights, lists, corpus_rows), "review_topics")
+
+    settings = source | {"stop_words": sorted(stop_words), "topics": k, "passes": passes, "seed": seed}
+    folder = stored_model(spark, "topics", settings, build)
+    names = ("reviews", "clean", "vocab", "bow", "terms", "topic_terms", "review_topics")
+    return TopicFit(source, *(spark.read.parquet(f"{folder}/{name}") for name in names))
+
+
+def fit_vectors(spark: SparkSession, fit: TopicFit) -> DataFrame:
+    """Word vectors learned from the fitted corpus, stored and found again like the topics."""
+    settings = fit.source | {"size": 100, "window": 5, "min_count": 1, "seed": 1, "iterations": 1}
+    folder = stored_model(spark, "word_vectors", settings, lambda path: write_parquet(topics.word_vectors(fit.clean), f"{path}/vectors"))
+    return spark.read.parquet(f"{folder}/vectors")
 
 
 def _fit_from_tables(spark: SparkSession, tables_dir: str, city: str = "Toronto", passes: int = 20) -> TopicFit:
+    ensure_checkpoint_dir(spark)
     reviews = corpus_from_tables(spark, tables_dir, city)
     return fit_topics(spark, reviews, read_table(spark, tables_dir, "lexicon"), passes=passes)
 
@@ -110,16 +135,12 @@ def category_labels_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lda_topics_report(spark: SparkSession, tables_dir: str, city: str = "Toronto") -> DataFrame:
-    """Topic-term weights; the fitted model and the table are written to a run folder."""
-    fit = _fit_from_tables(spark, tables_dir, city)
-    run_dir = new_run_dir(spark, "lda_topics")
-    fit.model.save(f"{run_dir}/topic_model")
-    return spark.read.parquet(write_parquet(fit.topic_terms, f"{run_dir}/topic_terms"))
+    """Topic-term weights of the stored model."""
+    return _fit_from_tables(spark, tables_dir, city).topic_terms
 
 
 def review_topics_report(spark: SparkSession, tables_dir: str, city: str = "Toronto") -> DataFrame:
-    fit = _fit_from_tables(spark, tables_dir, city)
-    return topics.review_topics(fit.model, fit.features, fit.reviews)
+    return _fit_from_tables(spark, tables_dir, city).review_topics
 
 
 def topic_top_words_report(spark: SparkSession, tables_dir: str, city: str = "Toronto", n: int = 20) -> DataFrame:
@@ -135,7 +156,7 @@ def word_embeddings_report(spark: SparkSession, tables_dir: str, city: str = "To
 
 def _vectors_and_topics(spark: SparkSession, tables_dir: str, city: str):
     fit = _fit_from_tables(spark, tables_dir, city)
-    vectors = topics.word_vectors(fit.clean).checkpoint()
+    vectors = fit_vectors(spark, fit)
     topic_vectors = topics.topic_embeddings(fit.topic_terms, vectors).checkpoint()
     return fit, vectors, topic_vectors
 
@@ -153,8 +174,7 @@ def query_topics_report(spark: SparkSession, tables_dir: str, city: str = "Toron
 def semantic_retrieval_report(spark: SparkSession, tables_dir: str, city: str = "Toronto", query: str = DEFAULT_QUERY) -> DataFrame:
     fit, vectors, topic_vectors = _vectors_and_topics(spark, tables_dir, city)
     weights = topics.query_topics(topic_vectors, topics.query_vector(vectors, query))
-    review_topics = topics.review_topics(fit.model, fit.features, fit.reviews)
-    return topics.score_reviews(weights, review_topics).select("review_id", "raw", "score")
+    return topics.score_reviews(weights, fit.review_topics).select("review_id", "raw", "score")
 
 
 def _topic_weights(fit: TopicFit, query: str) -> DataFrame:
@@ -163,24 +183,22 @@ def _topic_weights(fit: TopicFit, query: str) -> DataFrame:
 
 def topic_retrieval_report(spark: SparkSession, tables_dir: str, city: str = "Toronto", query: str = DEFAULT_QUERY) -> DataFrame:
     fit = _fit_from_tables(spark, tables_dir, city)
-    review_topics = topics.review_topics(fit.model, fit.features, fit.reviews)
-    return topics.score_reviews(_topic_weights(fit, query), review_topics).select("review_id", "raw", "score")
+    return topics.score_reviews(_topic_weights(fit, query), fit.review_topics).select("review_id", "raw", "score")
 
 
 def multi_query_retrieval_report(spark: SparkSession, tables_dir: str, city: str = "Toronto",
                                  words: Sequence[str] | None = None) -> DataFrame:
-    """Semantic scores for many query words over one scan of the review topics."""
+    """Semantic scores for many query words over one scan of the review topics.
+
+    Words without a vector are named in a warning and have no rows.
+    """
     fit, vectors, topic_vectors = _vectors_and_topics(spark, tables_dir, city)
     if words is None:
         label_words = [w for needles in corpus.CATEGORY_LABELS.values() for w in needles]
-        words = topics.multi_query_words(fit.vocab, vectors, label_words, [DEFAULT_QUERY])
-    queries = [topics.query_vector(vectors, w) for w in words]
-    stacked = queries[0]
-    for q in queries[1:]:
-        stacked = stacked.unionByName(q)
-    weights = topics.query_topics(topic_vectors, stacked)
-    review_topics = topics.review_topics(fit.model, fit.features, fit.reviews)
-    return topics.score_reviews(weights, review_topics)
+        with_vector = vectors.join(fit.vocab.select("term"), "term", "left_semi")
+        words = [*topics.known_words(with_vector, label_words), DEFAULT_QUERY]
+    weights = topics.query_topics(topic_vectors, topics.query_vectors(vectors, words))
+    return topics.score_reviews(weights, fit.review_topics)
 
 
 def _labelled(reviews: DataFrame, labels: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -217,13 +235,12 @@ def nb_report_report(spark: SparkSession, tables_dir: str, city: str = "Toronto"
 
 def _scored_methods(fit: TopicFit, vectors: DataFrame, topic_vectors: DataFrame, query: str) -> DataFrame:
     """(method, review_id, raw, score) for the semantic and topic methods."""
-    review_topics = topics.review_topics(fit.model, fit.features, fit.reviews)
     semantic = topics.query_topics(topic_vectors, topics.query_vector(vectors, query)).withColumn(
         "query", F.lit("semantic")
     )
     own = _topic_weights(fit, query).withColumn("query", F.lit("topic"))
     both = semantic.select("query", "topic", "weight").unionByName(own.select("query", "topic", "weight"))
-    return topics.score_reviews(both, review_topics).withColumnRenamed("query", "method")
+    return topics.score_reviews(both, fit.review_topics).withColumnRenamed("query", "method")
 
 
 def _method_evaluation(scored: DataFrame, reviews: DataFrame, labels: DataFrame, label: str) -> DataFrame:
@@ -277,20 +294,11 @@ def review_search(spark: SparkSession, tables_dir: str, city: str = "Toronto", q
     reviews = corpus.retrieval_corpus(extract).checkpoint()
     lexicon = read_table(spark, tables_dir, "lexicon")
     fit = fit_topics(spark, reviews, lexicon, passes=passes)
-    fit.model.save(f"{run_dir}/topic_model")
-    write_parquet(fit.topic_terms, f"{run_dir}/topic_terms")
-    review_topics_path = write_parquet(
-        topics.review_topics(fit.model, fit.features, fit.reviews), f"{run_dir}/review_topics"
-    )
-    vectors = spark.read.parquet(write_parquet(topics.word_vectors(fit.clean), f"{run_dir}/word_vectors"))
-    topic_vectors = topics.topic_embeddings(spark.read.parquet(f"{run_dir}/topic_terms"), vectors).checkpoint()
+    vectors = fit_vectors(spark, fit)
+    topic_vectors = topics.topic_embeddings(fit.topic_terms, vectors).checkpoint()
     labels = corpus.category_labels(read_table(spark, tables_dir, "business"))
 
-    review_topics = spark.read.parquet(review_topics_path)
-    semantic = topics.query_topics(topic_vectors, topics.query_vector(vectors, query)).withColumn("query", F.lit("semantic"))
-    own = _topic_weights(fit, query).withColumn("query", F.lit("topic"))
-    weights = semantic.select("query", "topic", "weight").unionByName(own.select("query", "topic", "weight"))
-    scored = topics.score_reviews(weights, review_topics).withColumnRenamed("query", "method")
+    scored = _scored_methods(fit, vectors, topic_vectors, query)
     scored_path = write_parquet(scored, f"{run_dir}/scores")
     scored = spark.read.parquet(scored_path)
 
