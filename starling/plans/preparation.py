@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 
 from starling.functions.text import normalise, word_tokens
 from starling.operators import checks, prepare, snapshot
-from starling.plans.common import prepared_from_tables, read_prepared, snapshot_from_tables, write_prepared
+from starling.plans.common import prepared_from_tables, snapshot_from_tables
 from starling.sources.json_io import json_to_table
-from starling.sources.schemas import CITY_EXTRACT, RAW_TABLES
+from starling.sources.schemas import CITY_EXTRACT, PREPARED, PREPARED_COLUMNS, RAW_TABLES
 from starling.sources.tables import new_run_dir, read_table, write_parquet
+from starling.sources.versioned import VersionedTable, shared_table
 
 EXPORTED_TABLES = ("business", "reviewer", "review")
 
 
 def written_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The snapshot, from a new table that holds usable and quarantined reviews in two partitions."""
+    """The snapshot, from a table that holds usable and quarantined reviews in two parts.
+
+    A rerun over the same folder replaces what the table's readers see.
+    """
     checked = snapshot.checked_versions(read_table(spark, tables_dir, "review")).drop("has_text")
     checked = checked.withColumn("usable", F.col("reason").isNull())
-    path = write_parquet(checked, f"{new_run_dir(spark, 'review_snapshot')}/reviews", ["usable"])
-    return spark.read.schema(checked.schema).parquet(path).where("usable").select(*snapshot.SNAPSHOT_COLUMNS)
+    table = VersionedTable(spark, shared_table(spark, "review_snapshot", tables_dir), checked.schema, ["usable"])
+    table.write(checked)
+    return table.read(lambda part: part[0]).select(*snapshot.SNAPSHOT_COLUMNS)
 
 
 def review_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,13 +67,14 @@ def prepare_reviews_job(
     validation_year: int = 2015,
     test_year: int = 2016,
 ) -> DataFrame:
-    """Prepared city splits, written partitioned by (city, split) and read back."""
-    run_dir = new_run_dir(spark, "prepare_reviews")
-    path = write_prepared(
-        prepared_from_tables(spark, tables_dir, cities, min_reviews, validation_year, test_year),
-        f"{run_dir}/prepared",
-    )
-    return read_prepared(spark, path)
+    """Prepared city splits, in a table with a part for each city and split.
+
+    A rerun replaces the parts of its cities and leaves other cities as they are.
+    """
+    prepared = prepared_from_tables(spark, tables_dir, cities, min_reviews, validation_year, test_year)
+    table = VersionedTable(spark, shared_table(spark, "prepared_reviews", tables_dir), PREPARED, ["city", "split"])
+    table.write(prepared, lambda part: part[0] in cities)
+    return table.read(lambda part: part[0] in cities).select(*PREPARED_COLUMNS)
 
 
 def city_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 Messages are parsed as JSON variants, so a JSON integer rating can be told
 apart from a quoted one. Invalid messages go to a quarantine table with the
 reason. Valid messages are appended, per micro-batch and exactly once, to a
-change log keyed by review_id; the current review table is the snapshot
-with, for each review_id, the valid message of the largest feed offset
-applied on top (merge on read). Producer retries carry byte-identical
-payloads and are dropped by keeping the smallest offset of each payload, so
+change log, and upserted into the review table, which is kept in buckets of
+review_id. A review keeps the distinct messages that named it; the one of the
+largest feed offset is its current version. Producer retries carry
+byte-identical payloads and count with the smallest offset of each payload, so
 the result depends neither on arrival order nor on batch boundaries.
 """
 
@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators.snapshot import STANDARD_DATE_FORMAT, current_versions, review_snapshot
+from starling.operators.snapshot import STANDARD_DATE_FORMAT, checked_versions, current_versions, review_snapshot
 from starling.sources.schemas import REVIEW_FEED
 from starling.sources.tables import ensure_checkpoint_dir, new_run_dir, read_table, stream_source
+from starling.sources.versioned import KeyedTable
 from starling.streaming.commit_log import commit_batch, read_committed
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -28,6 +29,13 @@ CHANGE_SCHEMA = (
     "review_ts timestamp, review_date date"
 )
 CHANGE_COLUMNS = [part.split(" ")[0] for part in CHANGE_SCHEMA.split(", ")]
+REVIEW_COLUMNS = ["user_id", "business_id", "stars", "useful", "funny", "cool", "text", "review_ts", "review_date"]
+REVIEW_TYPES = (
+    "user_id string, business_id string, stars int, useful bigint, funny bigint, cool bigint, text string, "
+    "review_ts timestamp, review_date date"
+)
+MESSAGES = f"array<struct<feed_offset bigint, payload_hash string, {REVIEW_TYPES}>>"
+REVIEWS_PER_BUCKET, MOST_BUCKETS = 500_000, 20_000
 QUARANTINE_SCHEMA = "feed_offset bigint, feed_partition int, payload string, reason string"
 
 
@@ -117,7 +125,51 @@ def merge_changes(review: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(applied)
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def review_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The review table under ``state_dir``: loaded reviews with the feed messages that named them.
+
+    ``hidden`` reviews have no usable loaded version and show only once a message names them.
+    """
+    schema = _schema(spark, f"review_id string, {REVIEW_TYPES}, versions bigint, hidden boolean, messages {MESSAGES}")
+    return KeyedTable(spark, f"{state_dir}/reviews", schema, "review_id")
+
+
+def start_review_table(table: KeyedTable, review: DataFrame) -> None:
+    """Fill a new review table with the loaded reviews."""
+    rows = checked_versions(review).select(
+        "review_id", *REVIEW_COLUMNS, "versions", F.col("reason").isNotNull().alias("hidden"), F.array().cast(MESSAGES).alias("messages")
+    )
+    buckets = min(max(8, review.count() // REVIEWS_PER_BUCKET), MOST_BUCKETS)
+    table.replace(rows, buckets, {"batch": -1})
+
+
+def add_messages(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows with new messages; repeated payloads keep their smallest offset."""
+    message = F.struct("feed_offset", "payload_hash", *REVIEW_COLUMNS)
+    new = changes.groupBy("review_id").agg(F.collect_list(message).cast(MESSAGES).alias("_new"))
+    none = F.array().cast(MESSAGES)
+    joined = rows.join(new, "review_id", "full").withColumn(
+        "_all", F.array_distinct(F.concat(F.coalesce("messages", none), F.coalesce("_new", none)))
+    )
+    earlier = lambda m: F.exists("_all", lambda o: (o["payload_hash"] == m["payload_hash"]) & (o["feed_offset"] < m["feed_offset"]))
+    return joined.select(
+        "review_id", *REVIEW_COLUMNS, F.coalesce("versions", F.lit(0).cast("long")).alias("versions"),
+        F.coalesce("hidden", F.lit(True)).alias("hidden"), F.filter("_all", lambda m: ~earlier(m)).alias("messages"),
+    )
+
+
+def shown_reviews(table: KeyedTable) -> DataFrame:
+    """The current version of every review in the table."""
+    rows = table.read().where("not hidden or size(messages) > 0").withColumn("_last", F.array_max("messages"))
+    fed = F.col("_last").isNotNull()
+    return rows.select(
+        "review_id", *[F.when(fed, F.col(f"_last.{name}")).otherwise(F.col(name)).alias(name) for name in REVIEW_COLUMNS],
+        F.when(fed, "feed").otherwise("snapshot").alias("source"), F.col("_last.feed_offset").alias("feed_offset"),
+        (F.col("versions") + F.size("messages")).alias("versions"),
+    )
+
+
+def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
     folder, pattern = stream_source(spark, tables_dir, "review_feed")
     return (
         spark.readStream.schema(REVIEW_FEED)
@@ -127,8 +179,12 @@ def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
     )
 
 
-def run_feed_ingest(spark: SparkSession, tables_dir: str, state_dir: str) -> None:
-    """Start or resume the feed stream over ``state_dir`` and process all available messages."""
+def run_feed_ingest(spark: SparkSession, tables_dir: str, state_dir: str, table: KeyedTable | None = None,
+                    max_files_per_trigger: int = 100) -> None:
+    """Start or resume the feed stream over ``state_dir`` and process all available messages.
+
+    They are also upserted into ``table``, if given.
+    """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(batch.orderBy("feed_offset")).persist()
@@ -139,10 +195,12 @@ def run_feed_ingest(spark: SparkSession, tables_dir: str, state_dir: str) -> Non
         )
         valid = parsed.filter(F.col("reason").isNull()).drop("reason", "payload")
         commit_batch(distinct_payloads(valid).select(*CHANGE_COLUMNS), f"{state_dir}/changes", batch_id)
+        if table and table.note()["batch"] < batch_id:  # a replayed batch is not applied again
+            table.upsert(distinct_payloads(valid), add_messages, {"batch": batch_id})
         parsed.unpersist()
 
     query = (
-        feed_stream(spark, tables_dir)
+        feed_stream(spark, tables_dir, max_files_per_trigger)
         .writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{state_dir}/stream_checkpoint")
         .trigger(availableNow=True)
@@ -161,9 +219,13 @@ def quarantined_messages(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_committed(spark, f"{state_dir}/quarantine", _schema(spark, QUARANTINE_SCHEMA))
 
 
-def ingest_review_feed(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Entry point: start (new ``state_dir``) or resume the feed ingest, then return the table."""
+def ingest_review_feed(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                       max_files_per_trigger: int = 100) -> DataFrame:
+    """Entry point: start (new ``state_dir``) or resume the feed ingest, then return the review table."""
     ensure_checkpoint_dir(spark)
     state = state_dir or new_run_dir(spark, "ingest_review_feed")
-    run_feed_ingest(spark, tables_dir, state)
-    return current_reviews(spark, tables_dir, state)
+    table = review_table(spark, state)
+    if not table.exists():
+        start_review_table(table, read_table(spark, tables_dir, "review"))
+    run_feed_ingest(spark, tables_dir, state, table, max_files_per_trigger)
+    return shown_reviews(table)
