@@ -36,8 +36,10 @@ def encoded(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.join(users, "user_id").join(items, "business_id")
 
 
-def fit_als(ratings: DataFrame, rank: int = 5, iterations: int = 20, reg: float = 0.01, seed: int = 0) -> ALSModel:
-    """Fit on (user_code, business_code, rating) rows; every row counts."""
+def fit_als(ratings: DataFrame, rank: int = 5, iterations: int = 20, reg: float = 0.01, seed: int = 0) -> ALSModel | None:
+    """Fit on (user_code, business_code, rating) rows; every row counts. Without rows there is no model."""
+    if ratings.isEmpty():
+        return None
     als = ALS(
         rank=rank,
         maxIter=iterations,
@@ -57,8 +59,11 @@ def rating_rows(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return encoded(rows, codes).withColumn("rating", F.col("stars_review").cast("double"))
 
 
-def factor_table(model: ALSModel, codes: DataFrame) -> DataFrame:
+def factor_table(model: ALSModel | None, codes: DataFrame) -> DataFrame:
     """(kind, code, id, factors) for every fitted user and business."""
+    if model is None:
+        return codes.sparkSession.createDataFrame([], "kind string, code int, id string, factors array<double>")
+
     def side(kind: str, factors: DataFrame) -> DataFrame:
         ids = codes.filter(F.col("kind") == kind).select("code", "id")
         return factors.select(F.col("id").alias("code"), F.col("features").cast("array<double>").alias("factors")).join(
@@ -68,8 +73,10 @@ def factor_table(model: ALSModel, codes: DataFrame) -> DataFrame:
     return side("user", model.userFactors).unionByName(side("business", model.itemFactors))
 
 
-def predict(model: ALSModel, rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """One uncapped prediction per input row; rows with unknown codes drop."""
+def predict(model: ALSModel | None, rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """One uncapped prediction per input row; rows with unknown codes drop, without a model all do."""
+    if model is None:
+        return rating_rows(rows, codes).withColumn("prediction", F.lit(None).cast("double")).limit(0)
     return model.transform(rating_rows(rows, codes)).withColumn("prediction", F.col("prediction").cast("double"))
 
 

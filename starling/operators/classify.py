@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bernoulli_nb_scores(presence: DataFrame, labelled: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(review_id, label, y, probability) for every labelled review.
+def train_bernoulli_nb(presence: DataFrame, labelled: DataFrame, vocab: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The classifier as two tables: its terms (label, term, d1, d0) and its classes, one row per label.
 
     ``presence`` is (review_id, term), one row per term a review contains;
     ``labelled`` is (review_id, label, y) with y in {0, 1}; ``vocab`` lists
-    every vocabulary term. Training and scoring use the same reviews.
+    every vocabulary term. ``d1`` and ``d0`` are what a term adds to the log-scores.
     """
     classes = labelled.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"), F.sum("y").cast("double").alias("n1")
@@ -39,20 +39,23 @@ def bernoulli_nb_scores(presence: DataFrame, labelled: DataFrame, vocab: DataFra
     base = probs.groupBy("label").agg(
         F.sum(F.log(1 - F.col("p1"))).alias("base1"), F.sum(F.log(1 - F.col("p0"))).alias("base0")
     )
-    deltas = probs.select(
+    terms = probs.select(
         "label",
         "term",
         (F.log("p1") - F.log(1 - F.col("p1"))).alias("d1"),
         (F.log("p0") - F.log(1 - F.col("p0"))).alias("d0"),
     )
-    per_review = presence.join(labelled.select("review_id", "label"), "review_id").join(deltas, ["label", "term"]).groupBy(
-        "review_id", "label"
-    ).agg(F.sum("d1").alias("d1"), F.sum("d0").alias("d0"))
-    scored = (
-        labelled.join(per_review, ["review_id", "label"], "left")
-        .join(F.broadcast(classes), "label")
-        .join(F.broadcast(base), "label")
-    )
+    return terms, classes.join(base, "label", "left").fillna(0.0, ["base1", "base0"])
+
+
+def apply_bernoulli_nb(terms: DataFrame, classes: DataFrame, presence: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(review_id, label, y, probability) of ``reviews`` (review_id, label, y) under a trained classifier.
+
+    Terms that the classifier doesn't know are ignored, and a review without any known term
+    is scored as having none. ``y`` is passed on and may be null.
+    """
+    per_review = presence.join(terms, "term").groupBy("review_id", "label").agg(F.sum("d1").alias("d1"), F.sum("d0").alias("d0"))
+    scored = reviews.join(per_review, ["review_id", "label"], "left").join(F.broadcast(classes), "label")  # one row per label
     s1 = F.log(F.col("n1") / F.col("n")) + F.col("base1") + F.coalesce("d1", F.lit(0.0))
     s0 = F.log(F.col("n0") / F.col("n")) + F.col("base0") + F.coalesce("d0", F.lit(0.0))
     probability = (
@@ -61,3 +64,9 @@ def bernoulli_nb_scores(presence: DataFrame, labelled: DataFrame, vocab: DataFra
         .otherwise(1.0 / (1.0 + F.exp(s0 - s1)))
     )
     return scored.select("review_id", "label", F.col("y").cast("int").alias("y"), probability.alias("probability"))
+
+
+def bernoulli_nb_scores(presence: DataFrame, labelled: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(review_id, label, y, probability) for every labelled review, trained on the same reviews."""
+    terms, classes = train_bernoulli_nb(presence, labelled, vocab)
+    return apply_bernoulli_nb(terms, classes, presence, labelled)

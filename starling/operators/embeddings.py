@@ -42,8 +42,12 @@ def profile_embeddings(documents: DataFrame, size: int = 100, window: int = 10,
     """(user_id, vector) from ``documents`` rows of (user_id, tokens), any number per user.
 
     ``order_by`` names columns giving the documents a unique order (default:
-    user_id and the tokens themselves), which makes training repeatable.
+    user_id and the tokens themselves), which makes training repeatable. Users without
+    any token get a vector of zeros.
     """
+    users, zero = documents.select("user_id").distinct(), F.array_repeat(F.lit(0.0), size)
+    if documents.where(F.size(column) > 0).isEmpty():
+        return users.withColumn("vector", zero)
     keys = order_by or ["user_id", column]
     model = train_word2vec(
         documents, keys, column, partitions,
@@ -57,8 +61,8 @@ def profile_embeddings(documents: DataFrame, size: int = 100, window: int = 10,
         F.array_sort(F.collect_list(F.struct("term", "n", "vec"))).alias("_terms"),
         F.sum("n").alias("_total"),
     )
-    zero = F.array_repeat(F.lit(0.0), size)
     summed = F.aggregate(
         "_terms", zero, lambda acc, t: F.zip_with(acc, t["vec"], lambda a, b: a + t["n"] * b)
     )
-    return per_user.select("user_id", F.transform(summed, lambda v: v / F.col("_total")).alias("vector"))
+    means = per_user.select("user_id", F.transform(summed, lambda v: v / F.col("_total")).alias("vector"))
+    return users.join(means, "user_id", "left").select("user_id", F.coalesce("vector", zero).alias("vector"))

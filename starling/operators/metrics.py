@@ -32,7 +32,8 @@ def rating_errors(predictions: DataFrame, group_by: Sequence[str] = ()) -> DataF
     """mape, mae, root_mae and rmse of model and baseline, per group and method.
 
     ``predictions`` needs stars, prediction and baseline. Both methods are
-    scored in one aggregation over a two-row explode.
+    scored in one aggregation over a two-row explode. Without groups there are always
+    two rows, with zero ``rows`` and null errors when nothing was scored.
     """
     long = predictions.select(
         *group_by,
@@ -44,7 +45,11 @@ def rating_errors(predictions: DataFrame, group_by: Sequence[str] = ()) -> DataF
             )
         ).alias("m"),
     ).select(*group_by, "y", "m.method", "m.p")
-    return long.groupBy(*group_by, "method").agg(*rating_error_columns(F.col("p"), F.col("y")))
+    errors = long.groupBy(*group_by, "method").agg(*rating_error_columns(F.col("p"), F.col("y")))
+    if group_by:
+        return errors
+    methods = predictions.sparkSession.createDataFrame([("model",), ("baseline",)], "method string")
+    return methods.join(errors, "method", "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("long")))
 
 
 def replicate_errors(predictions: DataFrame, samples: DataFrame, draws: int) -> DataFrame:

@@ -47,7 +47,7 @@ def als_predict_report(spark: SparkSession, tables_dir: str, city: str = "Toront
 def _evaluate(train: DataFrame, held: DataFrame, codes: DataFrame, held_split: str, rank: int, iterations: int,
               reg: float, seed: int, model_path: str | None = None) -> DataFrame:
     model = _fit(train, codes, rank, iterations, reg, seed)
-    if model_path:
+    if model and model_path:
         model.save(model_path)
     return als.split_errors(als.predict(model, train, codes), "train").unionByName(
         als.split_errors(als.predict(model, held, codes), held_split)

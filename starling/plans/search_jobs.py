@@ -233,6 +233,38 @@ def nb_report_report(spark: SparkSession, tables_dir: str, city: str = "Toronto"
     return nb_report(nb_scores_report(spark, tables_dir, city))
 
 
+def nb_held_out(spark: SparkSession, tables_dir: str, city: str = "Toronto", labels: Sequence[str] = NB_LABELS) -> DataFrame:
+    """Whole job: label every review outside the retrieval corpus with the classifier trained on the corpus.
+
+    Writes the classifier, the scores, which are returned, and their accuracy, average
+    precision and log loss over the reviews of known businesses.
+    """
+    ensure_checkpoint_dir(spark)
+    run_dir = new_run_dir(spark, "nb_held_out")
+
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write_parquet(rows, f"{run_dir}/{name}"))
+
+    lexicon = read_table(spark, tables_dir, "lexicon")
+    truth = corpus.category_labels(read_table(spark, tables_dir, "business"))
+    reviews = keep(corpus_from_tables(spark, tables_dir, city).select("review_id", "business_id", "text"), "corpus")
+    clean = keep(clean_from_corpus(reviews, lexicon), "clean")
+    vocab = keep(corpus.vocabulary(clean, lexicon), "vocabulary")
+    terms, classes = classify.train_bernoulli_nb(
+        corpus.bag_of_words(clean, vocab).select("review_id", "term"), _labelled(reviews, truth, labels), vocab
+    )
+    terms, classes = keep(terms, "classifier_terms"), keep(classes, "classifier_classes")
+
+    others = snapshot_from_tables(spark, tables_dir).where("text is not null").select("review_id", "business_id", "text")
+    others = keep(others.join(reviews.select("review_id"), "review_id", "left_anti"), "other_reviews")
+    presence = corpus.bag_of_words(clean_from_corpus(others, lexicon), vocab).select("review_id", "term")
+    pairs = F.array(*[F.struct(F.lit(name).alias("label"), F.col(name).alias("y")) for name in labels])
+    asked = others.join(truth, "business_id", "left").select("review_id", F.explode(pairs).alias("l")).select("review_id", "l.*")
+    scores = keep(classify.apply_bernoulli_nb(terms, classes, presence, asked), "scores")
+    write_parquet(nb_report(scores.where("y is not null")), f"{run_dir}/report")
+    return scores
+
+
 def _scored_methods(fit: TopicFit, vectors: DataFrame, topic_vectors: DataFrame, query: str) -> DataFrame:
     """(method, review_id, raw, score) for the semantic and topic methods."""
     semantic = topics.query_topics(topic_vectors, topics.query_vector(vectors, query)).withColumn(

@@ -16,18 +16,16 @@ CORRUPT = "_corrupt_record"
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows of the JSON-lines files under ``path``, plus ``_corrupt_record`` for bad lines.
+    """Rows of the JSON-lines files under ``path``, plus ``_corrupt_record`` for lines that are no JSON object.
 
     Times without an offset are UTC.
     """
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
-    return (
-        spark.read.schema(with_corrupt)
-        .option("mode", "PERMISSIVE")
-        .option("timeZone", "UTC")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .json(path)
-    )
+    options = {"mode": "PERMISSIVE", "timeZone": "UTC", "columnNameOfCorruptRecord": CORRUPT}
+    # Lines are parsed one by one: Spark's JSON source would make rows of the objects in an array.
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    rows = lines.select("value", F.from_json("value", with_corrupt, options).alias("row")).select("value", "row.*")
+    return rows.withColumn(CORRUPT, F.when(F.ltrim("value").startswith("{"), F.col(CORRUPT)).otherwise(F.col("value"))).drop("value")
 
 
 def json_to_table(spark: SparkSession, path: str, schema: StructType, table_path: str,
