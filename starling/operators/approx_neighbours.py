@@ -16,7 +16,7 @@ import random
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.operators.neighbours import sparse_pair_similarity
+from starling.operators.neighbours import pack_vectors, sparse_pair_similarity
 from starling.operators.sampling import row_index
 
 SIGNATURE_BITS = 62
@@ -68,7 +68,7 @@ def approx_similar_users(vectors: DataFrame, k: int = 10, window: int = 8, order
     found = left.join(right, ["_order", "row_index"]).select("user_id", "other_user_id")
     both = found.unionByName(found.select(F.col("other_user_id").alias("user_id"), F.col("user_id").alias("other_user_id")))
     candidates = both.distinct()
-    scored = sparse_pair_similarity(candidates, vectors)
+    scored = sparse_pair_similarity(candidates, pack_vectors(vectors))
     best = Window.partitionBy("user_id").orderBy(F.col("similarity").desc(), F.col("other_user_id").asc())
     return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         "user_id", "other_user_id", "similarity", F.col("rank").cast("int")

@@ -15,14 +15,22 @@ no candidate is ever capped or sampled.
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions.text import normalise
 from starling.functions.vectors import cosine
+from starling.operators.sampling import row_index
+from starling.sources.tables import ensure_checkpoint_dir
 
 SIMILARITY_DECIMALS = 9
 PERCENTILE = 0.8
+USERS_TOGETHER = 2000
 
 
 def train_rows(prepared: DataFrame, city: str) -> DataFrame:
@@ -172,26 +180,57 @@ def user_pairs(candidates: DataFrame) -> DataFrame:
     return candidates.select("user_id", "other_user_id").distinct()
 
 
-def sparse_pair_similarity(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+class PackedVectors(NamedTuple):
+    """One row per user with integer term codes and their weights; the number of terms and of blocks of users."""
+
+    users: DataFrame
+    terms: int
+    blocks: int
+
+
+def pack_vectors(vectors: DataFrame) -> PackedVectors:
+    """Pack sparse (user_id, term, weight) vectors, to be used for any number of similarities."""
+    ensure_checkpoint_dir(vectors.sparkSession)
+    vectors = vectors.select("user_id", "term", "weight").checkpoint()
+    codes = row_index(vectors.select("term").distinct(), order_by=("term",)).select("term", F.col("row_index").alias("code"))
+    packed = vectors.join(codes, "term").groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("code", "weight"))).alias("_e"))
+    packed = packed.select("user_id", F.col("_e.code").alias("codes"), F.col("_e.weight").alias("weights")).checkpoint()
+    return PackedVectors(packed, codes.count(), max(1, math.ceil(packed.count() / USERS_TOGETHER)))
+
+
+def sparse_pair_similarity(pairs: DataFrame, vectors: PackedVectors) -> DataFrame:
     """Cosine of unit-length sparse vectors for each (user_id, other_user_id) pair.
 
-    ``vectors`` is (user_id, term, weight) with unit norm per user. Cosine is
-    symmetric, so each unordered pair is scored once: it is joined to the
-    first user's terms, then to the second user's weight for the same term on
-    (user, term), and summed. Pairs sharing no term get 0. Rounded to 9 places.
+    Cosine is symmetric, so
+    each unordered pair is scored once. Users are dealt to blocks, and the pairs of two
+    blocks meet the packed vectors of both, so a vector moves once for each block and not
+    for each pair or term. Pairs sharing no term get 0. Rounded to 9 places.
     """
+    packed, terms, blocks = vectors
+    block = lambda user: F.pmod(F.xxhash64(user), F.lit(blocks)).cast("int")
     lo, hi = F.least("user_id", "other_user_id"), F.greatest("user_id", "other_user_id")
     keyed = pairs.select("user_id", "other_user_id", lo.alias("_a"), hi.alias("_b"))
     unordered = keyed.select("_a", "_b").distinct()
-    left = vectors.select(F.col("user_id").alias("_a"), "term", F.col("weight").alias("w1"))
-    right = vectors.select(F.col("user_id").alias("_b"), "term", F.col("weight").alias("w2"))
-    dots = (
-        unordered.join(left, "_a")
-        .join(right, ["_b", "term"])
-        .groupBy("_a", "_b")
-        .agg(F.sum(F.col("w1") * F.col("w2")).alias("dot"))
-    )
-    return keyed.join(dots, ["_a", "_b"], "left").select(
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    one = packed.select("*", block("user_id").alias("_i"), every.alias("_j"))
+    other = packed.select("*", every.alias("_i"), block("user_id").alias("_j")).where("_i <> _j")
+    both = one.unionByName(other)
+
+    def dots(pairs: pd.DataFrame, users: pd.DataFrame) -> pd.DataFrame:
+        place = {user: k for k, user in enumerate(users.user_id)}
+        codes, weights = users.codes.tolist(), users.weights.tolist()
+        pairs = pairs[pairs._a.isin(place) & pairs._b.isin(place)]
+        found, dense = [], np.zeros(terms)
+        for a, own in pairs.groupby("_a", sort=False)["_b"]:
+            k = place[a]
+            dense[codes[k]] = weights[k]
+            found += [(a, b, float(dense[codes[place[b]]] @ weights[place[b]])) for b in own]
+            dense[codes[k]] = 0
+        return pd.DataFrame(found, columns=["_a", "_b", "dot"])
+
+    dealt = unordered.select("_a", "_b", block("_a").alias("_i"), block("_b").alias("_j"))
+    scored = dealt.groupBy("_i", "_j").cogroup(both.groupBy("_i", "_j")).applyInPandas(dots, "_a string, _b string, dot double")
+    return keyed.join(scored, ["_a", "_b"], "left").select(
         "user_id",
         "other_user_id",
         F.round(F.coalesce(F.col("dot"), F.lit(0.0)), SIMILARITY_DECIMALS).alias("similarity"),

@@ -37,7 +37,8 @@ def category_tfidf_vectors(train: DataFrame, min_df: int = 5, max_df: float = 0.
 
 
 def sparse_similarity(vectors: DataFrame) -> SimilarityFn:
-    return lambda pairs: neighbours.sparse_pair_similarity(pairs, vectors)
+    packed = neighbours.pack_vectors(vectors)
+    return lambda pairs: neighbours.sparse_pair_similarity(pairs, packed)
 
 
 def dense_similarity(vectors: DataFrame, column: str) -> SimilarityFn:
@@ -217,13 +218,13 @@ def neighbour_candidates_report(spark: SparkSession, tables_dir: str, city: str
 def user_pair_similarity_report(spark: SparkSession, tables_dir: str, city: str = "Toronto", split: str = "test") -> DataFrame:
     train, warm = _city_frames(spark, tables_dir, city, split)
     pairs = neighbours.user_pairs(neighbours.target_candidates(warm, train))
-    return neighbours.sparse_pair_similarity(pairs, text_tfidf_vectors(train))
+    return sparse_similarity(text_tfidf_vectors(train))(pairs)
 
 
 def _scored_candidates(spark, tables_dir, city, split):
     train, warm = _city_frames(spark, tables_dir, city, split)
     candidates = neighbours.target_candidates(warm, train)
-    sims = neighbours.sparse_pair_similarity(neighbours.user_pairs(candidates), text_tfidf_vectors(train))
+    sims = sparse_similarity(text_tfidf_vectors(train))(neighbours.user_pairs(candidates))
     return train, warm, neighbours.with_similarity(candidates, sims)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starling.sources.tables import ensure_checkpoint_dir, new_run_dir
 from starling.streaming.activity import user_activity_stream
 from starling.streaming.feed import ingest_review_feed, run_feed_ingest
+from starling.streaming.monitor import feed_rating_monitor
 from starling.streaming.refresh import refresh_prepared
 
 
@@ -18,4 +19,4 @@ def refresh_prepared_reviews(spark: SparkSession, tables_dir: str, state_dir: st
     return refresh_prepared(spark, tables_dir, f"{state}/feed", f"{state}/prepared")
 
 
-__all__ = ["ingest_review_feed", "refresh_prepared_reviews", "user_activity_stream"]
+__all__ = ["feed_rating_monitor", "ingest_review_feed", "refresh_prepared_reviews", "user_activity_stream"]
