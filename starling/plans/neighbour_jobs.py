@@ -195,14 +195,14 @@ def category_profiles_report(spark: SparkSession, tables_dir: str, city: str = "
     return neighbours.category_profiles(train)
 
 
-def text_tfidf_report(spark: SparkSession, tables_dir: str, city: str = "Toronto") -> DataFrame:
+def text_tfidf_report(spark: SparkSession, tables_dir: str, city: str = "Toronto", stop_words: Sequence[str] = ()) -> DataFrame:
     train, _ = _city_frames(spark, tables_dir, city, "test")
-    return text_tfidf_vectors(train)
+    return text_tfidf_vectors(train, stop_words=stop_words)
 
 
-def category_tfidf_report(spark: SparkSession, tables_dir: str, city: str = "Toronto") -> DataFrame:
+def category_tfidf_report(spark: SparkSession, tables_dir: str, city: str = "Toronto", stop_words: Sequence[str] = ()) -> DataFrame:
     train, _ = _city_frames(spark, tables_dir, city, "test", dedup=True)
-    return category_tfidf_vectors(train)
+    return category_tfidf_vectors(train, stop_words=stop_words)
 
 
 def first_rating_report(spark: SparkSession, tables_dir: str, city: str = "Toronto") -> DataFrame:
