@@ -49,9 +49,12 @@ def _count(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def clean(text: str | None) -> str:
-    """Lower-cased letters with one blank around every word; empty without letters."""
+    """Lower-cased letters with one blank around every word; empty without letters.
+
+    Signs such as ½ or ² count as parts of words, but a text of nothing else has no letter.
+    """
     words = _NOT_LETTERS.sub(" ", text or "").strip().lower()
-    return f" {words} " if words else ""
+    return f" {words} " if any(map(str.isalpha, words)) else ""
 
 
 def language_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np.ndarray]:

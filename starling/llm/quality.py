@@ -16,14 +16,15 @@ SAMPLE_BYTES = 4 << 20  # of either class
 
 
 def train_quality_network(
-    docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample_rows: int = SAMPLE_ROWS,
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> ByteNetwork:
-    """Train on at most ``sample_rows`` labelled documents of either class.
+    """Train on at most ``sample_rows`` labelled documents of either class, and about ``sample_bytes`` of text.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality``
     (1 good, 0 poor; other values are ignored). The sample is the rows with the
     smallest hash of their id among those that ``usable``, a condition on
-    ``doc_id``, allows, up to the one with which a class reaches SAMPLE_BYTES. Texts
+    ``doc_id``, allows, up to the one with which a class reaches ``sample_bytes``. Texts
     are trained on whole, however long. Without labels every text gets 0.5.
     """
     rows = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -35,7 +36,7 @@ def train_quality_network(
     sample = F.broadcast(by_class[0].union(by_class[1]))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
     sizes = docs.select("doc_id", size).join(sample, "doc_id").select("draw", "doc_id", "quality", "size").collect()
-    room, chosen = {0: SAMPLE_BYTES, 1: SAMPLE_BYTES}, set()
+    room, chosen = {0: sample_bytes, 1: sample_bytes}, set()
     for row in sorted(sizes):
         if room[row.quality] > 0:
             chosen.add((row.doc_id, row.quality))
