@@ -3,8 +3,12 @@
 A page is cut into blocks of text. A linear classifier looks at the elements around
 a block, their class names and the block's links and length, and gives each block a
 cost for being called content and one for being called boilerplate. Blocks next to
-each other, on the page or under the same parent, pay when their labels differ. The
-cheapest labelling is a minimum cut, found with a maximum flow.
+each other, on the page or under the same parent, pay when their labels differ, unless
+an element that tells what it holds, such as "nav", ends between them. The cheapest
+labelling is a minimum cut, found with a maximum flow.
+
+On a page that marks its article by an element, text elsewhere needs more to speak for it
+than on a page without such an element, where plain text counts as content.
 
 Names such as "sidebar" and forms are weak evidence, because layouts put whole pages
 into elements called so. They count the less, the more of the page's text is in them.
@@ -22,12 +26,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to the ">" that ends a tag: a quote opens a value only right after "=". Never reads a character twice.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)|=)*+"""
+NAME_END = r"(?![^\s/>])"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|title|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(?:svg|math){NAME_END}{ATTRIBUTES}(?<=/)>"
+    rf"|<(script|style|noscript|template|svg|math|title|textarea|iframe){NAME_END}{ATTRIBUTES}(?:>.*?(?:</\1{NAME_END}[^>]*+(?:>|\Z)|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![^\s\"'/])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SUBJECTS = re.compile(r"(?<!\S)(?:tag|category|has|no|with)-\S+")  # what a post is about or a layout has, not what the element is
 WORDS = re.compile(r"[a-z]+|(?<=[a-z])[A-Z][a-z]+", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -45,8 +54,10 @@ ASIDE_NAMES = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 ASIDE_WEIGHT = -20.0  # of an element with such a name, or a form, that holds next to nothing of the page's text
-HEADING_WEIGHT, LENGTH_WEIGHT, LINK_WEIGHT, BIAS = 0.5, 1.0, -4.0, -0.6
+HEADING_WEIGHT, LENGTH_WEIGHT, LINK_WEIGHT = 0.5, 1.0, -4.0
+MARKED_BIAS, UNMARKED_BIAS = -0.6, 0.3  # of all blocks, on pages that mark their article by an element and on others
 NEXT_TO, SAME_PARENT = 0.8, 0.6
+LEAST = 1e-9  # smaller amounts of flow are rounding errors
 
 
 @dataclass
@@ -57,6 +68,7 @@ class Element:
     tag: str
     weight: float
     aside: bool
+    region: int  # the nearest element, itself included, whose tag or name tells what it holds
     held: float = 0.0  # characters of unlinked text in it
 
 
@@ -67,19 +79,20 @@ class Block:
     parent: int
     tag: str
     weight: float = 0.0
+    region: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
-def _element(parent: int, tag: str, attributes: str) -> Element:
+def _element(place: int, parent: int, region: int, tag: str, attributes: str) -> Element:
     weight, aside = TAG_WEIGHTS.get(tag, 0.0), tag == "form"
     if "=" in attributes and tag not in ("body", "html"):
         for found in NAMES.findall(attributes):
             for name in map(str.lower, WORDS.findall(SUBJECTS.sub("", "".join(found)))):
                 weight += NAME_WEIGHTS.get(name, 0.0)
                 aside = aside or name in ASIDE_NAMES
-    return Element(parent, tag, weight, aside)
+    return Element(parent, tag, weight, aside, place if aside or tag in TAG_WEIGHTS else region)
 
 
 def _weigh(elements: list[Element], blocks: list[Block]) -> None:
@@ -98,14 +111,16 @@ def _weigh(elements: list[Element], blocks: list[Block]) -> None:
         if element.tag == "header" and around > 3:
             element.weight -= TAG_WEIGHTS["header"]  # an article's own heading
         element.weight += around + (ASIDE_WEIGHT * (1 - element.held / page) if element.aside else 0.0)
+    marked = any(element.tag in ("article", "main") and element.held for element in elements)
     for block in blocks:
-        block.weight = elements[block.parent].weight
+        block.weight = elements[block.parent].weight + (MARKED_BIAS if marked else UNMARKED_BIAS)
+        block.region = elements[block.parent].region
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, without scripts, styles and comments."""
     blocks: list[Block] = []
-    elements = [Element(0, "", 0.0, False)]
+    elements = [Element(0, "", 0.0, False, 0)]
     stack = [("", 0)]  # open block elements: name, place in ``elements``
     links = place = 0
     block: Block | None = None
@@ -132,7 +147,8 @@ def page_blocks(page: str) -> list[Block]:
         elif tag not in EMPTY and not token[4].endswith("/"):
             if tag in CLOSED_BY_NEXT and stack[-1][0] == tag:
                 stack.pop()
-            elements.append(_element(stack[-1][1], tag, token[4]))
+            parent = stack[-1][1]
+            elements.append(_element(len(elements), parent, elements[parent].region, tag, token[4]))
             stack.append((tag, len(elements) - 1))
     if place < len(page):
         _add(blocks, block, stack[-1], page[place:], links)
@@ -156,45 +172,71 @@ def _leaning(block: Block) -> float:
     """Above zero if the classifier takes the block for content."""
     size = len(block.text)
     heading = HEADING_WEIGHT * (block.tag in ("h1", "h2", "h3", "h4"))
-    return BIAS + block.weight + heading + LENGTH_WEIGHT * min(size / 80, 2.0) + LINK_WEIGHT * min(1.0, block.linked / size)
+    return block.weight + heading + LENGTH_WEIGHT * min(size / 80, 2.0) + LINK_WEIGHT * min(1.0, block.linked / size)
 
 
 def minimum_cut(leanings: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Label nodes True or False at the least total cost.
 
     A node pays the size of its leaning if its label is against it, an edge pays its
-    weight if its ends differ. Found by augmenting paths from nodes that lean to True
-    to nodes that lean to False.
+    weight if its ends differ. The flow runs from nodes that lean to True to nodes that
+    lean to False. Every round measures distances from the former once and then fills
+    all shortest paths.
     """
     left = list(leanings)
-    near: list[dict[int, float]] = [{} for _ in leanings]
+    ends: list[int] = []  # arc 2k and arc 2k + 1 are the two directions of edge k
+    room: list[float] = []
+    arcs: list[list[int]] = [[] for _ in leanings]
     for a, b, weight in edges:
-        near[a][b] = near[a].get(b, 0.0) + weight
-        near[b][a] = near[b].get(a, 0.0) + weight
+        arcs[a].append(len(ends))
+        arcs[b].append(len(ends) + 1)
+        ends += b, a
+        room += weight, weight
     while True:
-        came = {k: k for k, x in enumerate(left) if x > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
+        distance = [0 if x > LEAST else -1 for x in left]
+        queue = deque(k for k, x in enumerate(left) if x > LEAST)
+        givers, open_ended = list(queue), False
+        while queue:
             here = queue.popleft()
-            for there, room in near[here].items():
-                if room > 1e-9 and there not in came:
-                    came[there] = here
-                    queue.append(there)
-                    if left[there] < -1e-9:
-                        end = there
-                        break
-        if end is None:
-            return [k in came for k in range(len(left))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path[:-1], strict=True))
-        amount = min(left[path[-1]], -left[end], *(near[a][b] for a, b in steps))
-        left[path[-1]] -= amount
-        left[end] += amount
-        for a, b in steps:
-            near[a][b] -= amount
-            near[b][a] += amount
+            open_ended = open_ended or left[here] < -LEAST
+            for arc in arcs[here]:
+                if room[arc] > LEAST and distance[ends[arc]] < 0:
+                    distance[ends[arc]] = distance[here] + 1
+                    queue.append(ends[arc])
+        if not open_ended:
+            return [steps >= 0 for steps in distance]
+        tried = [0] * len(left)
+        for giver in givers:
+            _fill_paths(giver, left, ends, room, arcs, distance, tried)
+
+
+def _fill_paths(
+    giver: int, left: list[float], ends: list[int], room: list[float], arcs: list[list[int]], distance: list[int], tried: list[int]
+) -> None:
+    """Send what a node has left along shortest paths, until it has nothing or no path is open."""
+    path: list[int] = []
+    here = giver
+    while left[giver] > LEAST:
+        if left[here] < -LEAST:
+            amount = min(left[giver], -left[here], *(room[arc] for arc in path))
+            left[giver] -= amount
+            left[here] += amount
+            for arc in path:
+                room[arc] -= amount
+                room[arc ^ 1] += amount
+            path, here = [], giver
+        elif tried[here] < len(arcs[here]):
+            arc = arcs[here][tried[here]]
+            if room[arc] > LEAST and distance[ends[arc]] == distance[here] + 1:
+                path.append(arc)
+                here = ends[arc]
+            else:
+                tried[here] += 1
+        elif path:
+            here = ends[path.pop() ^ 1]
+            tried[here] += 1
+        else:
+            return
 
 
 def main_text(page: str | None) -> str:
@@ -202,7 +244,7 @@ def main_text(page: str | None) -> str:
     blocks = page_blocks(page or "")
     edges, last = [], {}
     for k, block in enumerate(blocks):
-        if k:
+        if k and blocks[k - 1].region == block.region:
             edges.append((k - 1, k, NEXT_TO))
         if block.parent in last and last[block.parent] < k - 1:
             edges.append((last[block.parent], k, SAME_PARENT))
@@ -215,8 +257,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.
-    Returns ``page_id``, ``url``, ``text`` and ``n_chars``. A page that is null,
-    empty or has no content block has the empty text.
+    Returns ``page_id``, ``url``, ``text`` and ``n_chars``, one row per input row, repeated
+    ones too. A page that is null, empty or has no content block has the empty text. Pages
+    are read whole, however long; the time grows with their length.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
