@@ -27,7 +27,14 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}+")
+# A shorter value counts where something names it: after a sign, or after a word for credentials.
+VALUE = r"[\"']?(?!//)([A-Za-z0-9+/_=!#$%^&*.-]{6,}+)"
+AFTER_SIGN = re.compile(rf"[:=]\x20*+{VALUE}")
+AFTER_WORD = re.compile(
+    r"\b(?:pass(?:word|phrase|code)?|passwd|pwd|pw|pin|login|key|token|secret|credentials?|auth|bearer)\x20++(?:is\x20++)?" + VALUE, re.A | re.I
+)
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 KINDS = ("assign", "access", "hex", "model")
 BEFORE, AFTER = 32, 8
 
@@ -42,14 +49,31 @@ def pattern_spans(text: str) -> list[Span]:
     return found + [(m.start(), 2, m.end()) for m in HEXADECIMAL.finditer(text)]
 
 
+def candidates(text: str, known: Sequence[Span] = ()) -> list[tuple[int, int]]:
+    """Places that may hold a secret and that no known span overlaps, in order and apart from each other."""
+    places = [m.span() for m in LONG.finditer(text)]
+    places += [m.span(1) for pattern in (AFTER_SIGN, AFTER_WORD) for m in pattern.finditer(text)]
+    places = [(a, b) for a, b in places if DIGIT.search(text, a, b) and LETTER.search(text, a, b)]
+    places.sort(key=lambda place: (place[0], -place[1]))
+    taken = sorted((start, end) for start, _, end in known)
+    found, at, last = [], 0, 0
+    for start, end in places:
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if start >= last and (at == len(taken) or taken[at][0] >= end):
+            found.append((start, end))
+            last = end
+    return found
+
+
 def _view(before: str, candidate: str, after: str) -> bytes:
     """Candidate and context as bytes; the candidate's have the top bit set."""
     plain = lambda text: text.encode("ascii", "replace")
     return plain(before[-BEFORE:]) + bytes(b | 0x80 for b in plain(candidate)) + plain(after[:AFTER])
 
 
-def example_findings(count: int = 3000, seed: int = 41) -> list[Finding]:
-    """Made-up labelled findings: random keys as services issue them, and long harmless strings."""
+def example_findings(count: int = 8000, seed: int = 41) -> list[Finding]:
+    """Made-up labelled findings: keys as services issue them, chosen passwords, and harmless strings."""
     draw = random.Random(seed)
     small, large, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
     any_of = lambda letters, n: "".join(draw.choices(letters, k=n))
@@ -71,10 +95,34 @@ def example_findings(count: int = 3000, seed: int = 41) -> list[Finding]:
         lambda: "-".join(any_of(digits, draw.randint(3, 6)) for _ in range(4)) + word(),
         lambda: (any_of(large, draw.randint(2, 5)) + "-") * 3 + any_of(digits, 4),
     ]
+    # Short values, which only the text around them tells apart.
+    mixed = lambda: any_of(small + large + digits, draw.randint(5, 13)) + any_of(digits, 1) + any_of(small, 1)
+    chosen = lambda: word().title() + any_of("!#$%_-", draw.randint(0, 1)) + any_of(digits, draw.randint(2, 4)) + any_of(small, 2)
+    sign = lambda: draw.choice(["=", ": ", ":", " = ", '="', ": '"])
+    secret_names = "pwd pw PASS DB_PASS passphrase passcode pass pin login credentials auth user_pwd access_key client_key".split()
+    other_names = (
+        "version id order page size room model date file ref time name url build ticket flight isbn sku part colour class "
+        "see at note to and figure table section code user host port commit branch".split()
+    )
+    in_address = lambda: f"{draw.choice(['postgres', 'mysql', 'redis', 'amqp', 'https', 'ftp'])}://{word()}:"
+    spoken = lambda: draw.choice(["password ", "passphrase is ", "login ", "pin is ", "password is ", "credentials "])
+    plain = [
+        mixed, lambda: any_of(digits, 4) + "-" + any_of(digits, 2) + "-" + any_of(digits, 2) + "T" + any_of(digits, 2),
+        lambda: f"v{any_of(digits, 1)}.{any_of(digits, 2)}.{any_of(digits, 1)}", lambda: word() + any_of(digits, 3) + ".html",
+        lambda: any_of(large, 3) + "-" + any_of(digits, 4), lambda: any_of(digits, 4) + draw.choice(["px", "km", "kg", "th"]),
+    ]
     leads = {1: ["key ", "auth ", "bearer ", "credentials ", "", "", "export KEY ", "login with "], 0: ["see ", "file ", "page ", "", "", "at www.example.org/", "order ", "id "]}
     found = []
     for k in range(count):
         label = k % 2
+        if k % 4 >= 2:
+            value = draw.choice([mixed, chosen])() if label else draw.choice(plain)()
+            name = draw.choice(secret_names if label else [*other_names, word()]) + sign()
+            if label:
+                name = draw.choice([name, name, in_address(), spoken()])
+            after = f"@{word()}/{word()}" if "://" in name else f"{draw.choice(['', '', ',', ';', chr(34)])} {prose(2)}"
+            found.append((f"{prose(4)} {name}", value, after, label))
+            continue
         found.append((f"{prose(4)} {draw.choice(leads[label])}", draw.choice(secrets if label else harmless)(), f" {prose(2)}", label))
     return found
 
@@ -133,10 +181,9 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
             for row, text in enumerate(batch.column(1).to_pylist()):
                 text = text or ""
                 spans.append(pattern_spans(text))
-                for m in CANDIDATE.finditer(text):
-                    if not any(a < m.end() and m.start() < b for a, _, b in spans[-1]):
-                        views.append(_view(text[max(0, m.start() - BEFORE) : m.start()], m[0], text[m.end() : m.end() + AFTER]))
-                        places.append((row, (m.start(), 3, m.end())))
+                for start, end in candidates(text, spans[-1]):
+                    views.append(_view(text[max(0, start - BEFORE) : start], text[start:end], text[end : end + AFTER]))
+                    places.append((row, (start, 3, end)))
             if views:
                 for (row, span), chance in zip(places, model.probabilities(views), strict=True):
                     if chance >= model.threshold:
