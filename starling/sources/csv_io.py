@@ -8,7 +8,7 @@ blanks are kept, and timestamps carry microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -50,15 +50,23 @@ _LATIN1_CHARS = "\u00a4\u00a6\u00a8\u00b4\u00b8\u00bc\u00bd\u00be"
 _LATIN9_CHARS = "\u20ac\u0160\u0161\u017d\u017e\u0152\u0153\u0178"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8", split_files: bool = False
+) -> DataFrame:
     """Read CSV files with a header and a declared schema, in UTF-8, ISO-8859-1 or ISO-8859-15.
 
-    Multi-line records make a file unsplittable, so large exports should be
-    written as many files (one per task), which is what :func:`write_csv` does.
+    Records may span lines. By default one task reads each file, which suits exports of
+    many files, such as those of :func:`write_csv`. ``split_files`` lets many tasks read
+    parts of one large file; it shuffles the rows, and gives the same ones.
     """
     latin9 = encoding.upper().replace("_", "-") in ("ISO-8859-15", "LATIN-9", "LATIN9")
-    options = {**READ_OPTIONS, "encoding": "ISO-8859-1" if latin9 else encoding}
-    df = spark.read.schema(schema).options(**options).csv(path)
+    encoding = "ISO-8859-1" if latin9 else encoding
+    if split_files:
+        records = _records(spark, path, encoding)
+        columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
+        df = records.select(F.from_csv("record", columns, READ_OPTIONS).alias("row")).select("row.*")
+    else:
+        df = spark.read.schema(schema).options(**{**READ_OPTIONS, "encoding": encoding}).csv(path)
     if latin9:
         df = df.select(*[
             F.translate(F.col(f.name), _LATIN1_CHARS, _LATIN9_CHARS).alias(f.name)
@@ -68,6 +76,38 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str =
     return df
 
 
+def _records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """The records of CSV files as strings, without headers, found by many tasks for each file.
+
+    A line begins a record if the quotes before it in its file are even in number. Each
+    part of a file counts its own quotes and records; one row for each part then tells how
+    many came before it. A carriage return at the end of a record belongs to the line's end.
+    """
+    part = ["file", "part"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("line"), F.decode(F.col("value").cast("binary"), encoding).alias("value"),
+    )
+    quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = lines.withColumn("quotes", quotes)
+    upto = Window.partitionBy(*part).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("odd", (F.sum("quotes").over(upto) - F.col("quotes")) % 2)
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        lines.groupBy(*part).agg(F.sum("quotes").alias("quotes"), F.count("*").alias("lines"), F.sum("odd").alias("odd_lines"))
+        .withColumn("inside", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)  # begins within quotes
+        .withColumn("records", F.when(F.col("inside") == 1, F.col("odd_lines")).otherwise(F.col("lines") - F.col("odd_lines")))
+        .select(*part, "inside", F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("before"))
+    )
+    begins = (F.col("odd") == F.col("inside")).cast("long")
+    numbered = lines.join(parts, part).withColumn("number", F.col("before") + F.sum(begins).over(upto))
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("part", "line", "value"))), lambda x: x["value"]), "\n")
+    return (
+        numbered.where("number > 1").groupBy("file", "number").agg(F.regexp_replace(text, "\r$", "").alias("record"))
+        .where("record <> ''").select("record")
+    )
+
+
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV to ``path``, read it back, and fail if the row counts differ."""
     spark = df.sparkSession

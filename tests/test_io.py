@@ -17,6 +17,29 @@ def test_csv_round_trip_keeps_text_exactly(spark, scratch):
     assert back["r3"]["text"] == "" and back["r4"]["text"] is None
 
 
+def test_one_large_csv_file_is_read_by_many_tasks(spark, scratch):
+    import random
+
+    from starling.sources.csv_io import read_csv, write_csv
+
+    # Made-up texts: many lines, quotes and separators, so that parts of the file begin within quotes.
+    draw = random.Random(5)
+    part = lambda: draw.choice(["word", '"said"', "\n", "\r\n", ",", '"', "é 😀", "", " "])
+    rows = [(k, draw.choice([None, "", "".join(part() for _ in range(draw.randint(1, 60)))]), k / 7) for k in range(3000)]
+    rows.append((3000, "line\n" * 20_000, None))  # longer than several parts
+    df = spark.createDataFrame(rows, "id long, text string, share double").coalesce(1)
+    path = write_csv(df, f"{scratch}/one-file")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 8
+        got = read_csv(spark, path, df.schema, split_files=True).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    whole = read_csv(spark, path, df.schema).collect()
+    assert sorted(got, key=lambda r: r.id) == sorted(whole, key=lambda r: r.id) == rows
+
+
 def test_csv_latin9_is_read_with_its_own_characters(spark, scratch):
     from pyspark.sql.types import StringType, StructField, StructType
 
@@ -32,6 +55,7 @@ def test_csv_latin9_is_read_with_its_own_characters(spark, scratch):
     schema = StructType([StructField("name", StringType()), StructField("text", StringType())])
     row = read_csv(spark, path, schema, encoding="ISO-8859-15").first()
     assert (row["name"], row["text"]) == ("Café", "5 €, œuf")
+    assert read_csv(spark, path, schema, encoding="ISO-8859-15", split_files=True).collect() == [row]
     latin1 = read_csv(spark, path, schema, encoding="ISO-8859-1").first()
     assert latin1["name"] == "Café"
 
