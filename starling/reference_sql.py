@@ -11,6 +11,7 @@ from starling.operators.checks import CITY_COUNTS_SQL, DUPLICATE_BUSINESS_IDS_SQ
 from starling.operators.corpus import CATEGORY_LABELS
 from starling.operators.neighbours import NEIGHBOUR_CHAIN_SQL, NEIGHBOUR_CHAIN_TEMPLATE
 from starling.operators.prepare import PREPARED_SQL_BODY
+from starling.operators.restaurant_search import RESTAURANT_SEARCH_SQL
 from starling.operators.snapshot import REVIEW_SNAPSHOT_SQL
 
 
@@ -94,6 +95,13 @@ ext AS (
 SELECT * FROM long WHERE business_id IN (SELECT business_id FROM first_ids)
 """
 
+SEARCH_RESTAURANTS_SQL = f"""
+WITH snapshot AS ({REVIEW_SNAPSHOT_SQL}),
+{RESTAURANT_SEARCH_SQL.strip()}
+SELECT query, city, row_number() OVER (PARTITION BY query, city ORDER BY score DESC, business_id) AS rank, business_id, name, score
+FROM scored JOIN place USING (business_id) WHERE score > 0 QUALIFY rank <= 10
+"""
+
 WORD_TOKENS_SQL = f"""
 WITH snapshot AS ({REVIEW_SNAPSHOT_SQL})
 SELECT review_id, coalesce(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}'), []) AS tokens,
@@ -222,6 +230,7 @@ def queries() -> dict[str, str]:
         "category_labels": CATEGORY_LABELS_SQL,
         "retrieval_corpus": RETRIEVAL_CORPUS_SQL,
         "word_tokens": WORD_TOKENS_SQL,
+        "search_restaurants": SEARCH_RESTAURANTS_SQL,
         "normalise_text": NORMALISE_TEXT_SQL,
         "category_tfidf": _with_prepared(CATEGORY_CHAIN_SQL, "SELECT * FROM tfidf"),
         "cf_category_tfidf": _with_prepared(CATEGORY_CHAIN_SQL, CF_REPLICATES_SELECT),

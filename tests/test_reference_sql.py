@@ -6,7 +6,7 @@ import pytest
 
 from testdata_paths import tables
 from starling import reference_sql
-from starling.plans import als_jobs, neighbour_jobs, preparation, search_jobs
+from starling.plans import als_jobs, neighbour_jobs, preparation, restaurant_jobs, search_jobs
 
 QUERIES = {
     "review_snapshot": preparation.review_snapshot_job,
@@ -39,6 +39,7 @@ QUERIES = {
     "csv_round_trip": preparation.csv_round_trip_job,
     "normalise_text": preparation.normalise_text_report,
     "word_tokens": preparation.word_tokens_report,
+    "search_restaurants": restaurant_jobs.search_restaurants,
     "category_labels": search_jobs.category_labels_report,
     "retrieval_corpus": search_jobs.retrieval_corpus_report,
     "category_tfidf": neighbour_jobs.category_tfidf_report,
