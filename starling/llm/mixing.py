@@ -93,6 +93,7 @@ def mix_sources(
     share: float = 1.5,
     repeats: int = 2,
     seed: int = 7,
+    slack: float = 0.0,
 ) -> DataFrame:
     """How many words the mix takes from every document.
 
@@ -104,7 +105,11 @@ def mix_sources(
 
     Returns per row ``doc_id``, ``size`` (words of the text, 0 for null), ``sources``,
     ``source_size`` and ``target`` (of the first source) and ``taken``. Of each
-    pattern one document at most is taken in part. Documents without words give none.
+    pattern one document at most is taken in part. It is taken whole or left, whichever
+    is nearer, if that misses the pattern's words by no more than the share ``slack`` of
+    them; so a mix with some slack cuts documents only in a small corpus or where one is
+    a large part of its source. Null, empty and blank texts have no words and give
+    none. Repeated rows count each; ids should be unique, or rows sharing one may change places.
     """
     spark = docs.sparkSession
     names = F.array_sort(F.array_distinct(F.coalesce("sources", F.array(F.lit(None).cast("string")))))
@@ -135,10 +140,12 @@ def mix_sources(
     running = F.sum("size").over(Window.partitionBy("sources", "slot").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     full = F.expr("if(pattern_words > 0, pattern_taken div pattern_words, 0)")
     rest = F.col("pattern_taken") - full * F.col("pattern_words") - F.col("before") - (F.col("running") - F.col("size"))
+    part = F.greatest(F.lit(0), F.least(F.col("size"), rest))
+    near = F.least(part, F.col("size") - part) <= slack * F.col("pattern_taken")
+    last = F.when(near, F.when(2 * part >= F.col("size"), F.col("size")).otherwise(0)).otherwise(part)
     return (
         sized.withColumn("running", running).join(starts, ["sources", "slot"])
-        .select("doc_id", "size", "sources", "source_size", "target",
-                (full * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))).alias("taken"))
+        .select("doc_id", "size", "sources", "source_size", "target", (full * F.col("size") + last).alias("taken"))
     )
 
 
