@@ -56,9 +56,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources have their weights."""
+    """Repeat or leave out documents so that sources have their weights.
+
+    Documents stay whole unless that would miss a source's target by over 0.2 %.
+    """
     rows = _by_row(docs.withColumn("_doc_id", F.col("doc_id")))
-    mixed = apply_mix(rows, mix_sources(rows.withColumn("sources", F.array("source")), repeating_weights))
+    mixed = apply_mix(rows, mix_sources(rows.withColumn("sources", F.array("source")), repeating_weights, slack=0.002))
     return mixed.withColumn("doc_id", F.col("_doc_id")).drop("_doc_id", ROW_KEY)
 
 
