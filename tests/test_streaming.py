@@ -1,7 +1,7 @@
 import json
 import os
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from starling.sources.schemas import RAW_TABLES
 from starling.sources.tables import read_table
 from starling.streaming import feed
 from starling.streaming.activity import activity_from_rows, current_activity, run_activity_stream
-from starling.streaming.commit_log import commit_batch, is_committed, read_committed
+from starling.streaming.commit_log import commit_batch, committed_batches, is_committed, read_committed
 from starling.streaming.refresh import refresh_prepared
 
 FEED_DDL = "feed_offset bigint, feed_partition int, arrived_at timestamp, payload string"
@@ -129,6 +129,19 @@ def test_activity_stream_is_order_independent(spark, scratch):
     assert streamed == batch
 
 
+def test_a_prolific_reviewer_is_spread_over_tasks(spark, scratch):
+    """One made-up reviewer with 300 reviews, each delivered twice, in two batches."""
+    first = datetime(2014, 5, 1)
+    for batch, hours in enumerate((5, 0)):  # the earlier deliveries land last
+        rows = [(f"r{i:03d}", "u", "b", 4, 0, 0, 0, "good", "2014-05-01", first + timedelta(days=i, hours=hours)) for i in range(300)]
+        spark.createDataFrame(rows, RAW_TABLES["review"]).coalesce(1).write.mode("append").parquet(f"{scratch}/raw/review.parquet")
+        run_activity_stream(spark, f"{scratch}/raw", f"{scratch}/state")
+    [row] = current_activity(spark, f"{scratch}/state").collect()
+    assert tuple(row) == ("u", 300, first, first + timedelta(days=299, hours=5), first + timedelta(days=19))
+    log = spark.read.parquet(*[folder for _, folder in committed_batches(spark, f"{scratch}/state/activity")])
+    assert log.select(F.input_file_name()).distinct().count() > 2
+
+
 def test_refresh_equals_prepare_from_scratch(spark, scratch):
     root = tables("sf0.01")
     state = f"{scratch}/feed"
