@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from starling.functions.vectors import cosine
 from starling.operators import als, lda, topics
+from starling.operators import nmf as nmf_module
 from starling.operators.embeddings import profile_embeddings
 from starling.operators.nmf import nmf
 from starling.plans import search_jobs
+from starling.sources.tables import write_parquet
 
 VOCABS = [[f"{p}{i}" for i in range(10)] for p in ("pasta", "sushi", "taco")]
 
@@ -32,6 +34,20 @@ def test_nmf_properties(spark, scratch):
     assert objectives[-1] < 0.05 * objectives[0]
 
 
+def test_nmf_broadcasts_no_factors(spark, scratch, monkeypatch):
+    plans = []
+
+    def write(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_parquet(rows, path)
+
+    monkeypatch.setattr(nmf_module, "write_parquet", write)
+    rows = [(f"u{i}", f"t{j}", 1.0) for i in range(4) for j in range(3) if i != j]
+    nmf(spark, spark.createDataFrame(rows, "user_id string, term string, weight double"), f"{scratch}/n", 2, 0.001, max_passes=2)
+    joins = [plan for plan in plans if "Join" in plan]
+    assert len(joins) == 4 and not any("Broadcast" in plan for plan in joins)
+
+
 def test_nmf_resumes_from_saved_pass(spark, scratch):
     rows = [(f"u{i}", f"t{j}", float((i + 1) * (j + 2) % 5 + 1)) for i in range(8) for j in range(6)]
     df = spark.createDataFrame(rows, "user_id string, term string, weight double")
