@@ -19,7 +19,8 @@ import math
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from starling.sources.tables import ensure_checkpoint_dir
 
 SIMILARITY_DECIMALS = 9
 PERCENTILE = 0.8
-USERS_TOGETHER = 2000
+USERS_TOGETHER = 1000
 
 
 def train_rows(prepared: DataFrame, city: str) -> DataFrame:
@@ -201,40 +202,44 @@ def pack_vectors(vectors: DataFrame) -> PackedVectors:
 def sparse_pair_similarity(pairs: DataFrame, vectors: PackedVectors) -> DataFrame:
     """Cosine of unit-length sparse vectors for each (user_id, other_user_id) pair.
 
-    Cosine is symmetric, so
-    each unordered pair is scored once. Users are dealt to blocks, and the pairs of two
-    blocks meet the packed vectors of both, so a vector moves once for each block and not
-    for each pair or term. Pairs sharing no term get 0. Rounded to 9 places.
+    Users are dealt to blocks, and the pairs of two blocks meet the packed vectors of
+    both, so a vector moves once for each block and not for each pair or term, and a pair
+    moves once. Tasks keep ids in Arrow columns and find users by number. A pair and its
+    mirror image get the same value; pairs sharing no term get 0. Rounded to 9 places.
     """
     packed, terms, blocks = vectors
-    block = lambda user: F.pmod(F.xxhash64(user), F.lit(blocks)).cast("int")
-    lo, hi = F.least("user_id", "other_user_id"), F.greatest("user_id", "other_user_id")
-    keyed = pairs.select("user_id", "other_user_id", lo.alias("_a"), hi.alias("_b"))
-    unordered = keyed.select("_a", "_b").distinct()
+    block = lambda user: F.coalesce(F.pmod(F.xxhash64(user), F.lit(blocks)), F.lit(0)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     one = packed.select("*", block("user_id").alias("_i"), every.alias("_j"))
     other = packed.select("*", every.alias("_i"), block("user_id").alias("_j")).where("_i <> _j")
     both = one.unionByName(other)
 
-    def dots(pairs: pd.DataFrame, users: pd.DataFrame) -> pd.DataFrame:
-        place = {user: k for k, user in enumerate(users.user_id)}
-        codes, weights = users.codes.tolist(), users.weights.tolist()
-        pairs = pairs[pairs._a.isin(place) & pairs._b.isin(place)]
-        found, dense = [], np.zeros(terms)
-        for a, own in pairs.groupby("_a", sort=False)["_b"]:
-            k = place[a]
-            dense[codes[k]] = weights[k]
-            found += [(a, b, float(dense[codes[place[b]]] @ weights[place[b]])) for b in own]
-            dense[codes[k]] = 0
-        return pd.DataFrame(found, columns=["_a", "_b", "dot"])
-
-    dealt = unordered.select("_a", "_b", block("_a").alias("_i"), block("_b").alias("_j"))
-    scored = dealt.groupBy("_i", "_j").cogroup(both.groupBy("_i", "_j")).applyInPandas(dots, "_a string, _b string, dot double")
-    return keyed.join(scored, ["_a", "_b"], "left").select(
-        "user_id",
-        "other_user_id",
-        F.round(F.coalesce(F.col("dot"), F.lit(0.0)), SIMILARITY_DECIMALS).alias("similarity"),
+    def dots(pairs: pa.Table, users: pa.Table) -> pa.Table:
+        users = users.sort_by("user_id").combine_chunks()
+        found = np.zeros(len(pairs))
+        if len(users):
+            ids = users["user_id"].combine_chunks()
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(users["codes"]).to_numpy())])
+            codes, weights = (pc.list_flatten(users[name]).to_numpy() for name in ("codes", "weights"))
+            places = [pc.fill_null(pc.index_in(pairs[name], ids), -1).to_numpy() for name in ("user_id", "other_user_id")]
+            low, high = np.minimum(*places), np.maximum(*places)
+            order = np.argsort(low, kind="stable")
+            order = order[np.searchsorted(low[order], 0):]  # pairs of two users with vectors
+            dense, last = np.zeros(terms), slice(0)
+            for n, k in enumerate(order):
+                if n == 0 or low[k] != low[order[n - 1]]:
+                    dense[codes[last]] = 0
+                    last = slice(ends[low[k]], ends[low[k] + 1])
+                    dense[codes[last]] = weights[last]
+                own = slice(ends[high[k]], ends[high[k] + 1])
+                found[k] = dense[codes[own]] @ weights[own]
+        return pairs.select(["user_id", "other_user_id"]).append_column("dot", pa.array(found))
+
+    dealt = pairs.select("user_id", "other_user_id", block("user_id").alias("_i"), block("other_user_id").alias("_j"))
+    scored = dealt.groupBy("_i", "_j").cogroup(both.groupBy("_i", "_j")).applyInArrow(
+        dots, "user_id string, other_user_id string, dot double"
     )
+    return scored.select("user_id", "other_user_id", F.round("dot", SIMILARITY_DECIMALS).alias("similarity"))
 
 
 def dense_pair_similarity(pairs: DataFrame, vectors: DataFrame, vector_col: str = "vector") -> DataFrame:

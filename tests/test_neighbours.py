@@ -143,3 +143,16 @@ def test_exclude_self_drops_the_targets_own_rows(spark):
     kept = {r["other_user_id"] for r in neighbours.target_candidates(warm, train).collect()}
     dropped = {r["other_user_id"] for r in neighbours.target_candidates(warm, train, exclude_self=True).collect()}
     assert kept == {"u", "v"} and dropped == {"v"}
+
+
+def test_pair_similarity_moves_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "USERS_TOGETHER", 2)
+    entries = [("a", "x", 0.6), ("a", "y", 0.8), ("b", "y", 1.0), ("c", "z", 1.0), ("d", "x", 1.0)]
+    packed = neighbours.pack_vectors(spark.createDataFrame(entries, "user_id string, term string, weight double"))
+    users = spark.createDataFrame([(u,) for u in "abcde"], "user_id string")  # e has no vector
+    pairs = users.crossJoin(users.withColumnRenamed("user_id", "other_user_id")).checkpoint()
+    scored = neighbours.sparse_pair_similarity(pairs, packed)
+    got = {(r.user_id, r.other_user_id): r.similarity for r in scored.collect()}
+    known = {("a", "b"): 0.8, ("a", "d"): 0.6} | {(u, u): 1.0 for u in "abcd"}
+    assert got == {(u, v): known.get((min(u, v), max(u, v)), 0.0) for u in "abcde" for v in "abcde"}
+    assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
