@@ -215,13 +215,15 @@ def sparse_pair_similarity(pairs: DataFrame, vectors: PackedVectors) -> DataFram
     both = one.unionByName(other)
 
     def dots(pairs: pa.Table, users: pa.Table) -> pa.Table:
-        users = users.sort_by("user_id").combine_chunks()
+        if not len(pairs):  # a side without rows has no columns
+            return pa.table({"user_id": pa.array([], "string"), "other_user_id": pa.array([], "string"), "dot": pa.array([], "double")})
         found = np.zeros(len(pairs))
         if len(users):
+            users = users.sort_by("user_id").combine_chunks()
             ids = users["user_id"].combine_chunks()
             ends = np.concatenate([[0], np.cumsum(pc.list_value_length(users["codes"]).to_numpy())])
             codes, weights = (pc.list_flatten(users[name]).to_numpy() for name in ("codes", "weights"))
-            places = [pc.fill_null(pc.index_in(pairs[name], ids), -1).to_numpy() for name in ("user_id", "other_user_id")]
+            places = [pc.fill_null(pc.index_in(pairs[name], ids), -1).to_numpy() for name in ("_a", "_b")]
             low, high = np.minimum(*places), np.maximum(*places)
             order = np.argsort(low, kind="stable")
             order = order[np.searchsorted(low[order], 0):]  # pairs of two users with vectors
@@ -233,9 +235,10 @@ def sparse_pair_similarity(pairs: DataFrame, vectors: PackedVectors) -> DataFram
                     dense[codes[last]] = weights[last]
                 own = slice(ends[high[k]], ends[high[k] + 1])
                 found[k] = dense[codes[own]] @ weights[own]
-        return pairs.select(["user_id", "other_user_id"]).append_column("dot", pa.array(found))
+        return pairs.select(["_a", "_b"]).rename_columns(["user_id", "other_user_id"]).append_column("dot", pa.array(found))
 
-    dealt = pairs.select("user_id", "other_user_id", block("user_id").alias("_i"), block("other_user_id").alias("_j"))
+    names = F.col("user_id").alias("_a"), F.col("other_user_id").alias("_b")
+    dealt = pairs.select(*names, block("user_id").alias("_i"), block("other_user_id").alias("_j"))
     scored = dealt.groupBy("_i", "_j").cogroup(both.groupBy("_i", "_j")).applyInArrow(
         dots, "user_id string, other_user_id string, dot double"
     )
