@@ -2,6 +2,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from starling.operators import neighbours, prepare, snapshot
 from starling.operators.metrics import rating_errors
@@ -156,3 +157,18 @@ def test_pair_similarity_moves_each_pair_once(spark, monkeypatch):
     known = {("a", "b"): 0.8, ("a", "d"): 0.6} | {(u, u): 1.0 for u in "abcd"}
     assert got == {(u, v): known.get((min(u, v), max(u, v)), 0.0) for u in "abcde" for v in "abcde"}
     assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_candidates_of_one_business_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TARGETS_TOGETHER", 10, raising=False)
+    monkeypatch.setattr(neighbours, "CANDIDATES_TOGETHER", 5, raising=False)
+    warm = spark.createDataFrame([(f"t{k}", f"u{k % 7}", "b" if k else "c") for k in range(40)], "review_id string, user_id string, business_id string")
+    train = spark.createDataFrame(
+        [(f"r{k}", f"v{k % 9}", "b" if k else "c", k % 5 + 1) for k in range(30)] + [("r1", "v1", "b", 2), ("r30", "v1", "d", 2)],
+        "review_id string, user_id string, business_id string, stars_review int",
+    )
+    rows = neighbours.neighbour_candidates(warm, train).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(t.review_id, t.user_id, t.business_id, r.review_id, r.user_id, r.stars_review)
+                for t in warm.collect() for r in train.collect() if t.business_id == r.business_id]
+    assert sorted(tuple(r)[:-1] for r in rows) == sorted(expected)
+    assert len({r.task for r in rows}) > 3
