@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators.prepare import DEFAULT_CITIES, prepare_reviews
-from starling.operators.snapshot import review_snapshot
+from starling.operators.prepare import DEFAULT_CITIES, prepare_reviews, restaurant_businesses
+from starling.operators.snapshot import review_snapshot, with_texts_of
 from starling.sources.schemas import PREPARED, PREPARED_COLUMNS
 from starling.sources.tables import new_run_dir, read_table, write_parquet
 
@@ -27,10 +27,12 @@ def prepared_from_tables(
     snapshot: DataFrame | None = None,
 ) -> DataFrame:
     """The prepared table as a lazy plan over the raw tables."""
-    snap = snapshot if snapshot is not None else snapshot_from_tables(spark, tables_dir)
+    business = read_table(spark, tables_dir, "business")
+    if snapshot is None:
+        snapshot = review_snapshot(with_texts_of(read_table(spark, tables_dir, "review"), restaurant_businesses(business, cities)))
     return prepare_reviews(
-        snap,
-        read_table(spark, tables_dir, "business"),
+        snapshot,
+        business,
         read_table(spark, tables_dir, "reviewer"),
         cities,
         min_reviews,

@@ -20,8 +20,8 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators.prepare import DEFAULT_CITIES, prepare_reviews
-from starling.operators.snapshot import review_snapshot
+from starling.operators.prepare import DEFAULT_CITIES, prepare_reviews, restaurant_businesses
+from starling.operators.snapshot import review_snapshot, with_texts_of
 from starling.sources.schemas import PREPARED, PREPARED_COLUMNS
 from starling.sources.tables import complete_folders, read_table, write_json_record, write_parquet
 from starling.streaming.commit_log import committed_batches, read_committed
@@ -70,7 +70,7 @@ def refresh_prepared(spark: SparkSession, tables_dir: str, feed_state_dir: str,
     """Bring the prepared table in ``table_dir`` up to date with the committed feed changes."""
     business = read_table(spark, tables_dir, "business")
     reviewer = read_table(spark, tables_dir, "reviewer")
-    review = read_table(spark, tables_dir, "review")
+    review = with_texts_of(read_table(spark, tables_dir, "review"), restaurant_businesses(business, cities))
     change_schema = spark.createDataFrame([], CHANGE_SCHEMA).schema
     manifest = _latest_manifest(spark, table_dir)
     if manifest is None:

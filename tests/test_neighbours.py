@@ -172,3 +172,13 @@ def test_candidates_of_one_business_are_spread_over_tasks(spark, monkeypatch):
                 for t in warm.collect() for r in train.collect() if t.business_id == r.business_id]
     assert sorted(tuple(r)[:-1] for r in rows) == sorted(expected)
     assert len({r.task for r in rows}) > 3
+
+
+def test_texts_of_other_businesses_are_left_out(spark):
+    review = spark.createDataFrame(
+        [_review("r1", "u", "b1", 4, "2014-01-01 00:00:00"), _review("r1", "u", "b2", 4, "2014-01-01 00:00:00", "moved", dt.datetime(2019, 2, 1)),
+         _review("r2", "u", "b1", 4, "2014-01-01 00:00:00"), _review("r3", "u", None, 4, "2014-01-01 00:00:00")], REVIEW_DDL)
+    listed = spark.createDataFrame([("b2",), ("b2",), (None,)], "business_id string")
+    rows = snapshot.review_snapshot(snapshot.with_texts_of(review, listed)).collect()
+    assert {(r.review_id, r.business_id, r.text, r.versions) for r in rows} == {
+        ("r1", "b2", "moved", 2), ("r2", "b1", None, 1), ("r3", None, None, 1)}
