@@ -8,8 +8,11 @@ after its row count is checked against a limit, with a shuffle join beyond it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,7 @@ CATEGORY_LABELS = {
     "show": ["Wedding Planning", "Venues & Event Spaces", "Event Planning & Services", "Arts & Entertainment"],
 }
 LABEL_NAMES = list(CATEGORY_LABELS)
+MOST_WORDS = 100_000  # of a lexicon that is sent to every task
 
 
 def retrieval_corpus(extract: DataFrame, max_businesses: int = 1200, min_words: int = 50) -> DataFrame:
@@ -99,6 +103,36 @@ def bag_of_words(clean: DataFrame, vocab: DataFrame) -> DataFrame:
     return counts.join(vocab.select("term"), "term", "left_semi").select("review_id", "term", "count")
 
 
+def distinct_terms(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(review_id, term) of the terms that ``bag_of_words`` finds in cleaned ``reviews``, once for each row.
+
+    The words of a review stay in its row until they are distinct, so they don't move for
+    the lexicon. A lexicon with repeated words, or too large to send to every task, is joined.
+    """
+    rows = lexicon.select("word", F.coalesce("lemma", "word").alias("lemma")).where("word is not null").limit(MOST_WORDS + 1).collect()
+    tokens = tokenise_reviews(reviews)
+    if len(rows) > MOST_WORDS or len({row.word for row in rows}) < len(rows):
+        clean = clean_tokens(lemmatise(tokens, lexicon))
+    else:
+        clean = clean_tokens(tokens.mapInArrow(_lemmas_in_place(rows), "review_id string, lemmas array<string>"))
+    return clean.select("review_id", F.explode(F.array_distinct(word_tokens(F.array_join("tokens", " ")))).alias("term"))
+
+
+def _lemmas_in_place(lexicon: list):
+    words, lemmas = (pa.array([row[k] for row in lexicon], "string") for k in (0, 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch["tokens"]
+            flat = tokens.flatten().cast("string")
+            found = pc.coalesce(lemmas.take(pc.index_in(flat, words)), flat)
+            sizes = pc.list_value_length(tokens).to_numpy(zero_copy_only=False)
+            ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), "int32")
+            yield pa.RecordBatch.from_arrays([batch["review_id"], pa.ListArray.from_arrays(ends, found)], ["review_id", "lemmas"])
+
+    return run
+
+
 def category_labels(business: DataFrame) -> DataFrame:
     """Five 0/1 labels per distinct business from category substrings."""
     return business.select("business_id", "categories").dropDuplicates(["business_id"]).select(

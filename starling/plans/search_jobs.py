@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.operators import classify, corpus, lda, metrics, prepare, topics
+from starling.operators.snapshot import review_snapshot, with_texts_of
 from starling.plans.common import snapshot_from_tables
 from starling.sources.schemas import CITY_EXTRACT
 from starling.sources.stored import fingerprint, stored_model
@@ -26,9 +27,10 @@ REVIEWS_PER_TASK = 20_000
 
 
 def extract_from_tables(spark: SparkSession, tables_dir: str, city: str = "Toronto") -> DataFrame:
+    business = read_table(spark, tables_dir, "business")
     return prepare.city_extract(
-        snapshot_from_tables(spark, tables_dir),
-        read_table(spark, tables_dir, "business"),
+        review_snapshot(with_texts_of(read_table(spark, tables_dir, "review"), business.where(F.col("city") == city))),
+        business,
         read_table(spark, tables_dir, "reviewer"),
         city,
     )
@@ -257,7 +259,7 @@ def nb_held_out(spark: SparkSession, tables_dir: str, city: str = "Toronto", lab
 
     others = snapshot_from_tables(spark, tables_dir).where("text is not null").select("review_id", "business_id", "text")
     others = keep(others.join(reviews.select("review_id"), "review_id", "left_anti"), "other_reviews")
-    presence = corpus.bag_of_words(clean_from_corpus(others, lexicon), vocab).select("review_id", "term")
+    presence = corpus.distinct_terms(others, lexicon)
     pairs = F.array(*[F.struct(F.lit(name).alias("label"), F.col(name).alias("y")) for name in labels])
     asked = others.join(truth, "business_id", "left").select("review_id", F.explode(pairs).alias("l")).select("review_id", "l.*")
     scores = keep(classify.apply_bernoulli_nb(terms, classes, presence, asked), "scores")

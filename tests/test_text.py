@@ -66,3 +66,17 @@ def test_category_labels(spark):
     assert (got["b1"]["beer"], got["b1"]["beverage"], got["b1"]["show"]) == (1, 1, 0)
     assert all(got["b2"][k] == 0 for k in corpus.LABEL_NAMES)
     assert (got["b3"]["show"], got["b3"]["Pizza_Italian"]) == (1, 1)
+
+
+def test_distinct_terms_equal_those_of_the_bag_of_words(spark):
+    reviews = spark.createDataFrame(
+        [("a", "Pizzas, pizza & the PIZZAS' glasses!"), ("b", None), ("c", "..."), ("d", "good-looking cafés http://x.y/pizzas ... good")],
+        "review_id string, text string",
+    )
+    lexicon = spark.createDataFrame([("pizzas", "pizza"), ("glasses", "glass"), ("cafés", "café au lait"), ("good", None)], "word string, lemma string")
+    clean = corpus.clean_tokens(corpus.lemmatise(corpus.tokenise_reviews(reviews), lexicon))
+    expected = {(r.review_id, r.term) for r in corpus.bag_of_words(clean, corpus.vocabulary(clean, lexicon).unionByName(
+        spark.createDataFrame([("au", 1, 1), ("lait", 1, 1), ("café", 1, 1), ("looking", 1, 1), ("http", 1, 1), ("pizzas", 1, 1)], "term string, reviews long, occurrences long"))).collect()}
+    for rows in (lexicon, lexicon.union(lexicon)):
+        got = [tuple(r) for r in corpus.distinct_terms(reviews, rows).collect()]
+        assert len(got) == len(set(got)) and set(got) == expected
