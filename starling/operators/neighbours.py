@@ -23,9 +23,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from starling.functions.text import normalise
-from starling.functions.vectors import cosine
+from starling.functions.vectors import norm, scale
 from starling.operators.sampling import row_index
 from starling.sources.tables import ensure_checkpoint_dir
 
@@ -219,7 +220,10 @@ def pack_vectors(vectors: DataFrame) -> PackedVectors:
 
 
 def sparse_pair_similarity(pairs: DataFrame, vectors: PackedVectors) -> DataFrame:
-    """Cosine of unit-length sparse vectors for each (user_id, other_user_id) pair.
+    """Cosine of unit-length sparse vectors for each row's pair of users (user_id, other_user_id).
+
+    Further columns of ``pairs`` are passed on, so candidates needn't be joined with their
+    similarities afterwards.
 
     Users are dealt to blocks, and the pairs of two blocks meet the packed vectors of
     both, so a vector moves once for each block and not for each pair or term, and a pair
@@ -233,9 +237,14 @@ def sparse_pair_similarity(pairs: DataFrame, vectors: PackedVectors) -> DataFram
     other = packed.select("*", every.alias("_i"), block("user_id").alias("_j")).where("_i <> _j")
     both = one.unionByName(other)
 
+    further = [field for field in pairs.schema.fields if field.name not in ("user_id", "other_user_id")]
+    rest = [field.name for field in further]
+    schema = StructType([StructField("user_id", StringType()), StructField("other_user_id", StringType()), *further, StructField("dot", DoubleType())])
+    empty = packed.sparkSession.createDataFrame([], schema).toArrow()
+
     def dots(pairs: pa.Table, users: pa.Table) -> pa.Table:
         if not len(pairs):  # a side without rows has no columns
-            return pa.table({"user_id": pa.array([], "string"), "other_user_id": pa.array([], "string"), "dot": pa.array([], "double")})
+            return empty
         found = np.zeros(len(pairs))
         if len(users):
             users = users.sort_by("user_id").combine_chunks()
@@ -244,7 +253,7 @@ def sparse_pair_similarity(pairs: DataFrame, vectors: PackedVectors) -> DataFram
             codes, weights = (pc.list_flatten(users[name]).to_numpy() for name in ("codes", "weights"))
             places = [pc.fill_null(pc.index_in(pairs[name], ids), -1).to_numpy() for name in ("_a", "_b")]
             low, high = np.minimum(*places), np.maximum(*places)
-            order = np.argsort(low, kind="stable")
+            order = np.lexsort((high, low))
             order = order[np.searchsorted(low[order], 0):]  # pairs of two users with vectors
             dense, last = np.zeros(terms), slice(0)
             for n, k in enumerate(order):
@@ -252,37 +261,28 @@ def sparse_pair_similarity(pairs: DataFrame, vectors: PackedVectors) -> DataFram
                     dense[codes[last]] = 0
                     last = slice(ends[low[k]], ends[low[k] + 1])
                     dense[codes[last]] = weights[last]
+                elif high[k] == high[order[n - 1]]:
+                    found[k] = found[order[n - 1]]
+                    continue
                 own = slice(ends[high[k]], ends[high[k] + 1])
                 found[k] = dense[codes[own]] @ weights[own]
-        return pairs.select(["_a", "_b"]).rename_columns(["user_id", "other_user_id"]).append_column("dot", pa.array(found))
+        return pairs.select(["_a", "_b", *rest]).rename_columns(["user_id", "other_user_id", *rest]).append_column("dot", pa.array(found))
 
     names = F.col("user_id").alias("_a"), F.col("other_user_id").alias("_b")
-    dealt = pairs.select(*names, block("user_id").alias("_i"), block("other_user_id").alias("_j"))
-    scored = dealt.groupBy("_i", "_j").cogroup(both.groupBy("_i", "_j")).applyInArrow(
-        dots, "user_id string, other_user_id string, dot double"
-    )
-    return scored.select("user_id", "other_user_id", F.round("dot", SIMILARITY_DECIMALS).alias("similarity"))
+    dealt = pairs.select(*names, *rest, block("user_id").alias("_i"), block("other_user_id").alias("_j"))
+    scored = dealt.groupBy("_i", "_j").cogroup(both.groupBy("_i", "_j")).applyInArrow(dots, schema)
+    return scored.select("user_id", "other_user_id", *rest, F.round("dot", SIMILARITY_DECIMALS).alias("similarity"))
 
 
-def dense_pair_similarity(pairs: DataFrame, vectors: DataFrame, vector_col: str = "vector") -> DataFrame:
-    """Cosine of dense vectors (user_id, vector) per pair; 0 if either is missing or zero."""
-    left = vectors.select("user_id", F.col(vector_col).alias("v1"))
-    right = vectors.select(F.col("user_id").alias("other_user_id"), F.col(vector_col).alias("v2"))
-    return (
-        pairs.join(left, "user_id", "left")
-        .join(right, "other_user_id", "left")
-        .select(
-            "user_id",
-            "other_user_id",
-            F.round(cosine(F.col("v1"), F.col("v2")), SIMILARITY_DECIMALS).alias("similarity"),
-        )
-    )
-
-
-def with_similarity(candidates: DataFrame, similarity: DataFrame) -> DataFrame:
-    return candidates.join(similarity, ["user_id", "other_user_id"], "left").withColumn(
-        "similarity", F.coalesce(F.col("similarity"), F.lit(0.0))
-    )
+def pack_dense_vectors(vectors: DataFrame, vector_col: str = "vector") -> PackedVectors:
+    """Pack dense (user_id, vector) rows; users whose vector is missing or zero are left out and have similarity 0."""
+    ensure_checkpoint_dir(vectors.sparkSession)
+    vector, length = F.col(vector_col), norm(F.col(vector_col))
+    packed = vectors.where(length > 0).select(
+        "user_id", F.sequence(F.lit(0), F.size(vector) - 1).cast("array<bigint>").alias("codes"), scale(vector, 1 / length).alias("weights")
+    ).checkpoint()
+    users, terms = packed.agg(F.count(F.lit(1)), F.max(F.size("codes"))).first()
+    return PackedVectors(packed, terms or 0, max(1, math.ceil(users / USERS_TOGETHER)))
 
 
 def percentile_ranks(scored: DataFrame) -> DataFrame:

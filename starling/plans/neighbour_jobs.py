@@ -42,7 +42,8 @@ def sparse_similarity(vectors: DataFrame) -> SimilarityFn:
 
 
 def dense_similarity(vectors: DataFrame, column: str) -> SimilarityFn:
-    return lambda pairs: neighbours.dense_pair_similarity(pairs, vectors, column)
+    packed = neighbours.pack_dense_vectors(vectors, column)
+    return lambda pairs: neighbours.sparse_pair_similarity(pairs, packed)
 
 
 def city_rows(prepared: DataFrame, city: str, split: str, dedup: bool) -> tuple[DataFrame, DataFrame]:
@@ -65,7 +66,7 @@ def neighbour_predictions(
     """Prediction table (review_id, user_id, business_id, stars, baseline, shift, n_neighbours, prediction)."""
     means = neighbours.user_means(train, city=None)
     candidates = neighbours.target_candidates(warm, train, exclude_self)
-    scored = neighbours.with_similarity(candidates, similarity(neighbours.user_pairs(candidates)))
+    scored = similarity(candidates)
     if method == "percentile":
         shifts = neighbours.percentile_shift_by_target(scored, means)
     elif method == "weighted":
@@ -228,8 +229,7 @@ def user_pair_similarity_report(spark: SparkSession, tables_dir: str, city: str
 def _scored_candidates(spark, tables_dir, city, split):
     train, warm = _city_frames(spark, tables_dir, city, split)
     candidates = neighbours.target_candidates(warm, train)
-    sims = sparse_similarity(text_tfidf_vectors(train))(neighbours.user_pairs(candidates))
-    return train, warm, neighbours.with_similarity(candidates, sims)
+    return train, warm, sparse_similarity(text_tfidf_vectors(train))(candidates)
 
 
 def percentile_neighbours_report(spark: SparkSession, tables_dir: str, city: str = "Toronto", split: str = "test") -> DataFrame:

@@ -33,7 +33,7 @@ def _predictions(rows: DataFrame, city: str, stop_words: Sequence[str], folder:
     parts = []
     for stopped in (False, True):
         vectors = persisted(text_tfidf_vectors(train, stop_words=stop_words if stopped else ()), f"{folder}/vectors-{stopped}")
-        scored = neighbours.with_similarity(candidates, sparse_similarity(vectors)(neighbours.user_pairs(candidates)))
+        scored = sparse_similarity(vectors)(candidates)
         scored = persisted(scored, f"{folder}/scored-{stopped}")
         for exclude, (method, shift) in product((False, True), SHIFTS.items()):
             kept = scored.where("user_id <> other_user_id") if exclude else scored

@@ -182,3 +182,12 @@ def test_texts_of_other_businesses_are_left_out(spark):
     rows = snapshot.review_snapshot(snapshot.with_texts_of(review, listed)).collect()
     assert {(r.review_id, r.business_id, r.text, r.versions) for r in rows} == {
         ("r1", "b2", "moved", 2), ("r2", "b1", None, 1), ("r3", None, None, 1)}
+
+
+def test_dense_similarity_keeps_candidate_columns(spark):
+    vectors = spark.createDataFrame([("a", [3.0, 4.0]), ("b", [4.0, 3.0]), ("c", [0.0, 0.0]), ("d", None)], "user_id string, vector array<double>")
+    rows = [("a", "b", "x", 1), ("a", "b", "y", 2), ("b", "a", "x", 3), ("a", "a", "x", 1), ("a", "c", "x", 1), ("d", "a", "x", 1), ("e", "a", "x", 1)]
+    candidates = spark.createDataFrame(rows, "user_id string, other_user_id string, business_id string, multiplicity bigint")
+    scored = neighbours.sparse_pair_similarity(candidates, neighbours.pack_dense_vectors(vectors))
+    assert sorted(map(tuple, scored.collect())) == sorted(
+        (*row, similarity) for row, similarity in zip(rows, [0.96, 0.96, 0.96, 1.0, 0.0, 0.0, 0.0], strict=True))
