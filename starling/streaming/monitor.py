@@ -15,9 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators.neighbours import pack_vectors
 from starling.operators.prepare import DEFAULT_CITIES
 from starling.plans.common import prepared_from_tables, read_prepared, write_prepared
-from starling.plans.neighbour_jobs import neighbour_predictions, sparse_similarity, text_tfidf_vectors
+from starling.plans.neighbour_jobs import neighbour_predictions, text_tfidf_vectors
 from starling.sources.stored import fingerprint, stored_model
 from starling.sources.tables import ensure_checkpoint_dir, new_run_dir, read_table, write_parquet
 from starling.sources.versioned import KeyedTable
@@ -46,7 +47,7 @@ def score_reviews(reviews: DataFrame, history: DataFrame, vectors: DataFrame, ci
         history.select("business_id").distinct(), "business_id", "left_semi"
     )
     warm = known.select("review_id", F.lit(city).alias("city"), "user_id", "business_id", F.col("stars").alias("stars_review"))
-    predicted = neighbour_predictions(history, warm, sparse_similarity(vectors))
+    predicted = neighbour_predictions(history, warm, pack_vectors(vectors))
     error = lambda name: F.abs((F.col(name) - F.col("stars")) / F.col("stars"))
     return predicted.join(reviews.select("review_id", "review_date"), "review_id").select(
         "review_id", F.lit(city).alias("city"), F.trunc("review_date", "week").alias("week_start"),
