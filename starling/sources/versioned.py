@@ -74,7 +74,7 @@ class KeyedTable:
     """A table in hash buckets of its key, so that an update rewrites only the buckets it touches."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
-        self.key = key
+        self.key, self.schema = key, schema
         self.table = VersionedTable(spark, path, StructType([*schema.fields, StructField(BUCKET, IntegerType())]), [BUCKET])
 
     def _write(self, rows: DataFrame, buckets: int, replaces: Callable[[list], bool], note: object) -> None:

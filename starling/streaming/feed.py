@@ -3,8 +3,9 @@
 Messages are parsed as JSON variants, so a JSON integer rating can be told
 apart from a quoted one. Invalid messages go to a quarantine table with the
 reason. Valid messages are appended, per micro-batch and exactly once, to a
-change log, and upserted into the review table, which is kept in buckets of
-review_id. A review keeps the distinct messages that named it; the one of the
+change log, and upserted into the review table. That has two parts in buckets of
+review_id: the loaded reviews, which are written once, and the messages, so an
+update doesn't write loaded texts again. A review keeps the distinct messages that named it; the one of the
 largest feed offset is its current version. Producer retries carry
 byte-identical payloads and count with the smallest offset of each payload, so
 the result depends neither on arrival order nor on batch boundaries.
@@ -12,6 +13,8 @@ the result depends neither on arrival order nor on batch boundaries.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,22 +128,32 @@ def merge_changes(review: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(applied)
 
 
-def review_table(spark: SparkSession, state_dir: str) -> KeyedTable:
-    """The review table under ``state_dir``: loaded reviews with the feed messages that named them.
+class ReviewTable(NamedTuple):
+    """Loaded reviews, and the feed messages by the review they name."""
+
+    loaded: KeyedTable
+    messages: KeyedTable
+
+
+def review_table(spark: SparkSession, state_dir: str) -> ReviewTable:
+    """The review table under ``state_dir``.
 
     ``hidden`` reviews have no usable loaded version and show only once a message names them.
     """
-    schema = _schema(spark, f"review_id string, {REVIEW_TYPES}, versions bigint, hidden boolean, messages {MESSAGES}")
-    return KeyedTable(spark, f"{state_dir}/reviews", schema, "review_id")
+    loaded = _schema(spark, f"review_id string, {REVIEW_TYPES}, versions bigint, hidden boolean")
+    messages = _schema(spark, f"review_id string, messages {MESSAGES}")
+    return ReviewTable(
+        KeyedTable(spark, f"{state_dir}/reviews", loaded, "review_id"), KeyedTable(spark, f"{state_dir}/messages", messages, "review_id")
+    )
 
 
-def start_review_table(table: KeyedTable, review: DataFrame) -> None:
+def start_review_table(table: ReviewTable, review: DataFrame) -> None:
     """Fill a new review table with the loaded reviews."""
-    rows = checked_versions(review).select(
-        "review_id", *REVIEW_COLUMNS, "versions", F.col("reason").isNotNull().alias("hidden"), F.array().cast(MESSAGES).alias("messages")
-    )
+    rows = checked_versions(review).select("review_id", *REVIEW_COLUMNS, "versions", F.col("reason").isNotNull().alias("hidden"))
     buckets = min(max(8, review.count() // REVIEWS_PER_BUCKET), MOST_BUCKETS)
-    table.replace(rows, buckets, {"batch": -1})
+    table.loaded.replace(rows, buckets)
+    # Written last: a table without it is filled again.
+    table.messages.replace(review.sparkSession.createDataFrame([], table.messages.schema), buckets, {"batch": -1})
 
 
 def add_messages(rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -152,20 +165,18 @@ def add_messages(rows: DataFrame, changes: DataFrame) -> DataFrame:
         "_all", F.array_distinct(F.concat(F.coalesce("messages", none), F.coalesce("_new", none)))
     )
     earlier = lambda m: F.exists("_all", lambda o: (o["payload_hash"] == m["payload_hash"]) & (o["feed_offset"] < m["feed_offset"]))
-    return joined.select(
-        "review_id", *REVIEW_COLUMNS, F.coalesce("versions", F.lit(0).cast("long")).alias("versions"),
-        F.coalesce("hidden", F.lit(True)).alias("hidden"), F.filter("_all", lambda m: ~earlier(m)).alias("messages"),
-    )
+    return joined.select("review_id", F.filter("_all", lambda m: ~earlier(m)).alias("messages"))
 
 
-def shown_reviews(table: KeyedTable) -> DataFrame:
+def shown_reviews(table: ReviewTable) -> DataFrame:
     """The current version of every review in the table."""
-    rows = table.read().where("not hidden or size(messages) > 0").withColumn("_last", F.array_max("messages"))
+    last = table.messages.read().select("review_id", F.array_max("messages").alias("_last"), F.size("messages").alias("_messages"))
+    rows = table.loaded.read().join(last, "review_id", "full")
     fed = F.col("_last").isNotNull()
-    return rows.select(
+    return rows.where(fed | ~F.col("hidden")).select(
         "review_id", *[F.when(fed, F.col(f"_last.{name}")).otherwise(F.col(name)).alias(name) for name in REVIEW_COLUMNS],
         F.when(fed, "feed").otherwise("snapshot").alias("source"), F.col("_last.feed_offset").alias("feed_offset"),
-        (F.col("versions") + F.size("messages")).alias("versions"),
+        (F.coalesce("versions", F.lit(0)) + F.coalesce("_messages", F.lit(0))).cast("bigint").alias("versions"),
     )
 
 
@@ -179,7 +190,7 @@ def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
     )
 
 
-def run_feed_ingest(spark: SparkSession, tables_dir: str, state_dir: str, table: KeyedTable | None = None,
+def run_feed_ingest(spark: SparkSession, tables_dir: str, state_dir: str, table: ReviewTable | None = None,
                     max_files_per_trigger: int = 100) -> None:
     """Start or resume the feed stream over ``state_dir`` and process all available messages.
 
@@ -195,8 +206,8 @@ def run_feed_ingest(spark: SparkSession, tables_dir: str, state_dir: str, table:
         )
         valid = parsed.filter(F.col("reason").isNull()).drop("reason", "payload")
         commit_batch(distinct_payloads(valid).select(*CHANGE_COLUMNS), f"{state_dir}/changes", batch_id)
-        if table and table.note()["batch"] < batch_id:  # a replayed batch is not applied again
-            table.upsert(distinct_payloads(valid), add_messages, {"batch": batch_id})
+        if table and table.messages.note()["batch"] < batch_id:  # a replayed batch is not applied again
+            table.messages.upsert(distinct_payloads(valid), add_messages, {"batch": batch_id})
         parsed.unpersist()
 
     query = (
@@ -225,7 +236,7 @@ def ingest_review_feed(spark: SparkSession, tables_dir: str, state_dir: str | No
     ensure_checkpoint_dir(spark)
     state = state_dir or new_run_dir(spark, "ingest_review_feed")
     table = review_table(spark, state)
-    if not table.exists():
+    if not table.messages.exists():
         start_review_table(table, read_table(spark, tables_dir, "review"))
     run_feed_ingest(spark, tables_dir, state, table, max_files_per_trigger)
     return shown_reviews(table)
