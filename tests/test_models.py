@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,43 @@ def test_nmf_broadcasts_no_factors(spark, scratch, monkeypatch):
     assert len(joins) == 4 and not any("Broadcast" in plan for plan in joins)
 
 
+def test_nmf_sends_the_driver_sums_of_used_components_only(spark, scratch, monkeypatch):
+    sent, frame = [], type(spark.range(0))
+
+    def collect(self, collect=frame.collect):
+        rows = collect(self)
+        sent.append(sum(len(r["sums"]) for r in rows if "sums" in r))
+        return rows
+
+    rows = [(f"u{i}", f"t{j}", 1.0) for i in range(4) for j in range(3) if i != j]
+    df = spark.createDataFrame(rows, "user_id string, term string, weight double")
+    monkeypatch.setattr(frame, "collect", collect)
+    nmf(spark, df, f"{scratch}/n", rank=40, alpha=0.001, max_passes=2)
+    assert 0 < max(sent) <= 4 * 40 + 3  # four users use four components at most
+
+
+def test_nmf_products_and_rows_are_exact(monkeypatch):
+    """Entries that come twice and lists longer than a part count in full; solved rows meet the conditions of a minimum."""
+    monkeypatch.setattr(nmf_module, "ENTRIES_TOGETHER", 4)
+    rng = np.random.default_rng(5)
+    factors, others = rng.random((3, 2)), [["a", "b", "a", "c", "d"], [], ["c", "a"]]
+    weights = [list(rng.random(len(ids))) for ids in others]
+    batch = pa.RecordBatch.from_pydict({"others": pa.array(others, pa.list_(pa.string())), "weights": weights, "factors": factors.tolist()})
+    found = {k: np.zeros(2) for k in "abcd"}
+    for part in nmf_module._products(iter([batch])):
+        for row in part.to_pylist():
+            found[row["id"]] += row["product"]
+    for k in found:
+        want = sum(w * factors[n] for n in range(3) for i, w in zip(others[n], weights[n], strict=True) if i == k)
+        assert np.allclose(found[k], want, atol=1e-12)
+
+    h = rng.random((50, 12)) * (rng.random((50, 12)) < 0.3)
+    slopes, product = h.T @ h + 0.05 * np.eye(12), rng.random((30, 50)) @ h * 0.1
+    w = nmf_module._descend(np.zeros((30, 12)), 0.05 - product, slopes)
+    gradient = w @ slopes - product + 0.05
+    assert (w >= 0).all() and (gradient > -1e-9).all() and np.abs(gradient[w > 0]).max() < 1e-9
+
+
 def test_nmf_resumes_from_saved_pass(spark, scratch):
     rows = [(f"u{i}", f"t{j}", float((i + 1) * (j + 2) % 5 + 1)) for i in range(8) for j in range(6)]
     df = spark.createDataFrame(rows, "user_id string, term string, weight double")
